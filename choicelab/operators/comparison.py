@@ -13,8 +13,15 @@ def action_deltas(baseline: DataFrame, candidate: DataFrame, group_cols: list[st
     its total, a total of 0 counting as 1; an absent action counts 0.
     """
     g = group_cols or []
-    joined = (baseline.select(*g, "action", F.col("n").alias("baseline_n"))
-              .join(candidate.select(*g, "action", F.col("n").alias("candidate_n")), [*g, "action"], "full")
+    b = baseline.select(*[F.col(c).alias(f"_b_{c}") for c in [*g, "action"]], F.col("n").alias("baseline_n"))
+    c = candidate.select(*[F.col(c).alias(f"_c_{c}") for c in [*g, "action"]], F.col("n").alias("candidate_n"))
+    cond = None
+    for col in [*g, "action"]:
+        term = F.col(f"_b_{col}").eqNullSafe(F.col(f"_c_{col}"))
+        cond = term if cond is None else cond & term
+    joined = (b.join(c, cond, "full")
+              .select(*[F.coalesce(F.col(f"_b_{col}"), F.col(f"_c_{col}")).alias(col) for col in [*g, "action"]],
+                      "baseline_n", "candidate_n")
               .fillna(0, ["baseline_n", "candidate_n"]))
     w = Window.partitionBy(*g) if g else Window.partitionBy()
     b_tot = F.sum("baseline_n").over(w)
