@@ -110,7 +110,8 @@ def unwrap_leads(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
              .select("batch_id", F.col("position").cast("int").alias("position"), "run_id",
                      "received_at", F.to_date("received_at").alias("as_of"),
                      F.coalesce(F.element_at("_texts", F.col("position") + 1),
-                                F.to_json("_elem")).alias("lead")))
+                                F.to_json("_elem")).alias("lead"),
+                     F.col("_elem").alias("lead_variant")))
     return leads, rejected
 
 
@@ -134,7 +135,9 @@ def enrich(leads: DataFrame, lead_col: str = "lead", as_of_col: str = "as_of") -
     and null enriched fields. ``raw_entity_id`` keeps the id as found (null
     if it was null) for failure records.
     """
-    v = F.parse_json(F.col(lead_col))
+    if "lead_variant" not in leads.columns:
+        leads = leads.withColumn("lead_variant", F.parse_json(F.col(lead_col)))
+    v = F.col("lead_variant")
     keys = ["entity_id", "company", "role", "source", "signup_date", "request_email"]
     present = {k: _key(v, k) for k in keys}
     explicit_null = F.lit(False)
@@ -177,7 +180,7 @@ def enrich(leads: DataFrame, lead_col: str = "lead", as_of_col: str = "as_of") -
         return F.when(ok, c)
 
     return leads.select(
-        "*",
+        *[c for c in leads.columns if c != "lead_variant"],
         F.when(present["entity_id"].isNull(), F.lit("unknown"))
         .otherwise(_as_text(present["entity_id"])).alias("raw_entity_id"),
         keep(text("entity_id", "unknown")).alias("entity_id"),

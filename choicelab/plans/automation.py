@@ -36,7 +36,7 @@ def read_entities_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per lead found in each landed payload; unparseable bodies are stored as rejected."""
     leads, rejected = au.unwrap_leads(_batches(spark, data_dir))
     append(rejected, new_job_dir(spark, "read_entities_json") + "/rejected_batches")
-    return leads
+    return leads.select("batch_id", "position", "run_id", "received_at", "as_of", "lead")
 
 
 def enrich_entities(spark: SparkSession, data_dir: str) -> DataFrame:
