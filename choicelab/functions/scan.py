@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from choicelab.functions.workers import ship_by_value
 from choicelab.sources.store import ensure_checkpoint_dir
 
 
@@ -78,3 +79,6 @@ def running_totals(df: DataFrame, keys: list[str], order: list[Column],
     return joined.select(*result_cols, *[
         (F.col(f"_local_{n}") + F.coalesce(F.col(f"_c_{n}"), F.lit(0))).cast(
             scanned.schema[f"_local_{n}"].dataType).alias(n) for n in val_names])
+
+
+ship_by_value(__name__)
