@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from choicelab.operators import bandit as bd
 from choicelab.operators import interactions as ia
 from choicelab.operators import models as md
+from choicelab.operators import two_tower as tt
 from choicelab.sources.store import append, materialize, new_job_dir
 from choicelab.sources.tables import read_table
 
@@ -115,3 +116,42 @@ def bpr_triples(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
 def seeded_sample(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
     """A reproducible sample of min(n, rows) interactions without replacement."""
     return md.seeded_sample(_interactions(spark, data_dir), ia.INTERACTION_COLS, n, seed)
+
+
+def _standardised(df: DataFrame, cols: list[str], stats: dict[str, tuple[float, float]], name: str) -> DataFrame:
+    parts = [(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(stats[c][0])) / F.lit(stats[c][1])
+             for c in cols]
+    return df.withColumn(name, F.array(*parts))
+
+
+def _moments(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
+    row = df.agg(*[F.avg(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"m_{c}") for c in cols],
+                 *[F.stddev_pop(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"s_{c}") for c in cols]
+                 ).first()
+    return {c: (row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 1.0) for c in cols}
+
+
+def two_tower_ranker(spark: SparkSession, data_dir: str, epochs: int = 10, lr: float = 1e-3,
+                     seed: int = 42) -> DataFrame:
+    """Two towers over standardised user and item statistics, trained on BPR triples; candidates ranked by dot product."""
+    train, test = _split(spark, data_dir)
+    job = new_job_dir(spark, "two_tower_ranker")
+    users = materialize(ia.user_features(train), job + "/users")
+    items = materialize(ia.item_features(train), job + "/items")
+    u_stats, i_stats = _moments(users, ia.USER_FEATURES), _moments(items, ia.ITEM_FEATURES)
+    u = _standardised(users, ia.USER_FEATURES, u_stats, "u").select("user_id", "u")
+    i = _standardised(items, ia.ITEM_FEATURES, i_stats, "i").select("item_id", "i")
+    i_small = md.bounded_broadcast(i, md.ITEM_BROADCAST_ROWS)
+    triples = (md.bpr_triples(train, 4, seed).join(u, "user_id")
+               .join(i_small.select(F.col("item_id").alias("pos_item"), F.col("i").alias("p")), "pos_item")
+               .join(i_small.select(F.col("item_id").alias("neg_item"), F.col("i").alias("n")), "neg_item")
+               .select("u", "p", "n"))
+    cores = spark.sparkContext.defaultParallelism
+    triples = materialize(triples, job + "/triples").repartition(cores).cache()
+    weights, losses = tt.train(triples, epochs, lr, seed=seed)
+    spark.createDataFrame([(e + 1, float(v)) for e, v in enumerate(losses)], "epoch int, loss double") \
+        .write.parquet(job + "/epoch_losses")
+    cands = md.candidate_features(train, test)
+    cands = _standardised(cands, ia.USER_FEATURES, u_stats, "u")
+    cands = _standardised(cands, ia.ITEM_FEATURES, i_stats, "i")
+    return tt.score(cands, weights).select("user_id", "item_id", "score", "rank")
