@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from choicelab.operators import bandit as bd
 from choicelab.operators import interactions as ia
+from choicelab.operators import lambdarank as lr_
 from choicelab.operators import models as md
 from choicelab.operators import two_tower as tt
 from choicelab.sources.store import append, materialize, new_job_dir
@@ -155,3 +156,18 @@ def two_tower_ranker(spark: SparkSession, data_dir: str, epochs: int = 10, lr: f
     cands = _standardised(cands, ia.USER_FEATURES, u_stats, "u")
     cands = _standardised(cands, ia.ITEM_FEATURES, i_stats, "i")
     return tt.score(cands, weights).select("user_id", "item_id", "score", "rank")
+
+
+def lambdarank_ranker(spark: SparkSession, data_dir: str, rounds: int = 100, truncation: int = 30) -> DataFrame:
+    """Boosted trees trained with the LambdaRank objective per user on integer grades; candidates ranked by score."""
+    train, test = _split(spark, data_dir)
+    job = new_job_dir(spark, "lambdarank_ranker")
+    rows = md.assemble(_train_pairs(train).withColumn("grade", F.floor("rating").cast("int")))
+    rows = materialize(rows.select(F.monotonically_increasing_id().alias("row_id"), "user_id", "grade", "features"),
+                       job + "/training_rows")
+    trees = lr_.fit(rows, rounds=rounds, truncation=truncation)
+    cands = md.assemble(materialize(md.candidate_features(train, test), job + "/candidates"))
+    scored = lr_.predict(trees, cands).select(
+        "user_id", "item_id", F.when(F.col("known_item"), F.col("score")).otherwise(F.lit(md.NEG_INF)).alias("score"))
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+    return scored.withColumn("rank", F.row_number().over(w))
