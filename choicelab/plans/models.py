@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from choicelab.operators import attribution as at
 from choicelab.operators import bandit as bd
 from choicelab.operators import interactions as ia
 from choicelab.operators import lambdarank as lr_
@@ -171,3 +172,14 @@ def lambdarank_ranker(spark: SparkSession, data_dir: str, rounds: int = 100, tru
         "user_id", "item_id", F.when(F.col("known_item"), F.col("score")).otherwise(F.lit(md.NEG_INF)).alias("score"))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return scored.withColumn("rank", F.row_number().over(w))
+
+
+def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute tree SHAP value per feature of the pointwise ranker over its training rows."""
+    train, _ = _split(spark, data_dir)
+    job = new_job_dir(spark, "feature_attribution")
+    rows = materialize(_train_pairs(train), job + "/training_rows")
+    model = md.fit_gbt(rows, "rating")
+    trees = at.load_trees(spark, model, job + "/model")
+    attributions = at.mean_abs_attribution(md.assemble(rows), trees, ia.SIX_FEATURES)
+    return attributions.withColumn("expected_value", F.lit(at.expected_value(trees)))
