@@ -133,11 +133,9 @@ def _moments(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
     return {c: (row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 1.0) for c in cols}
 
 
-def two_tower_ranker(spark: SparkSession, data_dir: str, epochs: int = 10, lr: float = 1e-3,
-                     seed: int = 42) -> DataFrame:
-    """Two towers over standardised user and item statistics, trained on BPR triples; candidates ranked by dot product."""
-    train, test = _split(spark, data_dir)
-    job = new_job_dir(spark, "two_tower_ranker")
+def two_tower_training(spark: SparkSession, train: DataFrame, job: str, epochs: int = 10, lr: float = 1e-3,
+                       seed: int = 42):
+    """Fit the towers on BPR triples of ``train``; returns weights, epoch losses, triples and feature moments."""
     users = materialize(ia.user_features(train), job + "/users")
     items = materialize(ia.item_features(train), job + "/items")
     u_stats, i_stats = _moments(users, ia.USER_FEATURES), _moments(items, ia.ITEM_FEATURES)
@@ -153,27 +151,21 @@ def two_tower_ranker(spark: SparkSession, data_dir: str, epochs: int = 10, lr: f
     weights, losses = tt.train(triples, epochs, lr, seed=seed)
     spark.createDataFrame([(e + 1, float(v)) for e, v in enumerate(losses)], "epoch int, loss double") \
         .write.parquet(job + "/epoch_losses")
+    return weights, losses, triples, u_stats, i_stats
+
+
+def two_tower_ranker(spark: SparkSession, data_dir: str, epochs: int = 10, lr: float = 1e-3,
+                     seed: int = 42) -> DataFrame:
+    """Two towers over standardised user and item statistics, trained on BPR triples; candidates ranked by dot product."""
+    train, test = _split(spark, data_dir)
+    job = new_job_dir(spark, "two_tower_ranker")
+    weights, _, _, u_stats, i_stats = two_tower_training(spark, train, job, epochs, lr, seed)
     cands = md.candidate_features(train, test)
     cands = _standardised(cands, ia.USER_FEATURES, u_stats, "u")
     cands = _standardised(cands, ia.ITEM_FEATURES, i_stats, "i")
     return tt.score(cands, weights).select("user_id", "item_id", "score", "rank")
 
 
-def lambdarank_ranker(spark: SparkSession, data_dir: str, rounds: int = 100, truncation: int = 30) -> DataFrame:
-    """Boosted trees trained with the LambdaRank objective per user on integer grades; candidates ranked by score."""
-    train, test = _split(spark, data_dir)
-    job = new_job_dir(spark, "lambdarank_ranker")
-    rows = md.assemble(_train_pairs(train).withColumn("grade", F.floor("rating").cast("int")))
-    rows = materialize(rows.select(F.monotonically_increasing_id().alias("row_id"), "user_id", "grade", "features"),
-                       job + "/training_rows")
-    trees = lr_.fit(rows, rounds=rounds, truncation=truncation)
-    cands = md.assemble(materialize(md.candidate_features(train, test), job + "/candidates"))
-    scored = lr_.predict(trees, cands).select(
-        "user_id", "item_id", F.when(F.col("known_item"), F.col("score")).otherwise(F.lit(md.NEG_INF)).alias("score"))
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    return scored.withColumn("rank", F.row_number().over(w))
-
-
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute tree SHAP value per feature of the pointwise ranker over its training rows."""
     train, _ = _split(spark, data_dir)
