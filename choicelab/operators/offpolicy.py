@@ -1,56 +1,108 @@
 """Off-policy evaluation of logged bandit decisions.
 
 The arm catalogue is small and bounded (checked at load), so it travels as
-a literal array inside the expressions: every decision scores all arms,
-normalises a softmax and looks up its logged arm within one projection,
-with no join and no shuffle.
+literal values inside the expressions: every decision scores all arms as
+plain arithmetic, normalises a softmax and looks up its logged arm within a
+few projections, with no join and no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Largest arm catalogue carried inside expressions.
 MAX_ARMS = 4096
 
 
-def arm_literal(arms: DataFrame) -> Column:
-    """The catalogue as a literal array of (arm_id, features, price) structs, after a size check."""
+class ArmCatalog:
+    """A small arm catalogue held as plain values, turned into column expressions on demand."""
+
+    def __init__(self, rows):
+        self.rows = sorted(rows, key=lambda r: r["arm_id"])
+        self.ids = [int(r["arm_id"]) for r in self.rows]
+
+    def literal(self) -> Column:
+        """The catalogue as a literal array of (arm_id, features, price) structs."""
+        return _literal(self.rows)
+
+    def features_of(self, arm_id: Column) -> Column:
+        """The feature array of the arm ``arm_id`` (null for an unknown arm)."""
+        pairs = []
+        for r in self.rows:
+            pairs += [F.lit(int(r["arm_id"])),
+                      F.array(*[F.lit(float(x)) for x in (r["features"] or [])]).cast("array<double>")]
+        return F.element_at(F.create_map(*pairs), arm_id)
+
+    def price_of(self, arm_id: Column) -> Column:
+        """The price of the arm ``arm_id`` (null for an unknown arm)."""
+        pairs = []
+        for r in self.rows:
+            pairs += [F.lit(int(r["arm_id"])), F.lit(r["price"]).cast("double")]
+        return F.element_at(F.create_map(*pairs), arm_id)
+
+    def score_columns(self, context: Column) -> list[Column]:
+        """One plain arithmetic column per arm: context . features."""
+        cols = []
+        for r in self.rows:
+            terms = [context[i] * F.lit(float(x)) for i, x in enumerate(r["features"] or [])]
+            total = terms[0] if terms else F.lit(0.0)
+            for t in terms[1:]:
+                total = total + t
+            cols.append(total)
+        return cols
+
+
+def arm_catalog(arms: DataFrame) -> ArmCatalog:
+    """Collect the arm catalogue after checking it holds at most ``MAX_ARMS`` arms."""
     rows = arms.select("arm_id", "features", "price").limit(MAX_ARMS + 1).collect()
     if len(rows) > MAX_ARMS:
         raise ValueError(f"arm catalogue exceeds {MAX_ARMS} arms")
+    return ArmCatalog(rows)
+
+
+def arm_literal(arms: DataFrame) -> Column:
+    """The catalogue as a literal array of (arm_id, features, price) structs, after a size check."""
+    return arm_catalog(arms).literal()
+
+
+def _literal(rows) -> Column:
     return F.array(*[
         F.struct(F.lit(r["arm_id"]).cast("int").alias("arm_id"),
                  F.array(*[F.lit(float(x)) for x in (r["features"] or [])]).cast("array<double>")
                  .alias("features"),
                  F.lit(r["price"]).cast("double").alias("price"))
-        for r in sorted(rows, key=lambda r: r["arm_id"])]).cast(
-        "array<struct<arm_id:int,features:array<double>,price:double>>")
-
+        for r in rows]).cast("array<struct<arm_id:int,features:array<double>,price:double>>")
 
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
+def with_softmax(df: DataFrame, arms, temperature: float, out: str = "_probs",
+                 key: str = "decision_id") -> DataFrame:
+    """Add an array of (arm_id, score, prob): a max-shifted softmax of context . features.
 
-def arm_scores(context: Column, arms: Column) -> Column:
-    """Array of (arm_id, score) with score = context . features."""
-    return F.transform(arms, lambda a: F.struct(a["arm_id"].alias("arm_id"),
-                                                dot(context, a["features"]).alias("score")))
-
-
-def softmax_probs(context: Column, arms: Column, temperature: float) -> Column:
-    """Array of (arm_id, score, prob) of a max-shifted softmax over arm scores."""
-    scores = arm_scores(context, arms)
-    top = F.array_max(F.transform(scores, lambda s: s["score"]))
-    exps = F.transform(scores, lambda s: F.struct(
-        s["arm_id"].alias("arm_id"), s["score"].alias("score"),
-        F.exp((s["score"] - top) / F.lit(temperature)).alias("e")))
-    total = F.aggregate(exps, F.lit(0.0), lambda acc, s: acc + s["e"])
-    return F.transform(exps, lambda s: F.struct(s["arm_id"].alias("arm_id"), s["score"].alias("score"),
-                                                (s["e"] / total).alias("prob")))
+    Each (row, arm) pair is a row with a plain arithmetic score, which
+    whole-stage code generation compiles; a window per row, bounded by the
+    catalogue size, gives the max shift and the normaliser.
+    """
+    if isinstance(arms, ArmCatalog):
+        # One row per (decision, arm): plain arithmetic scores, then a per-decision window
+        # (bounded by the catalogue size) for the max shift and the normaliser.
+        width = max((len(r["features"] or []) for r in arms.rows), default=0)
+        # ``key`` is unique per row (decisions are deduplicated first).
+        keyed = df.withColumn("_row", F.col(key))
+        pairs = keyed.select("_row", "context", F.explode(arms.literal()).alias("_a"))
+        terms = [F.col("context")[i] * F.col("_a.features")[i] for i in range(width)]
+        score = terms[0] if terms else F.lit(0.0)
+        for t in terms[1:]:
+            score = score + t
+        w = Window.partitionBy("_row")
+        scored = pairs.select("_row", F.col("_a.arm_id").alias("arm_id"), score.alias("score"))
+        shifted = scored.withColumn("_e", F.exp((F.col("score") - F.max("score").over(w)) / F.lit(temperature)))
+        probs = (shifted.withColumn("prob", F.col("_e") / F.sum("_e").over(w))
+                 .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("arm_id", "score", "prob"))).alias(out)))
+        return keyed.join(probs, "_row", "left").drop("_row")
+    raise TypeError("arms must be an ArmCatalog")
 
 
 def distinct_decisions(log: DataFrame) -> DataFrame:
@@ -58,33 +110,31 @@ def distinct_decisions(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["decision_id"])
 
 
-def per_arm(decisions: DataFrame, arms: Column, temperature: float = 1.0) -> DataFrame:
+def per_arm(decisions: DataFrame, arms: ArmCatalog, temperature: float = 1.0) -> DataFrame:
     """One row per decision with a context and per arm: score and softmax probability."""
-    with_ctx = distinct_decisions(decisions).filter(F.col("context").isNotNull())
-    return (with_ctx.select("decision_id", F.explode(softmax_probs(F.col("context"), arms, temperature)).alias("p"))
+    with_ctx = distinct_decisions(decisions).filter(F.col("context").isNotNull()).select("decision_id", "context")
+    return (with_softmax(with_ctx, arms, temperature).select("decision_id", F.explode("_probs").alias("p"))
             .select("decision_id", F.col("p.arm_id").alias("arm_id"), F.col("p.score").alias("score"),
                     F.col("p.prob").alias("prob")))
 
 
-def validate(decisions: DataFrame, arms: Column) -> tuple[DataFrame, DataFrame]:
+def validate(decisions: DataFrame, arms: ArmCatalog) -> tuple[DataFrame, DataFrame]:
     """Split distinct decisions into valid rows and quarantined rows with a reason."""
-    arm_ids = F.transform(arms, lambda a: a["arm_id"])
     reason = (F.when(F.col("context").isNull(), F.lit("null context"))
               .when(F.col("reward").isNull(), F.lit("null reward"))
               .when(F.col("propensity").isNull(), F.lit("null propensity"))
               .when(F.col("propensity") <= 0, F.lit("propensity not positive"))
               .when(F.col("propensity") > 1, F.lit("propensity above 1"))
-              .when(~F.array_contains(arm_ids, F.col("action")), F.lit("unknown action")))
+              .when(~F.col("action").isin(arms.ids), F.lit("unknown action")))
     staged = distinct_decisions(decisions).withColumn("reason", reason)
     return staged.filter(F.col("reason").isNull()).drop("reason"), staged.filter(F.col("reason").isNotNull())
 
 
-def with_target(valid: DataFrame, arms: Column, temperature: float) -> DataFrame:
+def with_target(valid: DataFrame, arms: ArmCatalog, temperature: float) -> DataFrame:
     """Add the target policy's probability of the logged action and the importance weight."""
-    probs = softmax_probs(F.col("context"), arms, temperature)
-    target = F.filter(probs, lambda p: p["arm_id"] == F.col("action"))[0]["prob"]
-    return valid.withColumn("target_prob", target).withColumn(
-        "weight", F.col("target_prob") / F.col("propensity"))
+    target = F.filter("_probs", lambda p: p["arm_id"] == F.col("action"))[0]["prob"]
+    return (with_softmax(valid, arms, temperature).withColumn("target_prob", target).drop("_probs")
+            .withColumn("weight", F.col("target_prob") / F.col("propensity")))
 
 
 def value_report(valid_w: DataFrame, quarantined: DataFrame, clip: float = 10.0) -> DataFrame:
@@ -103,14 +153,14 @@ def value_report(valid_w: DataFrame, quarantined: DataFrame, clip: float = 10.0)
                     *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ["mean_reward", "ips", "clipped_ips", "max_weight"]]))
 
 
-def reward_model(valid: DataFrame, arms: Column, reg_strength: float = 1.0) -> DataFrame:
+def reward_model(valid: DataFrame, arms: ArmCatalog, reg_strength: float = 1.0) -> DataFrame:
     """In-sample probability of reward 1 from an L2 logistic regression on context and arm features.
 
     The penalty matches ``C * sum(loss) + |w|^2 / 2`` on unstandardised
     features (intercept not penalised), which in MLlib's mean-loss form is a
     regularisation parameter of ``1 / (C * n)``.
     """
-    arm_feats = F.filter(arms, lambda a: a["arm_id"] == F.col("action"))[0]["features"]
+    arm_feats = arms.features_of(F.col("action"))
     rows = valid.select("decision_id", F.col("reward").alias("label"),
                         array_to_vector(F.concat(F.col("context"), arm_feats)).alias("features"))
     n = rows.count()

@@ -60,9 +60,9 @@ def bootstrap_ci(spark: SparkSession, data_dir: str, n_resamples: int = 10_000,
 def logged_policy_experiment(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Uniform (control) against softmax (treatment) logging on reward and value, overall and by affinity."""
     log = read_table(spark, data_dir, "decision_log")
-    arms = op.arm_literal(read_table(spark, data_dir, "arm_catalog"))
+    arms = op.arm_catalog(read_table(spark, data_dir, "arm_catalog"))
     valid, _ = op.validate(log, arms)
-    price = F.filter(arms, lambda a: a["arm_id"] == F.col("action"))[0]["price"]
+    price = arms.price_of(F.col("action"))
     arm = (F.when(F.col("logging_policy") == "uniform", F.lit("control"))
            .when(F.col("logging_policy") == "softmax_v1", F.lit("treatment")))
     base = valid.select("decision_id", arm.alias("arm"),

@@ -18,7 +18,7 @@ TITLE_BROADCAST_ROWS = 2_000_000
 
 
 def _log_and_arms(spark: SparkSession, data_dir: str):
-    return read_table(spark, data_dir, "decision_log"), op.arm_literal(read_table(spark, data_dir, "arm_catalog"))
+    return read_table(spark, data_dir, "decision_log"), op.arm_catalog(read_table(spark, data_dir, "arm_catalog"))
 
 
 def dot_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
