@@ -17,6 +17,7 @@ from choicelab.operators import approvals as ap
 from choicelab.operators import automation as au
 from choicelab.operators import comparison as cmp
 from choicelab.operators import leads as ld
+from choicelab.operators import uploads as up
 from choicelab.sources.store import append, materialize, new_job_dir
 from choicelab.sources.tables import read_table
 
@@ -170,3 +171,13 @@ def failed_lead_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One retry pass over the failures a run quarantined; returns the four totals."""
     _, tables = _run(spark, data_dir, "failed_lead_retry")
     return ld.retry_failures(spark, tables, uuid.uuid4().hex)
+
+
+def validate_entity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every uploaded lead CSV; store accepted rows and per-upload verdicts with their errors."""
+    uploads = read_table(spark, data_dir, "lead_uploads")
+    job = new_job_dir(spark, "validate_entity_csv")
+    checked = materialize(up.validate(uploads), job + "/checked_rows")
+    append(checked.filter("upload_accepted").drop("error"), job + "/accepted_rows")
+    append(up.upload_verdicts(uploads, checked), job + "/upload_verdicts")
+    return checked
