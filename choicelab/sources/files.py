@@ -100,3 +100,19 @@ def read_corpus(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, D
     judgments = queries.select("query_id", F.explode("relevant").alias("doc_key", "grade")).select(
         "query_id", F.col("doc_key").cast("long").alias("doc_id"), F.col("grade").cast("int").alias("grade"))
     return docs, queries.drop("relevant"), judgments
+
+
+def normalize_ratings(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Rename and cast a ratings frame to ``user_id long, item_id long, rating double, ts long``.
+
+    ``columns`` maps each target column to its source name when they differ,
+    e.g. ``{"item_id": "movie_id", "ts": "timestamp"}``.
+    """
+    names = {"user_id": "user_id", "item_id": "item_id", "rating": "rating", "ts": "ts", **(columns or {})}
+    types = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "ts": "bigint"}
+    return df.select(*[F.col(names[c]).cast(t).alias(c) for c, t in types.items()])
+
+
+def read_ratings_csv(spark: SparkSession, path: str, columns: dict[str, str] | None = None) -> DataFrame:
+    """A ratings CSV with a header, read as strings and normalised to the four interaction columns."""
+    return normalize_ratings(spark.read.option("header", "true").csv(path), columns)
