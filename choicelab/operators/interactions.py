@@ -7,7 +7,7 @@ rows but never enter a mean or a sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicelab.functions.ranking import bounded_broadcast, key_rank
@@ -26,13 +26,50 @@ def temporal_split(interactions: DataFrame, n_test: int = 5) -> DataFrame:
     descending with nulls last; ``recency`` is the 1-based position. A user
     with ``n_test`` rows or fewer has only test rows.
     """
-    ranked = key_rank(interactions.select(*INTERACTION_COLS), ["user_id"],
-                      [F.col("ts").desc(), F.col("item_id").asc(),
-                       F.col("rating").desc_nulls_last()], "recency")
+    ranked = key_rank(interactions.select(*INTERACTION_COLS), ["user_id"], split_order(), "recency")
     return ranked.withColumn(
         "split", F.when(F.col("recency") <= n_test, F.lit("test")).otherwise(F.lit("train")))
 
 
+def split_order() -> list:
+    """Newest first: ts descending, then item_id ascending, then rating descending with nulls last."""
+    return [F.col("ts").desc(), F.col("item_id").asc(), F.col("rating").desc_nulls_last()]
+
+
+def newest_rows(interactions: DataFrame, n_test: int = 5) -> DataFrame:
+    """Each user's newest ``n_test`` rows (the test side of the split) as a per-user top k.
+
+    Spark plans a row-number filter as a group limit that keeps at most
+    ``n_test`` rows per user in every partition before the shuffle, so a
+    user with a third of all rows moves only ``n_test`` rows per partition.
+    Exact repeats tied at the cut are interchangeable.
+    """
+    w = Window.partitionBy("user_id").orderBy(*split_order())
+    return (interactions.select(*INTERACTION_COLS).withColumn("_r", F.row_number().over(w))
+            .filter(F.col("_r") <= n_test).drop("_r"))
+
+
+def train_item_counts(interactions: DataFrame, n_test: int = 5) -> DataFrame:
+    """Train rows per item (all rows minus each user's newest ``n_test``), items with none left out."""
+    all_counts = interactions.groupBy("item_id").agg(F.count(F.lit(1)).alias("_all"))
+    test_counts = newest_rows(interactions, n_test).groupBy("item_id").agg(F.count(F.lit(1)).alias("_test"))
+    return (all_counts.join(test_counts, "item_id", "left")
+            .select("item_id", (F.col("_all") - F.coalesce(F.col("_test"), F.lit(0))).alias("score"))
+            .filter(F.col("score") > 0))
+
+
+def train_item_sums(interactions: DataFrame, n_test: int = 5) -> DataFrame:
+    """Train rows and train rating sums per item, from all rows minus each user's newest ``n_test``."""
+    agg = [F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("_s")]
+    all_ = interactions.groupBy("item_id").agg(*agg)
+    test = newest_rows(interactions, n_test).groupBy("item_id").agg(*agg).select(
+        "item_id", F.col("_n").alias("_tn"), F.col("_s").alias("_ts"))
+    return (all_.join(test, "item_id", "left")
+            .select("item_id", (F.col("_n") - F.coalesce("_tn", F.lit(0))).alias("pulls"),
+                    (F.col("_s") - F.coalesce("_ts", F.lit(0.0))).alias("rating_sum"))
+            .filter(F.col("pulls") > 0))
+
+
 def train_rows(split: DataFrame) -> DataFrame:
     return split.filter(F.col("split") == "train").select(*INTERACTION_COLS)
 
