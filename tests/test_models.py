@@ -46,6 +46,30 @@ def test_lambdarank_laws(spark, sf0001):
     assert per_user.filter((F.col("n") > 1) & (F.col("d") > 1)).count() > 0
 
 
+def test_lambdarank_beats_item_order_on_training_rows(spark, sf0001):
+    # Fewer rounds than the job's default keep the suite fast.
+    from choicelab.operators import lambdarank as lr
+    train = ia.train_rows(ia.temporal_split(read_table(spark, sf0001, "interactions"), 5))
+    rows = md.assemble(ia.training_pairs(train).filter(F.col("rating").isNotNull())
+                       .withColumn("grade", F.floor("rating").cast("int")))
+    rows = rows.select(F.monotonically_increasing_id().alias("row_id"), "user_id", "item_id", "grade",
+                       "features").checkpoint()
+    trees = lr.fit(rows.select("row_id", "user_id", "grade", "features"), rounds=15)
+    scored = lr.predict(trees, rows).select("user_id", "item_id", "grade", "score").toPandas()
+
+    def ndcg(frame, by, ascending):
+        ordered = frame.sort_values(by, ascending=ascending)
+        gains = (2.0 ** ordered["grade"].to_numpy() - 1)[:10]
+        ideal = (2.0 ** np.sort(frame["grade"].to_numpy())[::-1] - 1)[:10]
+        disc = 1 / np.log2(np.arange(2, len(gains) + 2))
+        best = (ideal * disc[:len(ideal)]).sum()
+        return (gains * disc[:len(gains)]).sum() / best if best > 0 else 0.0
+
+    by_score = np.mean([ndcg(g, ["score", "item_id"], [False, True]) for _, g in scored.groupby("user_id")])
+    by_item = np.mean([ndcg(g, ["item_id"], [True]) for _, g in scored.groupby("user_id")])
+    assert by_score > by_item
+
+
 def test_two_tower_loss_falls_and_orders_pairs(spark, sf0001):
     from choicelab.operators import two_tower as tt
     train = ia.train_rows(ia.temporal_split(read_table(spark, sf0001, "interactions"), 5))
