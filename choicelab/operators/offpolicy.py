@@ -165,7 +165,7 @@ def reward_model(valid: DataFrame, arms: ArmCatalog, reg_strength: float = 1.0)
                         array_to_vector(F.concat(F.col("context"), arm_feats)).alias("features"))
     n = rows.count()
     lr = LogisticRegression(regParam=1.0 / (reg_strength * max(n, 1)), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=200, tol=1e-8)
+                            standardization=False, fitIntercept=True, maxIter=200, tol=1e-6)
     model = lr.fit(rows)
     return model.transform(rows).select("decision_id", vector_to_array("probability")[1].alias("q"))
 
