@@ -59,14 +59,13 @@ def validate(uploads: DataFrame) -> DataFrame:
 
 def upload_verdicts(uploads: DataFrame, checked: DataFrame) -> DataFrame:
     """One row per upload: accepted, data rows and its error messages; uploads without data rows are rejected."""
-    per_upload = checked.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sort_array(F.collect_list(F.struct("row_number", "error"))).alias("_e"))
-    all_uploads = uploads.select("upload_id").distinct()
-    return (all_uploads.join(per_upload, "upload_id", "left")
+    sizes = checked.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
+    errors = (checked.filter(F.col("error").isNotNull()).groupBy("upload_id")
+              .agg(F.transform(F.sort_array(F.collect_list(F.struct("row_number", "error"))),
+                               lambda e: e["error"]).alias("_errors")))
+    none = F.array().cast("array<string>")
+    return (uploads.select("upload_id").distinct().join(sizes, "upload_id", "left").join(errors, "upload_id", "left")
             .select("upload_id", F.coalesce("rows", F.lit(0)).alias("rows"),
-                    F.coalesce(F.transform(F.filter("_e", lambda e: e["error"].isNotNull()), lambda e: e["error"]),
-                               F.array(F.lit("CSV contains no data rows"))).alias("errors"))
-            .withColumn("errors", F.when(F.col("rows") == 0, F.array(F.lit("CSV contains no data rows")))
-                        .otherwise(F.col("errors")))
+                    F.when(F.coalesce("rows", F.lit(0)) == 0, F.array(F.lit("CSV contains no data rows")))
+                    .otherwise(F.coalesce("_errors", none)).alias("errors"))
             .withColumn("accepted", F.size("errors") == 0))

@@ -1,0 +1,42 @@
+"""The paths that split hot keys into chunks give the same answers as the single-task paths."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from choicelab.functions import bootstrap
+from choicelab.operators import lambdarank as lr
+
+
+def test_lambdarank_multi_chunk_gradients_equal_single_chunk(spark):
+    # Made-up scored rows: two users, one of them large enough to span many chunks when chunks are tiny.
+    rng = np.random.default_rng(3)
+    rows = [(i, 1 if i < 120 else 2, int(rng.integers(0, 5)), float(rng.normal())) for i in range(150)]
+    df = spark.createDataFrame(rows, "row_id long, user_id long, grade int, s double")
+    single = {r.row_id: (r.grad, r.hess) for r in lr._single_chunk_gradients(df, 30)
+              .groupBy("row_id").agg(F.sum("grad").alias("grad"), F.sum("hess").alias("hess")).collect()}
+    chunked = df.withColumn("chunk", F.pmod(F.xxhash64("row_id"), F.lit(7)).cast("int"))
+    gain = F.pow(F.lit(2.0), F.col("grade")) - 1
+    from pyspark.sql import Window
+    best = Window.partitionBy("user_id").orderBy(F.col("grade").desc())
+    idcg = (chunked.withColumn("_k", F.row_number().over(best)).filter(F.col("_k") <= 30)
+            .groupBy("user_id").agg(F.sum(gain / F.log2(F.col("_k") + 1.0)).alias("idcg")))
+    chunks = chunked.select("user_id", "chunk").distinct()
+    multi = {r.row_id: (r.grad, r.hess) for r in lr._multi_chunk_gradients(chunked, idcg, chunks, 30)
+             .groupBy("row_id").agg(F.sum("grad").alias("grad"), F.sum("hess").alias("hess")).collect()}
+    assert set(single) == set(multi)
+    for key, (g, h) in single.items():
+        assert multi[key][0] == pytest.approx(g, abs=1e-12) and multi[key][1] == pytest.approx(h, abs=1e-12)
+
+
+def test_bootstrap_with_many_chunks_matches_brute_force(spark):
+    # Made-up skewed values in one group split into chunks of 40 rows.
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.lognormal(0, 1, 400), [50.0]])
+    df = spark.createDataFrame([(i, "g", float(v)) for i, v in enumerate(x)], "key long, grp string, value double")
+    reps = bootstrap.replicate_means(df, ["grp"], "key", "value", 10_000, seed=11, chunk_rows=40)
+    ci = bootstrap.percentile_interval(reps, ["grp"], "m").first()
+    means = x[np.random.default_rng(0).integers(0, len(x), size=(100_000, len(x)))].mean(1)
+    lo, hi = np.percentile(means, [2.5, 97.5])
+    assert reps.count() == 10_000
+    assert abs(ci.ci_low - lo) <= 0.05 * (hi - lo) and abs(ci.ci_high - hi) <= 0.05 * (hi - lo)
