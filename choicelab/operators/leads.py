@@ -142,11 +142,29 @@ OUTCOME_KEY_SCHEMA = T.StructType([T.StructField("entity_id", T.StringType()),
                                    T.StructField("processed_date", T.DateType())])
 
 
-def stored_outcome_keys(spark: SparkSession, tables: RunTables) -> DataFrame:
+#: Most distinct processing dates a run may pass as a partition filter to the outcome history.
+MAX_FILTER_DATES = 10_000
+
+
+def stored_outcome_keys(spark: SparkSession, tables: RunTables, dates: list | None = None) -> DataFrame:
+    """(entity_id, as_of) keys already stored, read only from the given processing dates if any.
+
+    The outcome table is partitioned by ``processed_date``, so the date filter
+    prunes whole partitions: a run reads the history of the days it touches,
+    not every outcome ever stored.
+    """
     keys = read_if_exists(spark, tables.outcomes, OUTCOME_KEY_SCHEMA)
+    if dates is not None and len(dates) <= MAX_FILTER_DATES:
+        keys = keys.filter(F.col("processed_date").isin(dates))
     return keys.select("entity_id", F.col("processed_date").alias("as_of"))
 
 
+def arrival_dates(batches: DataFrame) -> list:
+    """Distinct UTC dates on which the batches arrived (the dates their leads are processed for)."""
+    rows = batches.select(F.to_date("received_at").alias("d")).distinct().limit(MAX_FILTER_DATES + 1).collect()
+    return [r["d"] for r in rows]
+
+
 def _append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append rows whose key is not stored yet."""
     spark = df.sparkSession
@@ -164,7 +182,7 @@ def run_lead_automation(batches: DataFrame, tables: RunTables, token: str,
     config = config or au.AutomationConfig()
     spark = batches.sparkSession
     leads, rejected = au.unwrap_leads(batches)
-    history = stored_outcome_keys(spark, tables)
+    history = stored_outcome_keys(spark, tables, arrival_dates(batches))
     results = materialize(process_leads(leads, config, history), tables.staging(token))
 
     inserted = results.filter("inserted")
@@ -211,7 +229,8 @@ def retry_failures(spark: SparkSession, tables: RunTables, token: str,
     empty_payload = F.col("payload").isNull() | (F.trim(F.col("payload")) == "")
     rerun_input = due.filter(~empty_payload).select(
         *FAILURE_KEY, "run_id", "received_at", "as_of", F.col("payload").alias("lead"))
-    history = stored_outcome_keys(spark, tables)
+    history = stored_outcome_keys(spark, tables, [r["as_of"] for r in due.select("as_of").distinct()
+                                                  .limit(MAX_FILTER_DATES + 1).collect()])
     rerun = materialize(process_leads(rerun_input, config, history), tables.staging(token))
 
     inserted = rerun.filter("inserted")

@@ -20,15 +20,15 @@ from choicelab.streaming.sink import EpochTables, new_attempt, source_path
 RESULTS = "lead_results"
 
 
-def _history(spark: SparkSession, tables: EpochTables, before_epoch: int) -> DataFrame:
-    """Outcome keys inserted by committed micro-batches before ``before_epoch``."""
+def _history(spark: SparkSession, tables: EpochTables, before_epoch: int, dates: list) -> DataFrame:
+    """Outcome keys inserted by committed micro-batches before ``before_epoch`` on the given dates."""
     try:
         stored = tables.read(spark, "automation_outcomes")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], "entity_id string, as_of date")
         raise
-    return stored.filter(F.col("epoch") < before_epoch).select(
+    return stored.filter((F.col("epoch") < before_epoch) & F.col("processed_date").isin(dates)).select(
         "entity_id", F.col("processed_date").alias("as_of")).distinct()
 
 
@@ -37,7 +37,8 @@ def process_micro_batch(batch: DataFrame, epoch_id: int, tables: EpochTables,
     """Run the automation on one micro-batch of lead batches and write its tables."""
     spark = batch.sparkSession
     leads, rejected = au.unwrap_leads(batch)
-    results = ld.process_leads(leads, config, _history(spark, tables, epoch_id)).cache()
+    dates = ld.arrival_dates(batch)
+    results = ld.process_leads(leads, config, _history(spark, tables, epoch_id, dates)).cache()
     outcomes = results.filter("inserted").select(
         "batch_id", "position", "run_id", "entity_id", "lead", *au.ENRICHED_COLS, "action", "rule_matched",
         "permission", "received_at", F.col("as_of").alias("processed_date"))
