@@ -71,3 +71,8 @@ def run(spark: SparkSession, batches_path: str, root: str, checkpoint: str,
 def results(spark: SparkSession, tables: EpochTables) -> DataFrame:
     """Per-lead results of every committed micro-batch."""
     return tables.read(spark, RESULTS).select(*ld.RESULT_COLS)
+
+
+def run_summaries(spark: SparkSession, tables: EpochTables) -> DataFrame:
+    """One summary per run over every committed micro-batch (a run may span several)."""
+    return ld.run_summaries(tables.read(spark, RESULTS))
