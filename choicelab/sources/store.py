@@ -53,12 +53,13 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and read it back, cutting lineage.
+    """Write ``df`` as Parquet to a new ``path`` and read it back, cutting lineage.
 
     A written table survives the loss of executors, unlike cached blocks,
-    and later stages of the job re-read it instead of recomputing it.
+    and later stages of the job re-read it instead of recomputing it. The
+    path must not exist yet: nothing already stored is replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
