@@ -9,10 +9,12 @@ So each replicate is sampled in two exact stages:
 1. per group, a small task draws every replicate's per-chunk totals;
 2. per chunk, a task draws that many rows for each replicate and sums them.
 
-No task ever holds more than one chunk of a group, a hot group simply has
-more chunks, and the shuffle carries one sum per chunk and replicate. Every
-random draw is seeded by (seed, group, chunk), so results do not depend on
-partitioning, row order or retries. Replicate means divide by N exactly.
+A group that fits one chunk skips the first stage: one task draws its
+replicates directly. No task ever holds more than one chunk of a group, a
+hot group simply has more chunks, and the shuffle carries one sum per chunk
+and replicate. Every random draw is seeded by (seed, group, chunk), so
+results do not depend on partitioning, row order or retries. Replicate
+means divide by N exactly.
 """
 
 from __future__ import annotations
@@ -41,7 +43,10 @@ def replicate_means(df: DataFrame, group_cols: list[str], key_col: str, value_co
     gh = F.xxhash64(*[F.col(c) for c in group_cols], F.lit(seed))
     rows = df.select(*group_cols, gh.alias("_gh"), F.col(key_col).cast("long").alias("_key"),
                      F.col(value_col).cast("double").alias("_x"))
-    sizes = rows.groupBy(*group_cols, "_gh").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = rows.groupBy(*group_cols, "_gh").agg(F.count(F.lit(1)).alias("_n")).cache()
+    small = _single_chunk_means(rows.join(sizes.filter(F.col("_n") <= chunk_rows).select("_gh"), "_gh"),
+                                group_cols, n_resamples, seed)
+    rows = rows.join(sizes.filter(F.col("_n") > chunk_rows).select("_gh"), "_gh")
     n_chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int")
     chunked = (rows.join(sizes.select("_gh", n_chunks.alias("_nc")), "_gh")
                .withColumn("_chunk", F.pmod(F.xxhash64(F.col("_key"), F.lit(seed)), F.col("_nc")).cast("int")))
@@ -97,8 +102,32 @@ def replicate_means(df: DataFrame, group_cols: list[str], key_col: str, value_co
             .cogroup(totals.groupBy(*keys, "_chunk"))
             .applyInPandas(resample_chunk, sums_schema))
     per_rep = sums.groupBy(*keys, "replicate").agg(F.sum("_s").alias("_s"))
-    return (per_rep.join(sizes.select("_gh", "_n"), "_gh")
-            .select(*group_cols, "replicate", (F.col("_s") / F.col("_n")).alias("m")))
+    large = (per_rep.join(sizes.select("_gh", "_n"), "_gh")
+             .select(*group_cols, "replicate", (F.col("_s") / F.col("_n")).alias("m")))
+    return small.unionByName(large)
+
+
+def _single_chunk_means(rows: DataFrame, group_cols: list[str], n_resamples: int, seed: int) -> DataFrame:
+    """Replicate means of groups that fit one chunk, each resampled whole in one bounded task."""
+    fields = [rows.schema[c] for c in group_cols]
+    schema = T.StructType([*fields, T.StructField("replicate", T.IntegerType()), T.StructField("m", T.DoubleType())])
+
+    def resample_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        ordered = pdf.sort_values("_key")
+        x = ordered["_x"].to_numpy()
+        n = len(x)
+        rng = _rng(seed, int(ordered["_gh"].iloc[0]), 0, 2)
+        means = np.empty(n_resamples)
+        step = max(1, _DRAW_BLOCK // max(n, 1))
+        for start in range(0, n_resamples, step):
+            stop = min(n_resamples, start + step)
+            means[start:stop] = x[rng.integers(0, n, size=(stop - start, n))].mean(1)
+        out = pd.DataFrame({"replicate": np.arange(n_resamples, dtype=np.int32), "m": means})
+        for col in reversed(group_cols):
+            out.insert(0, col, ordered[col].iloc[0])
+        return out
+
+    return rows.groupBy(*group_cols, "_gh").applyInPandas(resample_group, schema)
 
 
 def percentile_interval(values: DataFrame, group_cols: list[str], value_col: str,
