@@ -36,3 +36,9 @@ def build_session(master: str | None = None, app_name: str = "choicelab",
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: dates and time windows of the tables are UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from choicelab.session import ensure_utc
+
 _L, _D, _S, _I = T.LongType(), T.DoubleType(), T.StringType(), T.IntegerType()
 _TS, _B, _DATE = T.TimestampType(), T.BooleanType(), T.DateType()
 
@@ -71,6 +73,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_input: bool = True) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
+    """Read one table of ``data_dir`` with its declared schema (in a UTC session)."""
+    ensure_utc(spark)
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return spread(df) if spread_input else df

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from choicelab.operators import bandit as bd
+from choicelab.session import ensure_utc
 from choicelab.sources.tables import SCHEMAS
 from choicelab.streaming.sink import EpochTables, new_attempt, source_path
 
@@ -27,6 +28,7 @@ def run(spark: SparkSession, outcomes_path: str, root: str, checkpoint: str,
         policy_id: str = "epsilon_greedy", files_per_trigger: int = 1) -> EpochTables:
     """Fold every not yet processed outcome file into the stored feedback sums, then stop."""
     tables = EpochTables(root)
+    ensure_utc(spark)
     stream = (spark.readStream.schema(SCHEMAS["outcome_log"])
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path(outcomes_path)))
     query = (stream.writeStream

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from choicelab.operators import automation as au
 from choicelab.operators import leads as ld
+from choicelab.session import ensure_utc
 from choicelab.sources.tables import SCHEMAS
 from choicelab.streaming.sink import EpochTables, new_attempt, source_path
 
@@ -58,6 +59,7 @@ def run(spark: SparkSession, batches_path: str, root: str, checkpoint: str,
     """Process every landed lead-batch file not yet processed, then stop."""
     config = config or au.AutomationConfig()
     tables = EpochTables(root)
+    ensure_utc(spark)
     stream = (spark.readStream.schema(SCHEMAS["lead_batches"])
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path(batches_path)))
     query = (stream.writeStream
