@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from choicelab.llm import contamination, language, mixing, sharding, simhash
+from choicelab.llm import contamination, credentials, language, mixing, sharding, simhash, tokens, toxicity, vectors
+from choicelab.llm import personal_data as pii
 from choicelab.llm.common import read, stage
+from choicelab.llm.spans import listed, of_kind
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +42,38 @@ def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, as counts and places."""
+    kinds, direct = pii.KINDS, F.col("direct")
+    return pii.personal_spans(read(spark, data_dir, "documents")).select(
+        "doc_id", *[of_kind(direct, k).alias(f"n_{k}") for k in kinds], F.sha2(listed(direct, kinds, True), 256).alias("base_sha256"),
+        listed(F.concat(direct, F.col("revealing")), [*kinds, pii.TERM], True).alias("spans"))
+
+
+def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, as counts and places."""
+    kinds, plain = credentials.KINDS, F.col("plain")
+    return credentials.credential_spans(read(spark, data_dir, "documents")).select(
+        "doc_id", *[of_kind(plain, k).alias(f"n_{k}") for k in kinds], F.sha2(listed(plain, kinds, False), 256).alias("base_sha256"),
+        listed(F.concat(plain, F.col("linked")), [*kinds, *credentials.WEAK], False).alias("spans"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document under the word-end vocabulary in ``tokenizer_dir``, or in TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return tokens.count_tokens(read(spark, data_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label."""
+    return vectors.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Documents found toxic, with their probability in each category."""
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.fit(docs, read(spark, data_dir, "labels"))
+    return docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("p")).select("doc_id", "p.*").where(
+        F.col(toxicity.OVERALL) >= threshold)
