@@ -54,10 +54,10 @@ def fit(labelled: DataFrame, sample_per_language: int = 500, clusters: int = 4)
         counts = counts[counts.any(axis=1)]
         vectors = unit(np.log1p(counts) * idf)
         if not len(vectors):
-            return pd.DataFrame({"lang": [], "centroid": [], "closeness": []})
+            return pd.DataFrame(columns=["lang", "centroid", "closeness"], dtype=object)
         centroids = spherical_kmeans(vectors, clusters)
         cosines = vectors @ centroids.T
-        own, usual = cosines.argmax(axis=1), cosines.max(axis=1) / fullness(counts.sum(axis=1))
+        own, usual = cosines.argmax(axis=1), cosines.max(axis=1) / fullness((counts > 0).sum(axis=1))
         return pd.DataFrame({"lang": key[0], "centroid": list(centroids),
                              "closeness": [float(np.median(usual[own == c])) if (own == c).any() else 1.0
                                            for c in range(len(centroids))]})
@@ -71,8 +71,8 @@ def fit(labelled: DataFrame, sample_per_language: int = 500, clusters: int = 4)
                          [r["lang"] for r in found], np.array([r["closeness"] for r in found]))
 
 
-def fullness(ngrams):
-    """Share of its final cosine that a text of so many n-grams reaches: short profiles are sparse."""
+def fullness(ngrams: int | np.ndarray) -> np.ndarray:
+    """Share of its final cosine that a text of so many different n-grams reaches: short profiles are sparse."""
     return np.sqrt(ngrams / (ngrams + 900))
 
 
@@ -95,7 +95,7 @@ def identify(text: Column, model: LanguageModel, slack: float = 0.15) -> Column:
             cosines = model.centroids @ unit(np.log1p(counts) * model.idf)
             best = int(np.argmax(cosines))
             out.append((model.languages[best], float(np.clip(cosines[best], 0, 1)),
-                        bool(cosines[best] < slack * model.closeness[best] * fullness(counts.sum()))))
+                        bool(cosines[best] < slack * model.closeness[best] * fullness((counts > 0).sum()))))
         return pd.DataFrame(out, columns=["lang_pred", "score", "rejected"])
 
     return of(text)

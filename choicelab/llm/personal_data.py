@@ -50,10 +50,10 @@ def personal_spans(docs: DataFrame, reach: int = 80, support: int = 3, generalis
     revealing near a value (an address, a number) if knowing the term tells most of
     what there is to know of the value: its pointwise mutual information with the
     value over the value's own information content reaches ``generalise``; from
-    ``remove`` on, the span's ``value`` is "remove". The counts are numbers of
-    different texts in the whole corpus; a term counts for a value if it stands within
-    ``reach`` characters of it, and must do so in ``support`` texts. Copies of a text
-    are one witness. Null and empty texts have no spans; every row gives one row.
+    ``remove`` on, the span's ``value`` is "remove". Counts cover the whole corpus. A
+    term counts for a value if it stands within ``reach`` characters of it, and must do
+    so in ``support`` different surroundings: copies and near copies of a text surround
+    the value alike, and are one witness. Null and empty texts have no spans; every row gives one row.
     Rows without ``doc_id`` keep their direct spans and get no revealing ones.
     """
     found = stage(docs.select("doc_id", "text", direct_spans(F.col("text")).alias("direct")).select(
@@ -62,7 +62,8 @@ def personal_spans(docs: DataFrame, reach: int = 80, support: int = 3, generalis
             F.greatest(s["start"] - reach, F.lit(0)).alias("from"),
             F.substring("text", F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach))).alias("left"),
             s["end"].alias("to"), F.substring("text", s["end"] + 1, F.lit(reach)).alias("right"))).alias("near")), "personal")
-    mentions = found.where("doc_id is not null and size(near) > 0").select("doc_id", "copy", F.explode("near").alias("m"))
+    mentions = found.where("doc_id is not null and size(near) > 0").select("doc_id", F.explode("near").alias("m")).withColumn(
+        "copy", F.xxhash64("m.left", "m.right"))
     values = stage(mentions.select("m.entity", "copy").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
                    .where(F.col("n_entity") >= support), "personal_values")
     # Words cut by the edge of the reach don't count: each side begins or ends at a value.

@@ -32,9 +32,10 @@ def propagate(links: DataFrame, shards: int, capacity: int, rounds: int = 5) ->
     labels = live.select("doc_id").distinct().withColumn("label", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
     for turn in range(rounds):
         votes = live.join(labels, "doc_id").groupBy("link", "label").count()
-        proposals = votes.groupBy("link").agg(F.max(F.struct("count", (-F.col("label")).alias("back"))).alias("p"))
+        proposals = votes.groupBy("link").agg(F.max(F.struct(
+            "count", F.xxhash64("link", "label").alias("tie"), "label")).alias("p"))
         wishes = live.join(proposals, "link").groupBy("doc_id").agg(F.max("p").alias("p")).select(
-            "doc_id", (-F.col("p.back")).alias("wish"))
+            "doc_id", F.col("p.label").alias("wish"))
         moving = stage(labels.join(wishes, "doc_id"), "labels")
         held = {r["label"]: r["n"] for r in moving.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
         asked = {r["wish"]: r["n"] for r in
