@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicelab.functions.workers import ship_by_value
@@ -14,6 +14,7 @@ from choicelab.llm.common import stage
 from choicelab.llm.profiles import spherical_kmeans, unit, word_counts
 
 BUCKETS = 1024
+PASSES_PER_JOB = 4
 MARGINS = ("source", "lang", "topic")
 
 
@@ -73,22 +74,24 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 0.5, rou
     A value without a target isn't sampled.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    aims = {m: stage(t.select(m, (F.col("share") * total * keep).alias("_aim")), "mix_targets") for m, t in targets.items()}
-    current = cells.withColumn("probability", F.lit(float(keep)))
-    for _ in range(rounds):
-        step = current.withColumn("_old", F.col("probability"))
-        for margin, aim in aims.items():
-            factor = step.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("probability")).alias("_now")).join(
-                aim, margin, "left").select(margin, F.when(F.col("_now") > 0, F.coalesce("_aim", F.lit(0.0)) / F.col("_now"))
-                                            .otherwise(1.0).alias("_factor"))
-            step = step.join(factor, margin).withColumn(
-                "probability", F.least(F.lit(1.0), F.col("probability") * F.col("_factor"))).drop("_factor")
-        step = stage(step, "mix_cells")
+    aimed = cells
+    for margin, target in targets.items():
+        aimed = aimed.join(target.select(margin, (F.col("share") * total * keep).alias(f"_{margin}")), margin, "left")
+    current = stage(aimed.fillna(0.0, [f"_{m}" for m in targets]).withColumn("probability", F.lit(float(keep))), "mix_cells")
+    for _ in range(0, rounds, PASSES_PER_JOB):
+        step = current
+        for _ in range(PASSES_PER_JOB):
+            step = step.withColumn("_old", F.col("probability"))
+            for margin in targets:
+                now = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(margin))
+                step = step.withColumn("_now", now).withColumn("probability", F.when(F.col("_now") > 0, F.least(
+                    F.lit(1.0), F.col("probability") * F.col(f"_{margin}") / F.col("_now"))).otherwise(F.col("probability")))
+        step = stage(step.drop("_now"), "mix_cells")
         change = step.agg(F.max(F.abs(F.col("probability") - F.col("_old")))).first()[0] or 0
         current = step.drop("_old")
         if change <= tolerance:
             break
-    return current
+    return current.drop(*[f"_{m}" for m in targets])
 
 
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = 0.5, power: float = 0.7,
