@@ -18,6 +18,11 @@ from choicelab.llm.common import read, stage
 SHARDS = 8
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose ``doc_id`` isn't in ``ids``. The ids grow with the corpus, so they are never broadcast."""
+    return docs.join(ids.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that resemble no language of the corpus, or have no letters."""
     if not {"text", "lang"} <= set(docs.columns):
@@ -31,24 +36,24 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keep the document with the smallest id of each near-duplicate group, once if its row repeats."""
     groups = stage(simhash.near_duplicate_groups(docs, shingle=3, radius=2).groupBy("doc_id").agg(
         F.max(F.col("component_id") != F.col("doc_id")).alias("copy"), F.count(F.lit(1)).alias("n")), "groups")
-    kept = docs.join(groups.where("copy").select("doc_id"), "doc_id", "left_anti")
+    kept = without(docs, groups.where("copy").select("doc_id"))
     repeated = groups.where("n > 1 and not copy").select("doc_id")
     if repeated.isEmpty():
-        return kept.select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(
+        return kept
+    return without(kept, repeated).unionAll(
         kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     leaks = contamination.contaminated(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stage(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, stage(leaks, "leaks"))
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents so that token shares of sources, languages and topics meet their targets."""
     left_out = mixing.mix(docs).where("not sampled and doc_id is not null").select("doc_id").distinct()
-    return docs.join(stage(left_out, "left_out"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, stage(left_out, "left_out"))
 
 
 def add_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def add_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     nodes = stage(sharding.text_nodes(docs.where("doc_id is not null")).dropDuplicates(["doc_id"]), "text_nodes")
     shards = sharding.assign_shards(nodes, nodes.select("doc_id", "link"), SHARDS).select("doc_id", "shard")
     others = [c for c in docs.columns if c != "shard"]
-    return docs.select(others).join(stage(shards, "shards"), "doc_id", "left").select(
+    return docs.select(others).join(stage(shards, "shards").hint("merge"), "doc_id", "left").select(
         *others, F.coalesce("shard", F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int")).alias("shard"))
 
 
