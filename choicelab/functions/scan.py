@@ -4,7 +4,7 @@
 so a key holding a third of the data (a blockbuster title, a power user, one
 of two logging policies) would stall a job. ``running_totals`` instead
 range-partitions the rows on (key, order) so a hot key spreads over many
-partitions, accumulates inside each partition with one vectorised pass, and
+partitions, accumulates inside each partition batch by batch, and
 adds a per-(partition, key) carry computed from a table with at most one row
 per partition and key.
 """
@@ -52,18 +52,23 @@ def running_totals(df: DataFrame, keys: list[str], order: list[Column],
     out_schema = T.StructType(out_fields)
 
     def local_scan(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        if keys:
-            grouped = pdf.groupby(keys, sort=False, dropna=False)
+        last, carry = None, dict.fromkeys(val_names, 0)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if keys:
+                grouped = pdf.groupby(keys, sort=False, dropna=False)
+                run = grouped.ngroup().to_numpy()
+            else:
+                run = np.zeros(len(pdf), np.int64)
+            ends = [tuple(None if pd.isna(v) else v for v in pdf[keys].iloc[i]) for i in (0, -1)]
+            goes_on = (run == run[0]) & (last == ends[0])  # rows of the key that the batch before ended with
             for n in val_names:
-                pdf[f"_local_{n}"] = grouped[f"_v_{n}"].cumsum()
-        else:
-            for n in val_names:
-                pdf[f"_local_{n}"] = np.cumsum(pdf[f"_v_{n}"].to_numpy())
-        yield pdf
+                sums = grouped[f"_v_{n}"].cumsum() if keys else pdf[f"_v_{n}"].cumsum()
+                pdf[f"_local_{n}"] = sums + np.where(goes_on, carry[n], 0)
+                carry[n] = pdf[f"_local_{n}"].iloc[-1]
+            last = ends[1]
+            yield pdf
 
     scanned = ranged.mapInPandas(local_scan, out_schema).checkpoint(eager=True)
 
@@ -74,7 +79,11 @@ def running_totals(df: DataFrame, keys: list[str], order: list[Column],
         F.coalesce(F.sum(f"_t_{n}").over(carry_w), F.lit(0)).alias(f"_c_{n}") for n in val_names])
     if not keys:
         carry = F.broadcast(carry)
-    joined = scanned.join(carry, ["_pid", *keys], "left")
+    carry = carry.select(*[F.col(c).alias(f"_of_{c}") for c in ("_pid", *keys)], *[f"_c_{n}" for n in val_names])
+    same = F.col("_pid") == F.col("_of__pid")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    joined = scanned.join(carry, same, "left")
     result_cols = [c for c in df.columns]
     return joined.select(*result_cols, *[
         (F.col(f"_local_{n}") + F.coalesce(F.col(f"_c_{n}"), F.lit(0))).cast(

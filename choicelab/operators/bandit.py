@@ -8,7 +8,7 @@ row and no state lives outside the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from choicelab.functions.ranking import bounded_broadcast, global_rank
@@ -16,7 +16,6 @@ from choicelab.functions.ranking import bounded_broadcast, global_rank
 MAX_EPSILON = 0.1
 #: Largest catalogue broadcast to map sampled positions back to items.
 CATALOGUE_BROADCAST_ROWS = 2_000_000
-_EXTRA_DRAWS = 64
 
 
 def hash_uniform(*cols: Column) -> Column:
@@ -53,14 +52,19 @@ def apply_feedback(state: DataFrame, feedback: DataFrame) -> DataFrame:
         "estimate", F.when(F.col("pulls") > 0, F.col("reward_sum") / F.col("pulls")).otherwise(F.lit(0.0)))
 
 
+def _draw(seed: int, j: Column) -> Column:
+    """A position from 0 to j, by seed and user."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("user_id"), j), j + 1)
+
+
 def rank(requests: DataFrame, state: DataFrame, epsilon: float = 0.1, k: int = 10, seed: int = 7,
          max_epsilon: float = MAX_EPSILON) -> DataFrame:
     """Top k (item, score, rank, explored) per request, one explore coin per request.
 
     Exploiting requests all receive the same list: candidates by estimate
     descending, then item_id. Exploring requests receive the first k items of
-    a uniform random permutation, drawn as distinct hashed positions in the
-    catalogue, scored n..1 by rank.
+    a random permutation of the catalogue, always k different ones if it has as
+    many, scored n..1 by rank.
     """
     if epsilon > max_epsilon:
         raise ValueError(f"epsilon {epsilon} exceeds the cap {max_epsilon}")
@@ -76,23 +80,19 @@ def rank(requests: DataFrame, state: DataFrame, epsilon: float = 0.1, k: int = 1
                .select("user_id", F.col("_c.item_id").alias("item_id"), F.col("_c.score").alias("score"),
                        (F.col("_p") + 1).cast("int").alias("rank"), "explored"))
     take = min(k, n_items)
-    if n_items <= 4 * k:
-        # A catalogue this small is shuffled whole for each exploring request.
-        order = F.row_number().over(Window.partitionBy("user_id")
-                                    .orderBy(F.xxhash64(F.lit(seed), F.col("user_id"), F.col("item_id"))))
-        items = F.array(*[F.lit(r["item_id"]).cast("long") for r in cands.select("item_id").collect()])
-        explore = (reqs.filter(F.col("explored")).select("user_id", "explored", F.explode(items).alias("item_id"))
-                   .withColumn("rank", order.cast("int")).filter(F.col("rank") <= take)
-                   .select("user_id", "item_id", (F.lit(n_items) - F.col("rank") + 1).cast("double").alias("score"),
-                           "rank", "explored"))
-        return exploit.unionByName(explore)
-    draws = F.transform(F.sequence(F.lit(0), F.lit(take + _EXTRA_DRAWS - 1)),
-                        lambda j: F.pmod(F.xxhash64(F.lit(seed), F.col("user_id"), j), F.lit(n_items)))
+    if not take:
+        return exploit
+    # Floyd's sampling: the j-th draw is from the first j positions, and a position already held gives way to j itself.
+    held = F.aggregate(F.sequence(F.lit(n_items - take), F.lit(n_items - 1)).cast("array<bigint>"), F.array().cast("array<bigint>"),
+                       lambda held, j: F.concat(held, F.array(F.when(F.array_contains(held, _draw(seed, j)), j)
+                                                              .otherwise(_draw(seed, j)))))
+    shuffled = F.array_sort(F.transform(held, lambda p: F.struct(
+        F.xxhash64(F.lit(seed), F.lit("order"), F.col("user_id"), p).alias("h"), p.alias("p"))))
     catalogue = bounded_broadcast(global_rank(cands.select("item_id"), [F.col("item_id")], "_pos"),
                                   CATALOGUE_BROADCAST_ROWS)
     explore = (reqs.filter(F.col("explored"))
                .select("user_id", "explored",
-                       F.posexplode(F.slice(F.array_distinct(draws), 1, take)).alias("_p", "_idx"))
+                       F.posexplode(F.transform(shuffled, lambda x: x["p"])).alias("_p", "_idx"))
                .join(catalogue.select((F.col("_pos") - 1).cast("long").alias("_idx"), "item_id"), "_idx")
                .select("user_id", "item_id", (F.lit(n_items) - F.col("_p")).cast("double").alias("score"),
                        (F.col("_p") + 1).cast("int").alias("rank"), "explored"))

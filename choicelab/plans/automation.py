@@ -8,6 +8,7 @@ frame the job is named for.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,10 +112,17 @@ def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "actor", "action_type", "run_id", "entity_id", "action", "rule_matched", "permission")
 
 
-def freeze_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot of every stored decision: raw lead, enriched record, action and rule."""
+def freeze_contexts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Snapshot of every stored decision: raw lead, enriched record, action and rule.
+
+    ``as_of`` enriches every lead as on that date; by default each keeps its own.
+    """
     results, tables = _run(spark, data_dir, "freeze_contexts")
     snapshot = _frozen(results)
+    if as_of is not None:
+        dated = snapshot.select(F.col("entity_id").alias("_id"), F.lit(as_of).alias("as_of"), "lead", "action", "rule_matched")
+        snapshot = au.enrich(dated).select(F.col("_id").alias("entity_id"), "as_of", "lead",
+                                           F.struct(*au.ENRICHED_COLS).alias("enriched"), "action", "rule_matched")
     return materialize(snapshot, tables.root + "/frozen_contexts")
 
 

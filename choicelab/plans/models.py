@@ -166,14 +166,14 @@ def two_tower_ranker(spark: SparkSession, data_dir: str, epochs: int = 10, lr: f
     return tt.score(cands, weights).select("user_id", "item_id", "score", "rank")
 
 
-def lambdarank_ranker(spark: SparkSession, data_dir: str, rounds: int = 100, truncation: int = 30) -> DataFrame:
+def lambdarank_ranker(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
     """Boosted trees trained with the LambdaRank objective per user on integer grades; candidates ranked by score."""
     train, test = _split(spark, data_dir)
     job = new_job_dir(spark, "lambdarank_ranker")
     rows = md.assemble(_train_pairs(train).withColumn("grade", F.floor("rating").cast("int")))
     rows = materialize(rows.select(F.monotonically_increasing_id().alias("row_id"), "user_id", "grade", "features"),
                        job + "/training_rows")
-    trees = lr_.fit(rows, rounds=rounds, truncation=truncation)
+    trees = lr_.fit(rows, rounds=rounds)
     cands = md.assemble(materialize(md.candidate_features(train, test), job + "/candidates"))
     scored = lr_.predict(trees, cands).select(
         "user_id", "item_id", F.when(F.col("known_item"), F.col("score")).otherwise(F.lit(md.NEG_INF)).alias("score"))

@@ -10,7 +10,6 @@ an unset root is an error rather than a machine-local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,9 +76,6 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a written table, or an empty frame of ``schema`` when nothing is there yet."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
-        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:

@@ -1,10 +1,12 @@
 """Lead automation writes each table once: a rerun over the same input adds nothing."""
 
+import datetime as dt
 import tempfile
 import uuid
 
 from pyspark.sql import functions as F
 
+from choicelab.plans import automation
 from choicelab.operators import approvals as ap
 from choicelab.operators import leads as ld
 from choicelab.sources.tables import read_table
@@ -64,3 +66,10 @@ def test_each_queued_approval_is_decided_once(spark):
     audit = ap.operator_audit(queue, ap.resolve(queue, decisions)).collect()
     assert [(r.actor, r.action_type, r.permission) for r in audit] == [
         ("operator:kim", "approve", "approved_pending_execution")]
+
+
+def test_frozen_contexts_as_of_one_date(spark, sf0001):
+    own = {(r.entity_id, r.as_of): r for r in automation.freeze_contexts(spark, sf0001).collect()}
+    fixed = automation.freeze_contexts(spark, sf0001, as_of=dt.date(2027, 1, 1)).collect()
+    assert len(fixed) == len(own) > 0 and {r.as_of for r in fixed} == {dt.date(2027, 1, 1)}
+    assert max(r.enriched.days_since_signup for r in fixed) >= max(r.enriched.days_since_signup for r in own.values())

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from choicelab.functions.ranking import binary_metrics_per_request, key_rank
 from choicelab.functions.scan import running_totals
 from choicelab.operators import automation as au
+from choicelab.operators import bandit
 from choicelab.operators import comparison as cmp
 from choicelab.operators import interactions as ia
+from choicelab.operators import models as md
 from choicelab.operators import offpolicy as op
 from choicelab.operators import rerank as rr
 
@@ -58,12 +60,10 @@ def test_temporal_split_keeps_repeats_and_nulls(spark):
 
 
 def test_pltv_labels_future_window(spark):
-    rows = [(1, 10, 5.0, 100), (1, 20, 3.0, 200), (1, 30, 4.0, 300), (1, 40, 2.0, 400),
-            (2, 10, 4.0, 100), (2, 20, 5.0, 500)]
+    rows = [(7, 1, 2.5, 10), (7, 2, 1.0, 40), (7, 3, None, 55), (7, 4, 4.5, 70), (8, 1, 3.5, 30), (8, 2, 0.5, 61)]
     df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
-    got = {(r.user_id, r.ts): r.pltv for r in ia.pltv_labels(df, horizon=100, cutoff=600).collect()}
-    assert got == {(1, 100): 3.0, (1, 200): 4.0, (1, 300): 2.0, (1, 400): 0.0, (2, 100): 0.0, (2, 500): 0.0}
-    assert [r.ts for r in ia.pltv_labels(df, horizon=100, cutoff=250).collect()] == [100, 100]
+    got = {(r.user_id, r.ts): r.pltv for r in ia.pltv_labels(df, horizon=30, cutoff=90).collect()}
+    assert got == {(7, 10): 1.0, (7, 40): 4.5, (7, 55): 4.5, (8, 30): 0.0}
 
 
 def test_total_variation_edges(spark):
@@ -111,12 +111,12 @@ def test_rules_are_checked_before_running(spark):
 
 
 def test_ips_and_clipping_exact(spark):
-    # Rewards 1; propensities 0.001, 0.5, 0.5; target probabilities 0.9, 0.3, 0.3.
-    df = spark.createDataFrame([(1, "p", 1.0, 0.9 / 0.001), (2, "p", 1.0, 0.3 / 0.5), (3, "p", 1.0, 0.3 / 0.5)],
+    # Weighted rewards 8, 0, 1.5 and 2; the first weight is clipped to 3.
+    df = spark.createDataFrame([(1, "p", 1.0, 8.0), (2, "p", 0.0, 9.0), (3, "p", 1.0, 1.5), (4, "p", 1.0, 2.0)],
                                "decision_id long, logging_policy string, reward double, weight double")
     empty_q = spark.createDataFrame([], "decision_id long, logging_policy string")
-    row = op.value_report(df, empty_q, clip=5.0).filter("logging_policy = 'all'").first()
-    assert row.ips == pytest.approx(300.4) and row.clipped_ips == pytest.approx(2.066667, abs=1e-6)
+    row = op.value_report(df, empty_q, clip=3.0).filter("logging_policy = 'all'").first()
+    assert row.ips == pytest.approx(11.5 / 4) and row.clipped_ips == pytest.approx(6.5 / 4)
 
 
 def test_diversity_rerank_promotes_missing_categories(spark):
@@ -128,3 +128,32 @@ def test_diversity_rerank_promotes_missing_categories(spark):
     assert [r.promoted for r in out] == [False, False, False, True, True]
     capped = rr.share_cap_rerank(base, k=5, max_category_share=0.4).collect()
     assert [r.item_id for r in capped] == [1, 2, 9, 10, 13]
+
+
+def test_running_totals_over_batches_and_null_keys(spark):
+    rows = [(None if i % 3 == 0 else i % 3, i, 1.0) for i in range(3000)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    try:
+        out = running_totals(spark.createDataFrame(rows, "k long, t long, v double"), ["k"], [F.col("t")], {"s": F.col("v")}, num_partitions=5)
+        assert {r.t: r.s for r in out.collect()} == {i: i // 3 + 1.0 for i in range(3000)}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_exploring_requests_get_k_different_items(spark):
+    state = spark.createDataFrame([(i * 3, 0.5) for i in range(2001)], "item_id long, estimate double")
+    requests = spark.createDataFrame([(u,) for u in range(60)], "user_id long")
+    rows = [r for r in bandit.rank(requests, state, epsilon=0.1, k=500).collect() if r.explored]
+    for user in {r.user_id for r in rows}:
+        own = [r for r in rows if r.user_id == user]
+        assert len({r.item_id for r in own}) == 500 and sorted(r["rank"] for r in own) == list(range(1, 501))
+    assert rows
+
+
+def test_candidates_of_a_user_without_any_rating_have_no_mean(spark):
+    schema = "user_id long, item_id long, rating double, ts long"
+    train = spark.createDataFrame([(1, 5, None, 1), (2, 5, 4.0, 1)], schema)
+    test = spark.createDataFrame([(1, 5, 1.0, 2), (3, 5, 1.0, 2)], schema)
+    got = {r.user_id: r.user_avg_rating for r in md.candidate_features(train, test).collect()}
+    assert got == {1: None, 3: 0.0}
