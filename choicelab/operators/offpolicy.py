@@ -43,17 +43,6 @@ class ArmCatalog:
             pairs += [F.lit(int(r["arm_id"])), F.lit(r["price"]).cast("double")]
         return F.element_at(F.create_map(*pairs), arm_id)
 
-    def score_columns(self, context: Column) -> list[Column]:
-        """One plain arithmetic column per arm: context . features."""
-        cols = []
-        for r in self.rows:
-            terms = [context[i] * F.lit(float(x)) for i, x in enumerate(r["features"] or [])]
-            total = terms[0] if terms else F.lit(0.0)
-            for t in terms[1:]:
-                total = total + t
-            cols.append(total)
-        return cols
-
 
 def arm_catalog(arms: DataFrame) -> ArmCatalog:
     """Collect the arm catalogue after checking it holds at most ``MAX_ARMS`` arms."""
@@ -63,11 +52,6 @@ def arm_catalog(arms: DataFrame) -> ArmCatalog:
     return ArmCatalog(rows)
 
 
-def arm_literal(arms: DataFrame) -> Column:
-    """The catalogue as a literal array of (arm_id, features, price) structs, after a size check."""
-    return arm_catalog(arms).literal()
-
-
 def _literal(rows) -> Column:
     return F.array(*[
         F.struct(F.lit(r["arm_id"]).cast("int").alias("arm_id"),
