@@ -16,7 +16,6 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-TERM_COUNTS_BROADCAST = 1_000_000
 
 
 def _digits(value: Column) -> Column:
@@ -76,17 +75,17 @@ def personal_spans(docs: DataFrame, reach: int = 80, support: int = 3, generalis
                 (F.col("from") + F.col("t.end")).alias("end")), "personal_terms")
     together = stage(terms.select("entity", "term", "copy").distinct().groupBy("entity", "term").agg(
         F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= support), "personal_pairs")
-    candidates = together.select("term").distinct()
     if together.isEmpty():
         return found.select("doc_id", "direct", F.expr("filter(direct, s -> false)").alias("revealing"))
-    words = docs.where("text is not null").select(F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(
-        F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    spread = words.join(candidates, "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    # Words are counted before they meet the pairs, so the join sees one row a word, however frequent.
+    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")), lambda w: F.length(w) >= 3)
+    spread = docs.where("text is not null").select(F.xxhash64("text").alias("copy"), F.explode(
+        F.transform(words, lambda w: F.xxhash64(w))).alias("word")).distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n_term"))
     total = found.select("copy").distinct().count()
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
     shared = F.log(F.col("n_both") * float(total) / (F.col("n_entity") * F.col("n_term")))
     disclosure = F.when(information > 0, shared / information).otherwise(0.0)
-    telling = stage(together.join(spread, "term").join(values, "entity").select("entity", "term", disclosure.alias("d"))
+    telling = stage(together.withColumn("word", F.xxhash64("term")).join(spread, "word").join(values, "entity").select("entity", "term", disclosure.alias("d"))
                     .where(F.col("d") >= generalise), "personal_telling")
     revealing = terms.join(telling, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("d").alias("d")).groupBy(
         "doc_id").agg(F.array_sort(F.collect_list(F.struct(
