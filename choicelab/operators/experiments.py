@@ -2,8 +2,9 @@
 
 Comparisons are grouped (experiment, metric, segment, ...) so one job
 analyses every experiment at once. Bootstrap intervals come from the
-distributed Poisson bootstrap; each arm is resampled separately and the lift
-of a replicate is the difference of its two arm means.
+distributed bootstrap; each arm is resampled separately and the lift of a
+replicate is the difference of its two arm means. Groups whose values are all
+0 or 1 get the exact percentiles instead, which need no resampling.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from choicelab.functions import binomial
 from choicelab.functions.bootstrap import percentile_interval, replicate_means
 
 # Normal quantiles at 0.975 and 0.8: a two-sided 5% test with 80% power.
@@ -41,6 +43,12 @@ def mde(n: F.Column, sigma: F.Column) -> F.Column:
     return F.lit(MDE_Z) * sigma * F.sqrt(F.lit(2.0) / n)
 
 
+def _all_binary(obs: DataFrame, group_cols: list[str], *counts: F.Column) -> DataFrame:
+    """``counts`` of the groups whose values are all 0 or 1."""
+    return (obs.groupBy(*group_cols).agg(F.bool_and(F.col("value").isin(0.0, 1.0)).alias("_binary"), *counts)
+            .filter("_binary").drop("_binary"))
+
+
 def compare_arms(obs: DataFrame, group_cols: list[str], key_col: str, n_resamples: int,
                  seed: int = 42, confidence: float = 0.95) -> DataFrame:
     """Per group: sizes, means, lift, bootstrap interval of the lift, verdict and control deviation.
@@ -49,12 +57,18 @@ def compare_arms(obs: DataFrame, group_cols: list[str], key_col: str, n_resample
     key and ``value``. Groups must have both arms.
     """
     stats = arm_stats(obs, group_cols)
+    ctl, trt, one = F.col("arm") == "control", F.col("arm") == "treatment", F.col("value") == 1
+    counts = _all_binary(obs, group_cols, F.count_if(ctl & one).alias("kc"), F.count_if(ctl).alias("nc"),
+                         F.count_if(trt & one).alias("kt"), F.count_if(trt).alias("nt")).filter("nc > 0 and nt > 0")
+    exact = counts.select(*group_cols, binomial.lift_interval(
+        F.col("kc"), F.col("nc"), F.col("kt"), F.col("nt"), confidence).alias("_ci")).select(*group_cols, "_ci.*")
+    obs = obs.join(counts.select(*group_cols), group_cols, "left_anti")
     reps = replicate_means(obs, [*group_cols, "arm"], key_col, "value", n_resamples, seed)
     ctl = reps.filter(F.col("arm") == "control").select(*group_cols, "replicate", F.col("m").alias("_mc"))
     trt = reps.filter(F.col("arm") == "treatment").select(*group_cols, "replicate", F.col("m").alias("_mt"))
     lifts = ctl.join(trt, [*group_cols, "replicate"]).select(
         *group_cols, (F.col("_mt") - F.col("_mc")).alias("lift_b"))
-    ci = percentile_interval(lifts, group_cols, "lift_b", confidence)
+    ci = percentile_interval(lifts, group_cols, "lift_b", confidence).unionByName(exact)
     verdict = (F.when(F.col("ci_low") > 0, F.lit("better")).when(F.col("ci_high") < 0, F.lit("worse"))
                .otherwise(F.lit("no_difference")))
     return (stats.join(ci, group_cols, "left")
@@ -74,5 +88,9 @@ def mean_interval(obs: DataFrame, group_cols: list[str], key_col: str, n_resampl
                   seed: int = 42, confidence: float = 0.95) -> DataFrame:
     """Per group: n, mean and the percentile bootstrap interval of the mean."""
     stats = obs.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
+    counts = _all_binary(obs, group_cols, F.count_if(F.col("value") == 1).alias("k"), F.count(F.lit(1)).alias("size"))
+    exact = counts.select(*group_cols, binomial.mean_interval(
+        F.col("k"), F.col("size"), confidence).alias("_ci")).select(*group_cols, "_ci.*")
+    obs = obs.join(counts.select(*group_cols), group_cols, "left_anti")
     reps = replicate_means(obs, group_cols, key_col, "value", n_resamples, seed)
-    return stats.join(percentile_interval(reps, group_cols, "m", confidence), group_cols, "left")
+    return stats.join(percentile_interval(reps, group_cols, "m", confidence).unionByName(exact), group_cols, "left")

@@ -1,9 +1,12 @@
 """Statistical jobs against brute-force computations on the same rows."""
 
+from math import comb, exp, lgamma, log
+
 import duckdb
 import numpy as np
 import pytest
 
+from choicelab.operators import experiments as ex
 from choicelab.plans import experiments, retrieval, streams
 
 
@@ -14,6 +17,34 @@ def _clean_obs(data_dir):
         WHERE lower(trim(arm)) IN ('control', 'treatment') AND value IS NOT NULL ORDER BY obs_id""").df()
 
 
+def _binomial(ones, n):
+    rate = ones / n
+    return np.array([comb(n, i) * rate ** i * (1 - rate) ** (n - i) for i in range(n + 1)])
+
+
+def _exact_interval(ones, n):
+    """2.5th and 97.5th percentile of the resampled mean of 0/1 values, from binomial coefficients."""
+    logs = [lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) for i in range(n + 1)]
+    rate = ones / n
+    if rate in (0, 1):
+        return rate, rate
+    total = np.cumsum([exp(c + i * log(rate) + (n - i) * log(1 - rate)) for i, c in enumerate(logs)])
+    return tuple(float(np.argmax(total >= q) / n) for q in (0.025, 0.975))
+
+
+@pytest.mark.parametrize("control, treatment", [((3, 20), (9, 25)), ((0, 5), (2, 7)), ((4, 4), (4, 4)), ((30, 60), (30, 60))])
+def test_lift_interval_of_binary_values_is_exact(spark, control, treatment):
+    # Made-up arms, each with a number of ones among n values.
+    rows = [("g", arm, i, float(i < ones)) for arm, (ones, n) in (("control", control), ("treatment", treatment)) for i in range(n)]
+    got = ex.compare_arms(spark.createDataFrame(rows, "grp string, arm string, key long, value double"), ["grp"], "key", 100).first()
+    lifts = sorted((j / treatment[1] - i / control[1], p * q) for i, p in enumerate(_binomial(*control))
+                   for j, q in enumerate(_binomial(*treatment)))
+    total = np.cumsum([p for _, p in lifts])
+    for end, q in ((got.ci_low, 0.025), (got.ci_high, 0.975)):
+        assert end == pytest.approx(lifts[int(np.argmax(total >= q))][0], abs=1e-8)
+    assert got.verdict == ("better" if got.ci_low > 0 else "no_difference")
+
+
 def test_bootstrap_interval_matches_brute_force(spark, sf0001):
     obs = _clean_obs(sf0001)
     rng = np.random.default_rng(0)
@@ -21,8 +52,9 @@ def test_bootstrap_interval_matches_brute_force(spark, sf0001):
         x = obs[(obs.experiment_id == r.experiment_id) & (obs.metric == r.metric) & (obs.arm == r.arm)].value.to_numpy()
         assert r.n == len(x) and r.mean == pytest.approx(x.mean())
         assert r.ci_low <= r.mean <= r.ci_high
-        if r.metric == "converted":
-            continue  # 0/1 values: percentiles sit on a k/n lattice, see the job's notes
+        if set(x) <= {0.0, 1.0}:
+            assert (r.ci_low, r.ci_high) == _exact_interval(int(x.sum()), len(x))
+            continue
         means = x[rng.integers(0, len(x), size=(100_000, len(x)))].mean(1)
         lo, hi = np.percentile(means, [2.5, 97.5])
         width = hi - lo
