@@ -1,5 +1,6 @@
 """Streams equal their batch forms after several micro-batches and a stop and restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -86,3 +87,19 @@ def test_event_rate_stream_matches_batch_after_restart(spark, sf0001):
     streamed = normalized(tel.event_rates(spark, landing, root, ckpt).collect())
     batch = normalized(mon.event_rates(events).collect())
     assert streamed == batch
+
+
+def test_run_progress_counts_late_events_in_any_order(spark):
+    # Made-up telemetry: one event arrives five days late, one is delivered twice, one run is known from a late event only.
+    at = lambda day: dt.datetime(2026, 1, day, 12)
+    landed = [[(1, "a", "run_started", at(10), 2), (2, "a", "entity_processed", at(10), None)],
+              [(3, "b", "run_started", at(20), 1), (4, "b", "run_completed", at(20), None)],
+              [(5, "a", "entity_failed", at(15), None), (6, "a", "entity_processed", at(10), None), (7, "c", "entity_processed", at(2), None)]]
+    want = {("a", 2, 1, 1, False, at(15)), ("b", 1, 0, 0, True, at(20)), ("c", None, 1, 0, False, at(2))}
+    for order in ([0, 1, 2], [2, 1, 0]):
+        work = tempfile.mkdtemp(prefix="progress-stream-")
+        for stamp, i in enumerate(order):
+            df = spark.createDataFrame(landed[i], "event_id long, run_id string, event_type string, ts timestamp, expected_count int")
+            df.coalesce(1).write.mode("append").parquet(os.path.join(work, "landing"))
+            tel_rows = tel.run_progress(spark, os.path.join(work, "landing"), os.path.join(work, "tables"), os.path.join(work, "checkpoint"))
+        assert {tuple(r) for r in tel_rows.collect()} == want
