@@ -199,6 +199,39 @@ def run_lead_automation(batches: DataFrame, tables: RunTables, token: str,
     return results
 
 
+def preview(batches: DataFrame, shadow_rules: list[au.Rule],
+            config: au.AutomationConfig | None = None) -> tuple[DataFrame, DataFrame]:
+    """What a run over ``batches`` would do, without deduplicating or storing anything.
+
+    Returns one row per run (leads processed and failed, processed leads per action,
+    and the total variation distance between the actions of the production and
+    the shadow rules) and one row per processed lead with its action, permission and rule.
+    """
+    config = config or au.AutomationConfig()
+    leads, _ = au.unwrap_leads(batches)
+    enriched = au.enrich(leads)
+    ok = F.col("error_type").isNull()
+    routed = au.route(au.route(enriched, config.rules), shadow_rules, "shadow_action", "shadow_rule")
+    decided = routed.filter(ok).select("run_id", "entity_id", "action", au.permission_of(
+        F.col("action"), config.permissions).alias("permission"), "rule_matched")
+    # Runs without leads get a row of zeros; a failed lead has no action.
+    counts = routed.groupBy("run_id", F.when(ok, F.col("action")).alias("action"), F.when(ok, F.col("shadow_action")).alias("shadow")).agg(
+        F.count_if(ok).alias("done"), F.count_if(~ok).alias("failed")).unionByName(batches.select(
+            "run_id", F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("shadow"),
+            F.lit(0).cast("long").alias("done"), F.lit(0).cast("long").alias("failed")).distinct())
+    none = F.lit(0).cast("long")
+    per_action = counts.select("run_id", F.explode(F.array(
+        F.struct(F.col("action").alias("action"), F.col("done").alias("done"), none.alias("shadow"), F.col("failed").alias("failed")),
+        F.struct(F.col("shadow").alias("action"), none.alias("done"), F.col("done").alias("shadow"), none.alias("failed")))).alias("c")
+    ).groupBy("run_id", "c.action").agg(*[F.sum(f"c.{c}").alias(c) for c in ("done", "shadow", "failed")])
+    per_run = per_action.groupBy("run_id").agg(
+        F.sum("done").alias("processed"), F.sum("failed").alias("failed"),
+        F.map_from_entries(F.collect_list(F.when(F.col("done") > 0, F.struct("action", "done")))).alias("action_counts"),
+        F.sum(F.abs(F.col("done") - F.col("shadow"))).alias("_moved"))
+    return per_run.select("run_id", "processed", "failed", "action_counts", F.when(
+        F.col("processed") > 0, F.col("_moved") / 2 / F.col("processed")).otherwise(0.0).alias("shadow_tvd")), decided
+
+
 FAILURE_KEY = ["batch_id", "position"]
 
 

@@ -77,6 +77,12 @@ def lead_automation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select(*ld.RESULT_COLS)
 
 
+def automation_dry_run(spark: SparkSession, data_dir: str, shadow_rules: list[au.Rule] | None = None) -> DataFrame:
+    """What each run would do under production and shadow rules; nothing is deduplicated or stored."""
+    rules = shadow_rules if shadow_rules is not None else _without("low_value_old")
+    return ld.preview(_batches(spark, data_dir), rules)[0]
+
+
 def queue_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending approvals queued by a run, newest first."""
     results, _ = _run(spark, data_dir, "queue_approvals")

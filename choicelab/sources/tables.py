@@ -46,6 +46,8 @@ SCHEMAS: dict[str, T.StructType] = {
                               ("observed_at", _TS)),
     "outcome_log": _schema(("outcome_id", _L), ("user_id", _L), ("action", _S),
                            ("reward", _D), ("policy_id", _S), ("created_at", _TS)),
+    "ranking_log": _schema(("request_id", _L), ("user_id", _L), ("policy_id", _S),
+                           ("candidates", T.ArrayType(_schema(("item_id", _L), ("score", _D))))),
     "search_docs": _schema(("doc_id", _L), ("title", _S), ("body", _S), ("published_at", _TS)),
     "search_queries": _schema(
         ("query_id", _S), ("text", _S),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from choicelab.plans import automation
 from choicelab.operators import approvals as ap
+from choicelab.operators import automation as au
 from choicelab.operators import leads as ld
 from choicelab.sources.tables import read_table
 
@@ -73,3 +74,18 @@ def test_frozen_contexts_as_of_one_date(spark, sf0001):
     fixed = automation.freeze_contexts(spark, sf0001, as_of=dt.date(2027, 1, 1)).collect()
     assert len(fixed) == len(own) > 0 and {r.as_of for r in fixed} == {dt.date(2027, 1, 1)}
     assert max(r.enriched.days_since_signup for r in fixed) >= max(r.enriched.days_since_signup for r in own.values())
+
+
+def test_dry_run_counts_every_lead_and_stores_nothing(spark):
+    # Made-up payloads: a lead that comes twice, one that fails, a run without leads and one with an unreadable body.
+    lead = '{"entity_id": "x", "company": "Acme", "role": "cto", "source": "referral", "signup_date": "2026-01-01"}'
+    bodies = [(1, "r1", '{"leads": [%s, %s, {"entity_id": null}]}' % (lead, lead)), (2, "r2", '{"leads": []}'), (3, "r3", "{")]
+    batches = spark.createDataFrame(bodies, "batch_id long, run_id string, body string").withColumn(
+        "received_at", F.lit(dt.datetime(2026, 1, 3)))
+    runs, leads = ld.preview(batches, [])
+    got = {r.run_id: r for r in runs.collect()}
+    decided = leads.collect()
+    assert [r.entity_id for r in decided] == ["x", "x"]
+    assert (got["r1"].processed, got["r1"].failed, got["r1"].action_counts) == (2, 1, {decided[0].action: 2})
+    assert got["r1"].shadow_tvd == float(decided[0].action != au.FALLBACK_ACTION)
+    assert [(got[r].processed, got[r].failed, got[r].action_counts, got[r].shadow_tvd) for r in ("r2", "r3")] == [(0, 0, {}, 0.0)] * 2

@@ -1,7 +1,10 @@
 """Embedding features, search scoring and leaderboard parsing on small built inputs."""
 
+import math
+
 from pyspark.sql import functions as F
 
+from choicelab.operators import popularity
 from choicelab.operators import outcomes as oc
 from choicelab.operators import retrieval as rt
 from choicelab.plans import models
@@ -38,3 +41,18 @@ def test_leaderboard_takes_latest_evaluation_per_k(spark):
         "created_at", F.to_timestamp("created_at"))
     got = {(r.policy_id, r.k): (r.ndcg, r.mrr, r.hit_rate) for r in oc.policy_leaderboard(df).collect()}
     assert got == {("pop", 10): (0.3, None, None), ("pop", 5): (None, None, 0.4)}
+
+
+def test_metrics_of_logged_rankings(spark):
+    # Made-up requests: repeated, unscored and unnamed candidates, no candidates, and a user without test rows.
+    nan = float("nan")
+    log = spark.createDataFrame([
+        (1, 7, "p", [(10, 0.1), (11, 0.5), (10, 0.9), (12, nan), (None, 5.0), (13, None)]),
+        (2, 7, None, []), (3, 7, "p", None), (4, 8, "p", [(10, 1.0)])],
+        "request_id long, user_id long, policy_id string, candidates array<struct<item_id:long,score:double>>")
+    test = spark.createDataFrame([(7, 11), (7, 12), (7, 12)], "user_id long, item_id long")
+    got = {r.request_id: r for r in popularity.metrics_of_rankings(log, test, 2).collect()}
+    ideal = 1 + 1 / math.log2(3)
+    assert set(got) == {1, 2, 3} and {r.relevant for r in got.values()} == {2}
+    assert math.isclose(got[1].ndcg, (1 / math.log2(3)) / ideal) and (got[1].mrr, got[1].hit_rate) == (0.5, 1.0)
+    assert {(got[i].ndcg, got[i].mrr, got[i].hit_rate) for i in (2, 3)} == {(0.0, 0.0, 0.0)}
