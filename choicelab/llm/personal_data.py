@@ -78,9 +78,9 @@ def personal_spans(docs: DataFrame, reach: int = 80, support: int = 3, generalis
     if together.isEmpty():
         return found.select("doc_id", "direct", F.expr("filter(direct, s -> false)").alias("revealing"))
     # Words are counted before they meet the pairs, so the join sees one row a word, however frequent.
-    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")), lambda w: F.length(w) >= 3)
-    spread = docs.where("text is not null").select(F.xxhash64("text").alias("copy"), F.explode(
-        F.transform(words, lambda w: F.xxhash64(w))).alias("word")).distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n_term"))
+    words = docs.where("text is not null").select(F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(
+        F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")).where(F.length("word") >= 3)
+    spread = words.select("copy", F.xxhash64("word").alias("word")).distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n_term"))
     total = found.select("copy").distinct().count()
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
     shared = F.log(F.col("n_both") * float(total) / (F.col("n_entity") * F.col("n_term")))
