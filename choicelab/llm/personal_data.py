@@ -77,10 +77,11 @@ def personal_spans(docs: DataFrame, reach: int = 80, support: int = 3, generalis
         F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= support), "personal_pairs")
     if together.isEmpty():
         return found.select("doc_id", "direct", F.expr("filter(direct, s -> false)").alias("revealing"))
-    # Words are counted before they meet the pairs, so the join sees one row a word, however frequent.
-    words = docs.where("text is not null").select(F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(
-        F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")).where(F.length("word") >= 3)
-    spread = words.select("copy", F.xxhash64("word").alias("word")).distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n_term"))
+    # One text stands for all its copies. Its words are then counted within each task first, so the
+    # shuffle and the join with the pairs see a word once a task, however frequent it is.
+    texts = docs.where("text is not null").groupBy(F.xxhash64("text").alias("copy")).agg(F.first("text").alias("text"))
+    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
+    spread = words.where(F.length("word") >= 3).groupBy(F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("n_term"))
     total = found.select("copy").distinct().count()
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
     shared = F.log(F.col("n_both") * float(total) / (F.col("n_entity") * F.col("n_term")))
