@@ -243,13 +243,15 @@ def retry_limit_of(error_type: Column, limits: dict[str, int]) -> Column:
 # ---------------------------------------------------------------- dedup
 
 
-def first_per_entity_day(processed: DataFrame, history_keys: DataFrame | None = None) -> DataFrame:
+def first_per_entity_day(processed: DataFrame, history_keys: DataFrame | None = None,
+                         owners: DataFrame | None = None) -> DataFrame:
     """Flag the first processed lead per (entity_id, as_of) as inserted.
 
     Order is (received_at, batch_id, position). The winner of each key is
     found by a grouped minimum, which combines map-side, so a very frequent
     entity never gathers its rows in one task. Keys already in
-    ``history_keys`` are not inserted again.
+    ``history_keys`` are not inserted again. ``owners`` names the lead (``batch_id``,
+    ``position``) that took each stored key: that lead is flagged again, and no other.
     """
     order = F.struct("received_at", "batch_id", "position")
     winners = (processed.groupBy("entity_id", "as_of").agg(F.min(order).alias("_w"))
@@ -258,6 +260,11 @@ def first_per_entity_day(processed: DataFrame, history_keys: DataFrame | None =
     if history_keys is not None:
         winners = winners.join(history_keys.select("entity_id", "as_of").distinct(),
                                ["entity_id", "as_of"], "left_anti")
+    if owners is not None:
+        lead = F.struct("batch_id", "position")
+        stored = owners.groupBy("entity_id", "as_of").agg(F.min(lead).alias("_owner"))
+        winners = (winners.withColumn("_first", lead).join(stored, ["entity_id", "as_of"], "left")
+                   .select(F.coalesce("_owner", "_first").alias("_w")).select("_w.*"))
     flagged = winners.select("batch_id", "position", F.lit(True).alias("_win"))
     return (processed.join(flagged, ["batch_id", "position"], "left")
             .withColumn("inserted", F.coalesce(F.col("_win"), F.lit(False))).drop("_win"))

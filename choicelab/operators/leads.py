@@ -4,11 +4,13 @@
 The run materialises that frame once and derives every output from it:
 inserted outcomes, approval queue, audit trail, failure quarantine, run
 summaries and rejected payloads. Outputs are appended only for keys not yet
-stored, so a rerun over the same input adds nothing.
+stored, so a rerun over the same input returns the same rows and adds nothing.
+Outcomes are stored last: a run that stops half-way is completed by the next one.
 """
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +25,20 @@ RESULT_COLS = ["batch_id", "position", "run_id", "entity_id", "as_of", "status",
 
 
 def process_leads(leads: DataFrame, config: au.AutomationConfig,
-                  history_keys: DataFrame | None = None) -> DataFrame:
+                  history_keys: DataFrame | None = None, owners: DataFrame | None = None) -> DataFrame:
     """Enrich, route, gate and deduplicate leads; one row per lead.
 
     Failed leads keep their raw id, get status 'failed' and never take a
     dedup slot. Processed leads are inserted when they are the first of their
-    (entity_id, as_of) in arrival order and the key is not in history.
+    (entity_id, as_of) in arrival order and the key is not in history, or when
+    they are the lead that took the key, by ``owners``.
     """
     enriched = au.enrich(leads)
     ok = enriched.filter(F.col("error_type").isNull())
     failed = enriched.filter(F.col("error_type").isNotNull())
     routed = au.route(ok, config.rules)
     gated = routed.withColumn("permission", au.permission_of(F.col("action"), config.permissions))
-    deduped = au.first_per_entity_day(gated, history_keys).withColumn("status", F.lit("processed"))
+    deduped = au.first_per_entity_day(gated, history_keys, owners).withColumn("status", F.lit("processed"))
     failed_rows = (failed.withColumn("entity_id", F.col("raw_entity_id"))
                    .withColumn("status", F.lit("failed"))
                    .withColumn("action", F.lit(None).cast("string"))
@@ -52,7 +55,7 @@ def system_audit(results: DataFrame) -> DataFrame:
                    .otherwise(F.lit("queue_approval")))
     return results.filter("inserted").select(
         F.lit("system").alias("actor"), action_type.alias("action_type"), "run_id", "entity_id",
-        "action", "rule_matched", "permission")
+        "action", "rule_matched", "permission", "as_of")
 
 
 def approval_queue(results: DataFrame) -> DataFrame:
@@ -91,18 +94,30 @@ def count_map(df: DataFrame, group_cols: list[str], key: F.Column) -> DataFrame:
             .agg(F.map_from_entries(F.collect_list(F.struct("_key", "_n"))).alias("action_counts")))
 
 
+def result_counts(results: DataFrame) -> DataFrame:
+    """Leads of each batch by how they ended: what summaries of runs add up."""
+    return results.groupBy("run_id", "batch_id", "status", "inserted", "action", "permission").agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count(F.lit(1)).alias("n"))
+
+
 def run_summaries(results: DataFrame) -> DataFrame:
     """One completed-run summary per run: inserted and failed counts and action counts."""
-    base = results.groupBy("run_id").agg(
+    return summarise(result_counts(results))
+
+
+def summarise(counts: DataFrame) -> DataFrame:
+    """Run summaries from ``result_counts``; ``leads`` is the number of leads a summary covers."""
+    total = lambda wanted: F.sum(F.when(wanted, F.col("n")).otherwise(0))
+    key = F.when(F.col("inserted"), action_key(F.col("action"), F.col("permission"), F.lit(False)))
+    per_key = counts.groupBy("run_id", key.alias("key")).agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").alias("n"),
+        total(F.col("status") == "failed").alias("failed"))
+    return per_key.groupBy("run_id").agg(
         F.lit(False).alias("dry_run"), F.lit("completed").alias("status"),
-        F.min("received_at").alias("started_at"), F.max("received_at").alias("completed_at"),
-        F.count_if(F.col("inserted")).alias("processed"),
-        F.count_if(F.col("status") == "failed").alias("failed"))
-    counts = count_map(results.filter("inserted"), ["run_id"],
-                       action_key(F.col("action"), F.col("permission"), F.lit(False)))
-    empty = F.create_map().cast("map<string,bigint>")
-    return (base.join(counts, "run_id", "left")
-            .withColumn("action_counts", F.coalesce(F.col("action_counts"), empty)))
+        F.min("first_at").alias("started_at"), F.max("last_at").alias("completed_at"),
+        total(F.col("key").isNotNull()).alias("processed"), F.sum("failed").alias("failed"),
+        F.map_from_entries(F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "n")))).alias("action_counts"),
+        F.sum("n").alias("leads"))
 
 
 @dataclass
@@ -130,6 +145,10 @@ class RunTables:
     def runs(self) -> str:
         return f"{self.root}/automation_runs"
 
+    @property
+    def run_batches(self) -> str:
+        return f"{self.root}/automation_run_batches"
+
     @property
     def rejected(self) -> str:
         return f"{self.root}/rejected_batches"
@@ -138,38 +157,47 @@ class RunTables:
         return f"{self.root}/_staging/{token}"
 
 
-OUTCOME_KEY_SCHEMA = T.StructType([T.StructField("entity_id", T.StringType()),
-                                   T.StructField("processed_date", T.DateType())])
-
-
-#: Most distinct processing dates a run may pass as a partition filter to the outcome history.
-MAX_FILTER_DATES = 10_000
+OUTCOME_KEY_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("position", T.IntegerType()),
+    T.StructField("entity_id", T.StringType()), T.StructField("processed_date", T.DateType())])
 
 
-def stored_outcome_keys(spark: SparkSession, tables: RunTables, dates: list | None = None) -> DataFrame:
-    """(entity_id, as_of) keys already stored, read only from the given processing dates if any.
+def stored_outcome_keys(spark: SparkSession, tables: RunTables, dates: tuple) -> DataFrame:
+    """(entity_id, as_of) keys stored for a first to a last date, with the lead that took each.
 
     The outcome table is partitioned by ``processed_date``, so the date filter
     prunes whole partitions: a run reads the history of the days it touches,
     not every outcome ever stored.
     """
     keys = read_if_exists(spark, tables.outcomes, OUTCOME_KEY_SCHEMA)
-    if dates is not None and len(dates) <= MAX_FILTER_DATES:
-        keys = keys.filter(F.col("processed_date").isin(dates))
-    return keys.select("entity_id", F.col("processed_date").alias("as_of"))
+    return keys.filter(F.col("processed_date").between(*[F.lit(d) for d in dates])).select(
+        "entity_id", F.col("processed_date").alias("as_of"), "batch_id", "position")
+
 
+def date_range(rows: DataFrame, date: F.Column) -> tuple:
+    """First and last of the dates for which leads are processed; nulls without rows."""
+    return tuple(rows.agg(F.min(date), F.max(date)).first())
 
-def arrival_dates(batches: DataFrame) -> list:
-    """Distinct UTC dates on which the batches arrived (the dates their leads are processed for)."""
-    rows = batches.select(F.to_date("received_at").alias("d")).distinct().limit(MAX_FILTER_DATES + 1).collect()
-    return [r["d"] for r in rows]
+
+def arrival_dates(batches: DataFrame) -> tuple:
+    """First and last UTC date on which the batches arrived (the dates their leads are processed for)."""
+    return date_range(batches, F.to_date("received_at"))
 
 
 def _append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
-    """Append rows whose key is not stored yet."""
-    spark = df.sparkSession
-    existing = read_if_exists(spark, path, df.schema)
-    append(df.join(existing.select(*keys).distinct(), keys, "left_anti"), path, partition_by)
+    """Append rows whose key is not stored yet; null parts of a key count as equal."""
+    stored = read_if_exists(df.sparkSession, path, df.schema).select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = functools.reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    append(df.join(stored, same, "left_anti"), path, partition_by)
+
+
+def store_decisions(results: DataFrame, tables: RunTables, owners: DataFrame) -> None:
+    """Queue approvals, audit and store the inserted leads whose key is not in ``owners``; outcomes come last."""
+    _append_new(approval_queue(results), tables.approvals, ["entity_id", "approval_date"])
+    _append_new(system_audit(results), tables.audit, ["entity_id", "as_of"])
+    new = results.filter("inserted").join(owners.select("entity_id", "as_of").distinct(), ["entity_id", "as_of"], "left_anti")
+    append(new.select("batch_id", "position", "run_id", "entity_id", "lead", *au.ENRICHED_COLS, "action", "rule_matched",
+                      "permission", "received_at", F.col("as_of").alias("processed_date")), tables.outcomes, ["processed_date"])
 
 
 def run_lead_automation(batches: DataFrame, tables: RunTables, token: str,
@@ -179,26 +207,35 @@ def run_lead_automation(batches: DataFrame, tables: RunTables, token: str,
     ``token`` names this invocation's staging folder. Returns the per-lead
     result, read back from its materialised copy.
     """
-    config = config or au.AutomationConfig()
-    spark = batches.sparkSession
     leads, rejected = au.unwrap_leads(batches)
-    history = stored_outcome_keys(spark, tables, arrival_dates(batches))
-    results = materialize(process_leads(leads, config, history), tables.staging(token))
-
-    inserted = results.filter("inserted")
-    outcomes = inserted.select("batch_id", "position", "run_id", "entity_id", "lead",
-                               *au.ENRICHED_COLS, "action", "rule_matched", "permission",
-                               "received_at", F.col("as_of").alias("processed_date"))
-    append(outcomes, tables.outcomes, ["processed_date"])
-    append(approval_queue(results), tables.approvals)
-    append(system_audit(results), tables.audit)
-    _append_new(failure_records(results, config.retry_limits), tables.failures,
-                ["batch_id", "position"])
-    _append_new(run_summaries(results), tables.runs, ["run_id"])
     _append_new(rejected, tables.rejected, ["batch_id"])
+    return run_leads(leads, arrival_dates(batches), tables, token, config)
+
+
+def run_leads(leads: DataFrame, dates: tuple, tables: RunTables, token: str,
+              config: au.AutomationConfig | None = None) -> DataFrame:
+    """Process leads that arrived from the first to the last of ``dates`` and write every table of the automation."""
+    config = config or au.AutomationConfig()
+    spark = leads.sparkSession
+    owners = stored_outcome_keys(spark, tables, dates)
+    results = materialize(process_leads(leads, config, owners=owners), tables.staging(token))
+    _append_new(failure_records(results, config.retry_limits), tables.failures, ["batch_id", "position"])
+    # A run may send batches over several calls: its summary is added up from all of them.
+    counts = result_counts(results)
+    _append_new(counts, tables.run_batches, ["run_id", "batch_id"])
+    of_runs = spark.read.schema(counts.schema).parquet(tables.run_batches).join(
+        results.select("run_id").distinct(), "run_id", "left_semi")
+    _append_new(summarise(of_runs), tables.runs, ["run_id", "leads"])
+    store_decisions(results, tables, owners)
     return results
 
 
+def current_runs(spark: SparkSession, tables: RunTables) -> DataFrame:
+    """The summary of every stored run that covers most of its leads."""
+    stored = spark.read.parquet(tables.runs)
+    return stored.groupBy("run_id").agg(F.max_by(F.struct(*stored.columns), "leads").alias("r")).select("r.*")
+
+
 def preview(batches: DataFrame, shadow_rules: list[au.Rule],
             config: au.AutomationConfig | None = None) -> tuple[DataFrame, DataFrame]:
     """What a run over ``batches`` would do, without deduplicating or storing anything.
@@ -262,17 +299,9 @@ def retry_failures(spark: SparkSession, tables: RunTables, token: str,
     empty_payload = F.col("payload").isNull() | (F.trim(F.col("payload")) == "")
     rerun_input = due.filter(~empty_payload).select(
         *FAILURE_KEY, "run_id", "received_at", "as_of", F.col("payload").alias("lead"))
-    history = stored_outcome_keys(spark, tables, [r["as_of"] for r in due.select("as_of").distinct()
-                                                  .limit(MAX_FILTER_DATES + 1).collect()])
-    rerun = materialize(process_leads(rerun_input, config, history), tables.staging(token))
-
-    inserted = rerun.filter("inserted")
-    append(inserted.select("batch_id", "position", "run_id", "entity_id", "lead",
-                           *au.ENRICHED_COLS, "action", "rule_matched", "permission",
-                           "received_at", F.col("as_of").alias("processed_date")),
-           tables.outcomes, ["processed_date"])
-    append(approval_queue(rerun), tables.approvals)
-    append(system_audit(rerun), tables.audit)
+    owners = stored_outcome_keys(spark, tables, date_range(due, F.col("as_of")))
+    rerun = materialize(process_leads(rerun_input, config, owners=owners), tables.staging(token))
+    store_decisions(rerun, tables, owners)
 
     outcome = rerun.select(*FAILURE_KEY, (F.col("status") == "processed").alias("_ok"))
     judged = due.join(outcome, FAILURE_KEY, "left").withColumn(

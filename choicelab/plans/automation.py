@@ -9,6 +9,7 @@ frame the job is named for.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from choicelab.operators import automation as au
 from choicelab.operators import comparison as cmp
 from choicelab.operators import leads as ld
 from choicelab.operators import uploads as up
-from choicelab.sources.store import append, materialize, new_job_dir
+from choicelab.sources.store import append, materialize, new_job_dir, output_root
 from choicelab.sources.tables import read_table
 
 
@@ -71,10 +72,18 @@ def dedup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.first_per_entity_day(routed).select("batch_id", "position", "entity_id", "as_of", "inserted")
 
 
-def lead_automation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process every landed payload end to end and write all automation tables."""
-    results, _ = _run(spark, data_dir, "lead_automation_run")
-    return results.select(*ld.RESULT_COLS)
+def _own_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The one folder of a job's tables for each source of data, so that a rerun finds what is stored."""
+    return f"{output_root(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def lead_automation_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Process every landed payload end to end and write all automation tables under ``folder``.
+
+    A rerun returns the same rows and stores nothing twice.
+    """
+    tables = ld.RunTables(folder or _own_folder(spark, "lead_automation_run", data_dir))
+    return ld.run_lead_automation(_batches(spark, data_dir), tables, uuid.uuid4().hex).select(*ld.RESULT_COLS)
 
 
 def automation_dry_run(spark: SparkSession, data_dir: str, shadow_rules: list[au.Rule] | None = None) -> DataFrame:

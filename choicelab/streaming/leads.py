@@ -21,15 +21,15 @@ from choicelab.streaming.sink import EpochTables, new_attempt, source_path
 RESULTS = "lead_results"
 
 
-def _history(spark: SparkSession, tables: EpochTables, before_epoch: int, dates: list) -> DataFrame:
-    """Outcome keys inserted by committed micro-batches before ``before_epoch`` on the given dates."""
+def _history(spark: SparkSession, tables: EpochTables, before_epoch: int, dates: tuple) -> DataFrame:
+    """Outcome keys inserted by committed micro-batches before ``before_epoch``, from the first to the last date."""
     try:
         stored = tables.read(spark, "automation_outcomes")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], "entity_id string, as_of date")
         raise
-    return stored.filter((F.col("epoch") < before_epoch) & F.col("processed_date").isin(dates)).select(
+    return stored.filter((F.col("epoch") < before_epoch) & F.col("processed_date").between(*[F.lit(d) for d in dates])).select(
         "entity_id", F.col("processed_date").alias("as_of")).distinct()
 
 

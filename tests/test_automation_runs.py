@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from choicelab.plans import automation
@@ -19,20 +20,43 @@ def _counts(spark, tables):
                                ("audit", tables.audit), ("failures", tables.failures), ("runs", tables.runs)]}
 
 
-def test_rerun_adds_nothing(spark, sf0001):
+def test_rerun_returns_the_same_and_adds_nothing(spark, sf0001):
     tables = ld.RunTables(tempfile.mkdtemp(prefix="lead-run-"))
-    batches = read_table(spark, sf0001, "lead_batches")
-    first = ld.run_lead_automation(batches, tables, uuid.uuid4().hex)
+    first = sorted(automation.lead_automation_run(spark, sf0001, tables.root).collect())
     before = _counts(spark, tables)
-    assert before["outcomes"] == first.filter("inserted").count() > 0
-    second = ld.run_lead_automation(batches, tables, uuid.uuid4().hex)
-    assert second.filter("inserted").count() == 0
+    assert before["outcomes"] == sum(r.inserted for r in first) > 0
+    assert sorted(automation.lead_automation_run(spark, sf0001, tables.root).collect()) == first
     assert _counts(spark, tables) == before
     outcomes = spark.read.parquet(tables.outcomes)
     assert outcomes.count() == outcomes.select("entity_id", "processed_date").distinct().count()
     assert "processed_date" in outcomes.columns
 
 
+def test_next_run_completes_one_that_stopped(spark, sf0001, monkeypatch):
+    whole, halted = (ld.RunTables(tempfile.mkdtemp(prefix="lead-run-")) for _ in range(2))
+    expected = sorted(automation.lead_automation_run(spark, sf0001, whole.root).collect())
+
+    def stop(*args):
+        raise RuntimeError("stopped before decisions are stored")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(ld, "system_audit", stop)
+        automation.lead_automation_run(spark, sf0001, halted.root)
+    assert sorted(automation.lead_automation_run(spark, sf0001, halted.root).collect()) == expected
+    assert _counts(spark, halted) == _counts(spark, whole)
+
+
+def test_run_summary_covers_batches_of_later_calls(spark, sf0001):
+    batches = read_table(spark, sf0001, "lead_batches")
+    parts, whole = (ld.RunTables(tempfile.mkdtemp(prefix="lead-run-")) for _ in range(2))
+    middle = batches.agg(F.expr("percentile(batch_id, 0.5)")).first()[0]
+    for part in (F.col("batch_id") <= middle, F.col("batch_id") > middle):
+        ld.run_lead_automation(batches.filter(part), parts, uuid.uuid4().hex)
+    ld.run_lead_automation(batches, whole, uuid.uuid4().hex)
+    leads = lambda t: {r.run_id: (r.leads, r.failed, r.started_at, r.completed_at) for r in ld.current_runs(spark, t).collect()}
+    assert leads(parts) == leads(whole)
+
+
 def test_retry_pass_updates_failure_log(spark, sf0001):
     tables = ld.RunTables(tempfile.mkdtemp(prefix="lead-retry-"))
     ld.run_lead_automation(read_table(spark, sf0001, "lead_batches"), tables, uuid.uuid4().hex)
