@@ -40,9 +40,9 @@ def validate(uploads: DataFrame) -> DataFrame:
             .join(header, "upload_id", "left")
             .withColumn("_values", _fields(F.col("_text"))))
     same_width = F.size("_values") == F.size("_header")
-    named = F.when(same_width, F.map_from_arrays("_header", "_values"))
-    value = {f: F.coalesce(F.element_at(named, F.lit(f)), F.lit("")) if f != "request_email"
-             else F.element_at(named, F.lit(f)) for f in FIELDS}
+    # The last of equal header names counts; an absent name points past the end, which is null.
+    named = {f: F.get("_values", (F.size("_header") - F.array_position(F.reverse("_header"), f)).cast("int")) for f in FIELDS}
+    value = {f: v if f == "request_email" else F.coalesce(v, F.lit("")) for f, v in named.items()}
     error = (F.when(F.col("_header").isNull(), F.lit("upload has no header"))
              .when(F.size("_values") > F.size("_header"), F.lit("more fields than the header"))
              .when(F.size("_values") < F.size("_header"), F.lit("fewer fields than the header"))

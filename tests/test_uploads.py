@@ -62,3 +62,11 @@ def test_quoted_commas_and_header_order(spark):
     rows = {r.row_number: r for r in up.validate(df).collect()}
     assert rows[2].company == "Acme, Inc" and rows[2].signup_date == "2026-01-02" and rows[2].error is None
     assert rows[3].company == 'Say "hi"' and rows[3].role == "PM" and rows[3].upload_accepted
+
+
+def test_last_of_equal_header_names_counts(spark):
+    # Made-up upload with a column named twice; another without entity_id.
+    lines = [(1, 1, "entity_id,company,company"), (1, 2, "lead_1,First,Last"), (2, 1, "company"), (2, 2, "Acme")]
+    rows = {r.upload_id: r for r in up.validate(spark.createDataFrame(lines, "upload_id long, line_no int, line string")).collect()}
+    assert (rows[1].company, rows[1].role, rows[1].request_email, rows[1].error) == ("Last", "", None, None)
+    assert rows[2].entity_id == "" and not rows[2].upload_accepted
