@@ -16,6 +16,8 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+#: Rows of a table that is sent to every executor, some 80 MB.
+SENT_ROWS = 2_000_000
 
 
 def _digits(value: Column) -> Column:
@@ -41,59 +43,78 @@ def direct_spans(text: Column) -> Column:
         F.filter(matches(text, "phone", PHONE, "+"), lambda s: F.length(_digits(s["value"])).between(9, 15))])
 
 
-def personal_spans(docs: DataFrame, reach: int = 80, support: int = 3, generalise: float = 0.7,
-                   remove: float = 0.9) -> DataFrame:
+def _words(text: Column) -> Column:
+    """The text's different words of three letters or digits and more."""
+    return F.filter(F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+")), lambda w: F.length(w) >= 3)
+
+
+def _sent(frame: DataFrame) -> DataFrame:
+    """``frame`` as the smaller side of a join: sent to every executor if it is small enough."""
+    return F.broadcast(frame) if frame.count() <= SENT_ROWS else frame.hint("merge")
+
+
+def telling_terms(docs: DataFrame, reach: int = 80, generalise: float = 0.7) -> DataFrame:
+    """Hashed lower-case ``term`` and ``disclosure`` of all terms that give a value of some text away.
+
+    Copies of a text count once. Of the texts with a term, those that also hold the
+    value speak for it, and those with both within ``reach`` characters count twice. One
+    more text, in which the value is as frequent as anywhere, smooths the estimate.
+    """
+    texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("copy"))
+    copies = stage(texts.groupBy("copy").agg(F.count(F.lit(1)).alias("n")), "personal_copies")
+    total = float(copies.count())
+    hashed = lambda text: F.transform(_words(F.lower(text)), lambda w: F.xxhash64(w))
+    holders = stage(texts.withColumn("direct", direct_spans(F.col("text"))).where("size(direct) > 0").dropDuplicates(["copy"]).select(
+        "copy", hashed(redact(F.col("text"), F.col("direct"), lambda s: F.lit(" "))).alias("words"),
+        F.transform("direct", lambda s: F.struct(F.xxhash64(F.lower(s["value"])).alias("entity"), hashed(F.concat_ws(
+            " ", F.substring("text", F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach))),
+            F.substring("text", s["end"] + 1, F.lit(reach)))).alias("near"))).alias("mentions")), "personal_values")
+    mentions = holders.select("copy", F.explode("mentions").alias("m")).select("copy", "m.*")
+    spread = mentions.groupBy("entity").agg(F.count_distinct("copy").alias("n_entity"))
+    # Values that stand in one text only have all counts in common there, so they go as one.
+    values = mentions.join(spread, "entity").withColumn("entity", F.when(F.col("n_entity") == 1, F.col("copy")).otherwise(
+        F.col("entity"))).groupBy("copy", "entity", "n_entity").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    together = values.join(holders.select("copy", "words"), "copy").select("entity", "n_entity", F.explode(F.transform(
+        "words", lambda w: F.struct(w.alias("term"), F.array_contains("near", w).cast("int").alias("near")))).alias("t")).groupBy(
+        "entity", "n_entity", "t.term").agg(F.count(F.lit(1)).alias("n_both"), F.sum("t.near").alias("n_near"))
+    # Words are counted within each task first, so the shuffle sees a word once a task, however frequent it is.
+    words = texts.join(_sent(copies.where("n > 1")), "copy", "left").select(
+        (1 / F.coalesce("n", F.lit(1))).alias("part"), F.explode(_words(F.lower("text"))).alias("word"))
+    terms = words.groupBy(F.xxhash64("word").alias("term")).agg(F.round(F.sum("part")).alias("n_term"))
+    usual = F.col("n_entity") / F.lit(total)
+    known = (F.col("n_both") + F.col("n_near") + usual) / (F.col("n_term") + F.col("n_near") + 1)
+    disclosure = F.when(usual < 1, F.log(known / usual) / -F.log(usual)).otherwise(0.0)
+    return stage(together.join(terms, "term").select("term", disclosure.alias("disclosure")).where(
+        F.col("disclosure") >= generalise).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "personal_telling")
+
+
+def personal_spans(docs: DataFrame, reach: int = 80, generalise: float = 0.7, remove: float = 0.9) -> DataFrame:
     """All personal spans of every document: ``doc_id``, ``direct`` and ``revealing``, arrays of spans.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A term is
-    revealing near a value (an address, a number) if knowing the term tells most of
-    what there is to know of the value: its pointwise mutual information with the
-    value over the value's own information content reaches ``generalise``; from
-    ``remove`` on, the span's ``value`` is "remove". Counts cover the whole corpus. A
-    term counts for a value if it stands within ``reach`` characters of it, and must do
-    so in ``support`` different surroundings: copies and near copies of a text surround
-    the value alike, and are one witness. Null and empty texts have no spans; every row gives one row.
-    Rows without ``doc_id`` keep their direct spans and get no revealing ones.
+    revealing if knowing it tells most of what there is to know of a value (an
+    address, a number) somewhere in the corpus: its pointwise mutual information with
+    the value over the value's own information content reaches ``generalise``; from
+    ``remove`` on, the span's ``value`` is "remove". Such a term is marked wherever it
+    stands, also in texts without the value. Values mentioned once count as
+    well: ``telling_terms`` has the estimate. Null and empty texts have no spans; every row gives one row.
     """
-    found = stage(docs.select("doc_id", "text", direct_spans(F.col("text")).alias("direct")).select(
-        "doc_id", "direct", F.xxhash64("text").alias("copy"), F.transform(F.col("direct"), lambda s: F.struct(
-            F.xxhash64(F.lower(s["value"])).alias("entity"),
-            F.greatest(s["start"] - reach, F.lit(0)).alias("from"),
-            F.substring("text", F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach))).alias("left"),
-            s["end"].alias("to"), F.substring("text", s["end"] + 1, F.lit(reach)).alias("right"))).alias("near")), "personal")
-    mentions = found.where("doc_id is not null and size(near) > 0").select("doc_id", F.explode("near").alias("m")).withColumn(
-        "copy", F.xxhash64("m.left", "m.right"))
-    values = stage(mentions.select("m.entity", "copy").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-                   .where(F.col("n_entity") >= support), "personal_values")
-    # Words cut by the edge of the reach don't count: each side begins or ends at a value.
-    sides = mentions.join(values, F.col("m.entity") == values.entity, "left_semi").select("doc_id", "copy", "m.entity", F.explode(F.array(
-        F.struct(F.col("m.from").alias("from"), F.col("m.left").alias("side")),
-        F.struct(F.col("m.to").alias("from"), F.col("m.right").alias("side")))).alias("s"))
-    terms = stage(sides.select("doc_id", "copy", "entity", "s.from", F.explode(
-        matches(F.col("s.side"), TERM, r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{3,}+")).alias("t"))
-        .select("doc_id", "copy", "entity", F.lower("t.value").alias("term"), (F.col("from") + F.col("t.start")).alias("start"),
-                (F.col("from") + F.col("t.end")).alias("end")), "personal_terms")
-    together = stage(terms.select("entity", "term", "copy").distinct().groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= support), "personal_pairs")
-    if together.isEmpty():
-        return found.select("doc_id", "direct", F.expr("filter(direct, s -> false)").alias("revealing"))
-    # One text stands for all its copies. Its words are then counted within each task first, so the
-    # shuffle and the join with the pairs see a word once a task, however frequent it is.
-    texts = docs.where("text is not null").groupBy(F.xxhash64("text").alias("copy")).agg(F.first("text").alias("text"))
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
-    spread = words.where(F.length("word") >= 3).groupBy(F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("n_term"))
-    total = found.select("copy").distinct().count()
-    information = F.log(F.lit(float(total)) / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * float(total) / (F.col("n_entity") * F.col("n_term")))
-    disclosure = F.when(information > 0, shared / information).otherwise(0.0)
-    telling = stage(together.withColumn("word", F.xxhash64("term")).join(spread, "word").join(values, "entity").select("entity", "term", disclosure.alias("d"))
-                    .where(F.col("d") >= generalise), "personal_telling")
-    revealing = terms.join(telling, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("d").alias("d")).groupBy(
-        "doc_id").agg(F.array_sort(F.collect_list(F.struct(
-            F.lit(TERM).alias("kind"), "start", "end",
-            F.when(F.col("d") >= remove, "remove").otherwise("generalise").alias("value")))).alias("revealing"))
-    return found.select("doc_id", "direct").join(revealing, "doc_id", "left").select(
-        "doc_id", "direct", F.coalesce("revealing", F.expr("filter(direct, s -> false)")).alias("revealing"))
+    telling = telling_terms(docs, reach, generalise)
+    text, copy = F.col("text"), F.xxhash64("text").alias("copy")
+    held = docs.where("text is not null").select(copy, F.explode(_words(text)).alias("word")).withColumn(
+        "term", F.xxhash64(F.lower("word"))).join(_sent(telling), "term")
+    marked = stage(held.groupBy("copy").agg(*[F.collect_set(F.when(which, F.col("word"))).alias(name) for name, which in [
+        ("remove", F.col("disclosure") >= remove), ("generalise", F.col("disclosure") < remove)]]), "personal_terms")
+
+    def places(name: str) -> Column:
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(name, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+        return F.when(F.size(name) > 0, matches(text, name, pattern)).otherwise(F.expr("filter(direct, s -> false)"))
+
+    terms = F.transform(F.concat(places("remove"), places("generalise")), lambda t: F.struct(
+        F.lit(TERM).alias("kind"), t["start"].alias("start"), t["end"].alias("end"), t["kind"].alias("value")))
+    apart = F.filter(terms, lambda t: ~F.exists("direct", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return docs.select("doc_id", "text", copy).join(marked.hint("merge"), "copy", "left").withColumn(
+        "direct", direct_spans(text)).select("doc_id", "direct", F.array_sort(apart).alias("revealing"))
 
 
 def sanitised(text: Column, direct: Column, revealing: Column) -> Column:

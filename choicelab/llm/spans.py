@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def matches(text: Column, kind: str, pattern: str, hint: str | None = None) -> Column:
+def matches(text: Column, kind: str, pattern: str | Column, hint: str | None = None) -> Column:
     """Array of ``kind``, ``start``, ``end`` (code points, end exclusive) and ``value``, in order.
 
     Matches are leftmost and don't overlap. What lies between them comes from
@@ -24,7 +24,8 @@ def matches(text: Column, kind: str, pattern: str, hint: str | None = None) -> C
                 F.lit(kind).alias("kind"), (acc["at"] + F.length(x["gap"])).alias("start"),
                 (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"), x["value"].alias("value"))))).alias("found")),
         lambda acc: acc["found"])
-    searched = text.rlike(pattern) if hint is None else text.contains(hint) & text.rlike(pattern)
+    found = F.rlike(text, F.lit(pattern))
+    searched = found if hint is None else text.contains(hint) & found
     return F.when(searched, at).otherwise(F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)"))
 
 
