@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from choicelab.llm.common import stage
 
 CELL_ROWS = 4096
+#: A link of more than this part of a shard (one in so many) may be spread over several.
+LARGE = 16
 
 
 def _draw(*parts: Column | int) -> Column:
@@ -16,35 +18,61 @@ def _draw(*parts: Column | int) -> Column:
     return F.pmod(hashed, F.lit(1 << 30)) / float(1 << 30)
 
 
+def _admitted(room: list[int], flow: dict[tuple[int, int], int]) -> list[float]:
+    """Share of the documents asking for each shard that fits, counting the places that leaving ones free."""
+    asked = [sum(n for (_, to), n in flow.items() if to == s) for s in range(len(room))]
+    admitted = [1.0] * len(room)
+    for _ in range(100):
+        left = [sum(n * admitted[to] for (own, to), n in flow.items() if own == s) for s in range(len(room))]
+        admitted = [min(1.0, max(0.0, room[s] + left[s]) / max(asked[s], 1)) for s in range(len(room))]
+    return admitted
+
+
 def propagate(links: DataFrame, shards: int, capacity: int, rounds: int = 5) -> DataFrame:
-    """Shard label of every document that shares a link with another one.
+    """Shard ``label`` of every document that shares a link with another one, and its ``home``.
 
     ``links`` has a row (``doc_id``, ``link``) for each link value a document
-    carries; documents with one value are neighbours. Labels start from a hash of
-    the id. In each round a link proposes the shard that most of its documents are
-    in, and a document wants the proposal with most documents behind it. A shard
-    admits at most what is left of ``capacity``, so a very large group fills shards
-    one after the other instead of flooding one. Votes are counts per link and
-    shard, so the number of pairs in a group doesn't matter.
+    carries; documents with one value are neighbours. A document starts where its most
+    frequent link does. Links of more than a sixteenth of a shard are laid over the
+    shards one after the other, and their documents stay; the others start whole, by a
+    hash, in proportion to the room left. ``home`` is that smaller link, or null.
+
+    In each round a link proposes the shard that most of its documents are in, except
+    shards that turned most away the round before, and a document wants the proposal
+    with most documents behind it. A shard admits what is left of ``capacity`` and as
+    many as leave it in the same round. Votes are counts per link and shard, so the
+    number of pairs in a group doesn't matter.
     """
-    live = stage(links.join(links.groupBy("link").count().where("count > 1").select("link"), "link")
-                 .select("doc_id", "link").distinct(), "links")
-    labels = live.select("doc_id").distinct().withColumn("label", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    sizes = links.groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    live = stage(links.join(sizes, "link").select("doc_id", "link", "n").distinct(), "links")
+    is_large = F.col("n") * LARGE > capacity
+    large = live.where(is_large).select("link", "n").distinct().selectExpr("link", "sum(n) over (order by link) - n as begin")
+    homes = stage(live.groupBy("doc_id").agg(F.max(F.struct("n", "link")).alias("h")).select("doc_id", "h.*").join(
+        F.broadcast(large), "link", "left").select("doc_id", F.when(F.col("begin").isNull(), F.col("link")).alias("home"), F.pmod(
+            F.floor((F.col("begin") + _draw(F.col("doc_id")) * F.col("n")) / capacity), F.lit(shards)).cast("int").alias("label")), "homes")
+    laid = {r["label"]: r["count"] for r in homes.where("label is not null").groupBy("label").count().collect()}
+    room = [max(0, capacity - laid.get(s, 0)) for s in range(shards)]
+    ends = F.array(*[F.lit(sum(room[:s + 1]) / max(1, sum(room))) for s in range(shards - 1)])
+    start = F.size(F.filter(ends, lambda end: end <= _draw(F.col("home"))))
+    labels, refusing = homes.withColumn("label", F.coalesce("label", start)), []
     for turn in range(rounds):
-        votes = live.join(labels, "doc_id").groupBy("link", "label").count()
-        proposals = votes.groupBy("link").agg(F.max(F.struct(
-            "count", F.xxhash64("link", "label").alias("tie"), "label")).alias("p"))
+        votes = live.where(~is_large).join(labels, "doc_id").groupBy("link", "label").count()
+        proposals = votes.where(~F.col("label").isin(refusing)).groupBy("link").agg(F.max(F.struct(
+            "count", F.xxhash64("link", "label", F.lit(turn)).alias("tie"), "label")).alias("p"))
         wishes = live.join(proposals, "link").groupBy("doc_id").agg(F.max("p").alias("p")).select(
             "doc_id", F.col("p.label").alias("wish"))
-        moving = stage(labels.join(wishes, "doc_id"), "labels")
-        held = {r["label"]: r["n"] for r in moving.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-        asked = {r["wish"]: r["n"] for r in
-                 moving.where("wish != label").groupBy("wish").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if not asked:
+        moving = stage(labels.join(wishes, "doc_id", "left").withColumn("wish", F.when(
+            F.col("home").isNotNull(), F.col("wish"))).withColumn("wish", F.coalesce("wish", "label")), "labels")
+        flow = {(r["label"], r["wish"]): r["count"] for r in moving.groupBy("label", "wish").count().collect()}
+        held = [sum(n for (own, _), n in flow.items() if own == s) for s in range(shards)]
+        flow = {way: n for way, n in flow.items() if way[0] != way[1]}
+        if not flow:
             break
-        admitted = F.array(*[F.lit(min(1.0, max(0, capacity - held.get(s, 0)) / asked.get(s, 1))) for s in range(shards)])
-        labels = moving.select("doc_id", F.when(_draw(F.col("doc_id"), turn) < F.get(admitted, F.col("wish")), F.col("wish"))
-                               .otherwise(F.col("label")).alias("label"))
+        admitted = _admitted([capacity - n for n in held], flow)
+        refusing = [s for s in range(shards) if admitted[s] < 0.5]
+        labels = moving.select("doc_id", "home", F.when(
+            _draw(F.col("doc_id"), turn) < F.get(F.array(*[F.lit(a) for a in admitted]), F.col("wish")), F.col("wish"))
+            .otherwise(F.col("label")).alias("label"))
     return labels
 
 
@@ -60,13 +88,16 @@ def assign_shards(nodes: DataFrame, links: DataFrame, shards: int = 8, rounds: i
     total = nodes.count()
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     labels = propagate(links.where("doc_id is not null and link is not null"), shards, max(1, min(capacity)), rounds)
+    # Small groups come last in their shard and in one piece, so a surplus is made of whole groups.
     cells = max(1, total // (CELL_ROWS * (shards + 1)))
-    labelled = stage(nodes.drop("shard", "slot").join(labels.withColumnRenamed("label", "_label"), "doc_id", "left")
+    labelled = stage(nodes.drop("shard", "slot").join(labels.select(
+        "doc_id", F.col("label").alias("_label"), F.col("home").alias("_home")), "doc_id", "left")
                      .withColumn("_label", F.coalesce("_label", F.lit(shards)))
-                     .withColumn("_cell", F.pmod(F.xxhash64(*[c for c in nodes.columns if c not in ("shard", "slot")]), F.lit(cells))), "labelled")
+                     .withColumn("_cell", F.when(F.col("_home").isNotNull(), cells + F.pmod(F.xxhash64("_home"), F.lit(cells))).otherwise(
+                         F.pmod(F.xxhash64(*[c for c in nodes.columns if c not in ("shard", "slot")]), F.lit(cells)))), "labelled")
     counts = labelled.groupBy("_label", "_cell").agg(F.count(F.lit(1)).alias("_n"))
     before = counts.selectExpr("_label", "_cell", "sum(_n) over (partition by _label order by _cell) - _n as _before")
-    numbered = labelled.selectExpr("*", "row_number() over (partition by _label, _cell order by doc_id) - 1 as _row").join(
+    numbered = labelled.selectExpr("*", "row_number() over (partition by _label, _cell order by _home, doc_id) - 1 as _row").join(
         before, ["_label", "_cell"]).withColumn("_row", F.col("_row") + F.col("_before"))
     held = {r["_label"]: r["n"] for r in counts.groupBy("_label").agg(F.sum("_n").alias("n")).collect()}
     kept = [min(held.get(s, 0), capacity[s]) for s in range(shards)]
@@ -82,7 +113,7 @@ def assign_shards(nodes: DataFrame, links: DataFrame, shards: int = 8, rounds: i
             .withColumn("shard", F.when(F.col("_place").isNull(), F.col("_label")).otherwise(shard).cast("int"))
             .withColumn("slot", F.when(F.col("_place").isNull(), F.col("_row")).otherwise(
                 F.get(longs(kept), F.col("shard")) + F.col("_place") - F.get(longs(free), F.col("shard"))).cast("long"))
-            .drop("_label", "_cell", "_row", "_before", "_place"))
+            .drop("_label", "_home", "_cell", "_row", "_before", "_place"))
 
 
 def text_nodes(docs: DataFrame) -> DataFrame:

@@ -97,6 +97,25 @@ def test_shards_are_even_and_keep_groups(spark, hot):
     assert sharding.assign_shards(nodes.limit(0), nodes.limit(0).select("doc_id", "link")).count() == 0
 
 
+@pytest.mark.parametrize("hot", [0, 800])
+def test_full_shards_keep_pairs_and_large_groups_together(spark, hot):
+    links = [0] * hot + [1 + i // 2 for i in range(2400 - hot)]
+    nodes = spark.createDataFrame(list(enumerate(links)), "doc_id long, link long")
+    where = {}
+    for r in sharding.assign_shards(nodes, nodes).collect():
+        where.setdefault(r["link"], set()).add(r["shard"])
+    assert len(where.pop(0, [])) <= 4 and sum(len(s) > 1 for s in where.values()) <= 16
+
+
+def test_documents_with_several_links_follow_their_neighbours(spark):
+    rows = [(i, link) for i in range(1200) for link in (i // 3, 10_000 + i // 6)]
+    nodes = spark.range(1200).withColumnRenamed("id", "doc_id")
+    where = {}
+    for r in sharding.assign_shards(nodes, spark.createDataFrame(rows, "doc_id long, link long")).collect():
+        where.setdefault(r["doc_id"] // 6, set()).add(r["shard"])
+    assert sum(len(s) > 1 for s in where.values()) <= 16
+
+
 def test_pipeline_steps_on_odd_rows(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     docs = read(spark, data_dir, "documents").withColumns({c: F.lit(1) for c in ("label", "link", "fp", "words", "shard", "topic")})
