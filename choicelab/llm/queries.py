@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from choicelab.llm import contamination, credentials, language, mixing, sharding, simhash, tokens, toxicity, vectors
+from choicelab.llm import contamination, credentials, divergence, language, mixing, neighbours, sharding, simhash, tokens, toxicity, vectors
 from choicelab.llm import personal_data as pii
 from choicelab.llm.common import read, stage
 from choicelab.llm.spans import listed, of_kind
@@ -77,3 +77,14 @@ def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     model = toxicity.fit(docs, read(spark, data_dir, "labels"))
     return docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("p")).select("doc_id", "p.*").where(
         F.col(toxicity.OVERALL) >= threshold)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of each source differs from other sources and from its language."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty nearest vectors, by inner product, of every twentieth vector."""
+    rows = read(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"))
