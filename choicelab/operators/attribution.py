@@ -17,50 +17,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from choicelab.functions.workers import ship_by_value
 
 
-def load_trees(spark: SparkSession, model, path: str) -> list[dict]:
-    """Tree structures of a fitted GBT model, written to ``path`` and read back."""
-    model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-    weights = {r[0]: r[2] for r in spark.read.parquet(f"{path}/treesMetadata").collect()}
-    trees: dict[int, dict] = {}
-    for n in nodes:
-        t = trees.setdefault(n["treeID"], {"weight": weights[n["treeID"]], "nodes": {}})
-        split = n["split"]
-        t["nodes"][n["id"]] = {
-            "value": n["prediction"], "count": float(n["rawCount"]), "left": n["leftChild"], "right": n["rightChild"],
-            "feature": split["featureIndex"] if n["leftChild"] >= 0 else -1,
-            "threshold": split["leftCategoriesOrThreshold"][0] if n["leftChild"] >= 0 else 0.0}
-    return [_compile(trees[k]) for k in sorted(trees)]
-
-
-def _compile(tree: dict) -> dict:
-    """Leaves with their paths (feature, threshold, goes_left, cover fraction) and per-feature thresholds."""
-    nodes, leaves, thresholds = tree["nodes"], [], {}
-
-    def walk(node_id: int, path: list):
-        node = nodes[node_id]
-        if node["left"] < 0:
-            leaves.append((node["value"], path))
-            return
-        f, thr = node["feature"], node["threshold"]
-        thresholds.setdefault(f, set()).add(thr)
-        for child, goes_left in ((node["left"], True), (node["right"], False)):
-            frac = nodes[child]["count"] / node["count"] if node["count"] > 0 else 0.5
-            walk(child, path + [(f, thr, goes_left, frac)])
-
-    walk(0, [])
-    return {"weight": tree["weight"], "leaves": leaves,
-            "thresholds": {f: np.array(sorted(v)) for f, v in thresholds.items()}}
-
-
 def _subset_tables(m: int):
     masks = np.array([[(s >> f) & 1 for f in range(m)] for s in range(1 << m)], dtype=bool)
     coef = {}
@@ -105,7 +68,7 @@ def expected_value(trees: list[dict]) -> float:
 
 
 def mean_abs_attribution(rows: DataFrame, trees: list[dict], feature_names: list[str]) -> DataFrame:
-    """Mean absolute Shapley value per feature over ``rows`` (a ``features`` vector column)."""
+    """Mean absolute Shapley value per feature over ``rows``; missing statistics count as 0."""
     spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(trees)
     m = len(feature_names)
@@ -122,7 +85,7 @@ def mean_abs_attribution(rows: DataFrame, trees: list[dict], feature_names: list
             n += len(x)
         yield pd.DataFrame({"n": [n], "abs_sums": [sums]})
 
-    parts = rows.select(vector_to_array("features").alias("x")).mapInPandas(partial, schema)
+    parts = rows.select(F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in feature_names]).alias("x")).mapInPandas(partial, schema)
     totals = parts.select("n", F.posexplode("abs_sums").alias("i", "s")).groupBy("i").agg(
         F.sum("s").alias("s"), F.sum("n").alias("n"))
     names = F.element_at(F.array(*[F.lit(f) for f in feature_names]), F.col("i") + 1)

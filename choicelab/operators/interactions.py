@@ -58,18 +58,6 @@ def train_item_counts(interactions: DataFrame, n_test: int = 5) -> DataFrame:
             .filter(F.col("score") > 0))
 
 
-def train_item_sums(interactions: DataFrame, n_test: int = 5) -> DataFrame:
-    """Train rows and train rating sums per item, from all rows minus each user's newest ``n_test``."""
-    agg = [F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("_s")]
-    all_ = interactions.groupBy("item_id").agg(*agg)
-    test = newest_rows(interactions, n_test).groupBy("item_id").agg(*agg).select(
-        "item_id", F.col("_n").alias("_tn"), F.col("_s").alias("_ts"))
-    return (all_.join(test, "item_id", "left")
-            .select("item_id", (F.col("_n") - F.coalesce("_tn", F.lit(0))).alias("pulls"),
-                    (F.col("_s") - F.coalesce("_ts", F.lit(0.0))).alias("rating_sum"))
-            .filter(F.col("pulls") > 0))
-
-
 def train_rows(split: DataFrame) -> DataFrame:
     return split.filter(F.col("split") == "train").select(*INTERACTION_COLS)
 

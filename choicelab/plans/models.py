@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from choicelab.operators import attribution as at
 from choicelab.operators import bandit as bd
+from choicelab.operators import boosting as bo
 from choicelab.operators import interactions as ia
 from choicelab.operators import lambdarank as lr_
 from choicelab.operators import models as md
@@ -60,9 +61,9 @@ def pointwise_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split(spark, data_dir)
     job = new_job_dir(spark, "pointwise_ranker")
     rows = materialize(_train_pairs(train), job + "/training_rows")
-    model = md.fit_gbt(rows, "rating")
+    model = bo.fit_regression(rows, "rating")
     cands = materialize(md.candidate_features(train, test), job + "/candidates")
-    return md.score_candidates(model, cands).select("user_id", "item_id", "score", "rank")
+    return bo.score_candidates(model, cands).select("user_id", "item_id", "score", "rank")
 
 
 def pltv_ranker(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
@@ -71,9 +72,9 @@ def pltv_ranker(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFr
     job = new_job_dir(spark, "pltv_ranker")
     labels = ia.pltv_labels(train, horizon)
     rows = materialize(_labelled_rows(train, labels), job + "/training_rows")
-    model = md.fit_gbt(rows, "pltv")
+    model = bo.fit_regression(rows, "pltv")
     cands = materialize(md.candidate_features(train, test), job + "/candidates")
-    return md.score_candidates(model, cands).select("user_id", "item_id", "score", "rank")
+    return bo.score_candidates(model, cands).select("user_id", "item_id", "score", "rank")
 
 
 def _labelled_rows(train: DataFrame, labels: DataFrame) -> DataFrame:
@@ -169,16 +170,54 @@ def two_tower_ranker(spark: SparkSession, data_dir: str, epochs: int = 10, lr: f
 def lambdarank_ranker(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
     """Boosted trees trained with the LambdaRank objective per user on integer grades; candidates ranked by score."""
     train, test = _split(spark, data_dir)
-    job = new_job_dir(spark, "lambdarank_ranker")
-    rows = md.assemble(_train_pairs(train).withColumn("grade", F.floor("rating").cast("int")))
-    rows = materialize(rows.select(F.monotonically_increasing_id().alias("row_id"), "user_id", "grade", "features"),
-                       job + "/training_rows")
-    trees = lr_.fit(rows, rounds=rounds)
-    cands = md.assemble(materialize(md.candidate_features(train, test), job + "/candidates"))
-    scored = lr_.predict(trees, cands).select(
-        "user_id", "item_id", F.when(F.col("known_item"), F.col("score")).otherwise(F.lit(md.NEG_INF)).alias("score"))
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    return scored.withColumn("rank", F.row_number().over(w))
+    model = lr_.fit(_graded_pairs(train), rounds)
+    return bo.score_candidates(model, md.candidate_features(train, test)).select("user_id", "item_id", "score", "rank")
+
+
+def _graded_pairs(train: DataFrame) -> DataFrame:
+    return _train_pairs(train).withColumn("grade", F.floor("rating").cast("int"))
+
+
+def user_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every user's ``k`` best items of the whole catalogue under the pointwise ranker.
+
+    Items are ranked once for each cell of user statistics, and users take the list of their cell.
+    """
+    inter = _interactions(spark, data_dir)
+    train, _ = _split(spark, data_dir)
+    train = materialize(train, new_job_dir(spark, "user_recommendations") + "/train")
+    model = bo.fit_regression(_train_pairs(train), "rating")
+    users = inter.select("user_id").distinct().join(ia.user_features(train), "user_id", "left")
+    best = bo.catalogue_ranking(model, users, ia.item_features(train)).filter(F.col("rank") <= k)
+    lists = F.broadcast(best) if k <= 1000 else best  # k rows for each of at most 768 cells
+    return users.select("user_id", model.grid.user_cell().alias("user_cell")).join(lists, "user_cell").select(
+        "user_id", "rank", "item_id", "score")
+
+
+def catalogue_ranks(train: DataFrame, test: DataFrame, rounds: int = 100, epochs: int = 10) -> dict[str, DataFrame]:
+    """Fit every learned ranker on ``train`` and rank the items of ``test`` among all train items.
+
+    One table for each ranker, with ``user_id``, ``item_id`` and ``rank`` for every distinct test
+    pair; items without train rows have no rank. Users without train rows have zero statistics.
+    """
+    job = new_job_dir(train.sparkSession, "catalogue_ranks")
+    pairs = materialize(_train_pairs(train), job + "/training_rows")
+    items = materialize(ia.item_features(train), job + "/items")
+    relevant = materialize(test.select("user_id", "item_id").distinct(), job + "/relevant")
+    users = materialize(relevant.select("user_id").distinct().join(ia.user_features(train), "user_id", "left"), job + "/users")
+    future = _labelled_rows(train, ia.pltv_labels(train, 30))
+    trees = {"pointwise": bo.fit_regression(pairs, "rating"), "pltv": bo.fit_regression(future, "pltv"),
+             "lambdarank": lr_.fit(pairs.withColumn("grade", F.floor("rating").cast("int")), rounds)}
+    ranks = {}
+    for policy, model in trees.items():
+        ranked = bo.catalogue_ranking(model, users, items).select("user_cell", "item_id", "rank")
+        ranks[policy] = relevant.join(users.select("user_id", model.grid.user_cell().alias("user_cell")), "user_id").join(
+            ranked, ["user_cell", "item_id"], "left").select("user_id", "item_id", "rank")
+    weights, _, _, u_stats, i_stats = two_tower_training(train.sparkSession, train, job + "/two_tower", epochs)
+    user_vectors = tt.embed(_standardised(users, ia.USER_FEATURES, u_stats, "u"), "user_id", "u", weights, "user")
+    item_vectors = tt.embed(_standardised(items, ia.ITEM_FEATURES, i_stats, "i"), "item_id", "i", weights, "item")
+    found = tt.catalogue_ranks(relevant, user_vectors, materialize(item_vectors, job + "/item_vectors"))
+    return ranks | {"two_tower": relevant.join(found, ["user_id", "item_id"], "left")}
 
 
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +225,6 @@ def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = _split(spark, data_dir)
     job = new_job_dir(spark, "feature_attribution")
     rows = materialize(_train_pairs(train), job + "/training_rows")
-    model = md.fit_gbt(rows, "rating")
-    trees = at.load_trees(spark, model, job + "/model")
-    attributions = at.mean_abs_attribution(md.assemble(rows), trees, ia.SIX_FEATURES)
+    trees = bo.fit_regression(rows, "rating").trees
+    attributions = at.mean_abs_attribution(rows, trees, ia.SIX_FEATURES)
     return attributions.withColumn("expected_value", F.lit(at.expected_value(trees)))

@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from choicelab.operators import attribution as at
 from choicelab.operators import bandit as bd
+from choicelab.operators import boosting as bo
 from choicelab.operators import interactions as ia
+from choicelab.operators import lambdarank as lr
 from choicelab.operators import models as md
+from choicelab.operators import two_tower as tt
 from choicelab.plans import models, offpolicy
 from choicelab.sources.store import new_job_dir
 from choicelab.sources.tables import read_table
@@ -24,17 +26,73 @@ def _finite_known(df):
     return known.filter(F.isnan("score")).count() == 0 and known.count() > 0
 
 
+def _training_rows(spark, folder):
+    split = ia.temporal_split(read_table(spark, folder, "interactions"), 5)
+    return ia.training_pairs(ia.train_rows(split)).filter(F.col("rating").isNotNull()).cache()
+
+
+def _scored(model, rows):
+    return rows.withColumn("score", model.score(model.grid.user_cell(), model.grid.item_cell()))
+
+
 def test_pointwise_ranker_laws(spark, sf0001):
     ranked = models.pointwise_ranker(spark, sf0001).cache()
     assert _finite_known(ranked)
     assert ranked.select("score").distinct().count() > 1
-    split = ia.temporal_split(read_table(spark, sf0001, "interactions"), 5)
-    rows = ia.training_pairs(ia.train_rows(split)).filter(F.col("rating").isNotNull())
-    model = md.fit_gbt(rows, "rating")
-    pred = model.transform(md.assemble(rows))
-    mse = pred.agg(F.avg((F.col("prediction") - F.col("rating")) ** 2)).first()[0]
-    var = rows.agg(F.var_pop("rating")).first()[0]
-    assert mse < var
+    rows = _training_rows(spark, sf0001)
+    got = _scored(bo.fit_regression(rows, "rating"), rows).agg(
+        F.avg((F.col("score") - F.col("rating")) ** 2), F.var_pop("rating")).first()
+    assert got[0] < 0.9 * got[1]
+
+
+def test_future_value_ranker_laws(spark, sf0001):
+    assert _finite_known(models.pltv_ranker(spark, sf0001))
+    train = ia.train_rows(ia.temporal_split(read_table(spark, sf0001, "interactions"), 5))
+    rows = models._labelled_rows(train, ia.pltv_labels(train, 30)).cache()
+    error, variance = _scored(bo.fit_regression(rows, "pltv"), rows).agg(F.avg((F.col("score") - F.col("pltv")) ** 2), F.var_pop("pltv")).first()
+    assert error <= variance
+
+
+def test_trees_add_up_to_the_score_of_their_cell(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 6)).round(1)
+    y = np.where(x[:, 0] > 0.5, 3.0, 0.0) + (x[:, 4] <= -0.2) * x[:, 5]
+    rows = spark.createDataFrame([[*map(float, r), float(v)] for r, v in zip(x, y)], [*ia.SIX_FEATURES, "y"])
+    model = bo.fit_regression(rows, "y", n_trees=60)
+    got = _scored(model, rows).toPandas()
+    follow = lambda row, path: all((row[d] <= edge) == left for d, edge, left, _ in path)
+    for i in range(0, 3000, 100):
+        row = got[ia.SIX_FEATURES].to_numpy()[i]
+        assert sum(t["weight"] * v for t in model.trees for v, path in t["leaves"] if follow(row, path)) == pytest.approx(got["score"][i])
+    assert ((got["score"] - got["y"]) ** 2).mean() < 0.05 * y.var()
+    assert all(len(t["leaves"]) <= 31 for t in model.trees)
+
+
+def test_group_gradients_equal_those_of_all_pairs_of_rows():
+    rng = np.random.default_rng(3)
+    n = np.array([[3, 1, 4, 0], [2, 2, 0, 0]], float)
+    grade, score = np.array([[1, 4, 0, 0], [3, 1, 0, 0]], float), rng.normal(size=(2, 4)).round(1)
+    gradient, hessian = lr.group_gradients(score, grade, n)
+    for u in range(2):
+        group = np.repeat(np.arange(4), n[u].astype(int))
+        g, s = grade[u, group], score[u, group]
+        rank = np.empty(len(g))
+        rank[np.argsort(-s, kind="stable")] = np.arange(1, len(g) + 1)
+        ideal = ((2 ** np.sort(g)[::-1] - 1) / np.log2(np.arange(2, len(g) + 2))).sum()
+        want = np.zeros((2, 4))
+        for i in range(len(g)):
+            for j in range(len(g)):
+                if g[i] > g[j]:
+                    rho = 1 / (1 + np.exp(s[i] - s[j]))
+                    delta = (2 ** g[i] - 2 ** g[j]) * abs(1 / np.log2(1 + rank[i]) - 1 / np.log2(1 + rank[j])) / ideal
+                    want[:, group[i]] += -rho * delta, rho * (1 - rho) * delta
+                    want[:, group[j]] += rho * delta, rho * (1 - rho) * delta
+        assert np.allclose(want, [gradient[u], hessian[u]])
+
+
+def test_discounts_of_very_long_lists():
+    ranks = np.arange(1, 2_000_001)
+    assert np.interp(2_000_000, lr.RANKS, lr.SUMS) == pytest.approx((1 / np.log2(1.0 + ranks)).sum(), rel=1e-6)
 
 
 def test_lambdarank_laws(spark, sf0001):
@@ -48,14 +106,8 @@ def test_lambdarank_laws(spark, sf0001):
 
 def test_lambdarank_beats_item_order_on_training_rows(spark, sf0001):
     # Fewer rounds than the job's default keep the suite fast.
-    from choicelab.operators import lambdarank as lr
-    train = ia.train_rows(ia.temporal_split(read_table(spark, sf0001, "interactions"), 5))
-    rows = md.assemble(ia.training_pairs(train).filter(F.col("rating").isNotNull())
-                       .withColumn("grade", F.floor("rating").cast("int")))
-    rows = rows.select(F.monotonically_increasing_id().alias("row_id"), "user_id", "item_id", "grade",
-                       "features").checkpoint()
-    trees = lr.fit(rows.select("row_id", "user_id", "grade", "features"), rounds=15)
-    scored = lr.predict(trees, rows).select("user_id", "item_id", "grade", "score").toPandas()
+    rows = _training_rows(spark, sf0001).withColumn("grade", F.floor("rating").cast("int"))
+    scored = _scored(lr.fit(rows, rounds=15), rows).select("user_id", "item_id", "grade", "score").toPandas()
 
     def ndcg(frame, by, ascending):
         ordered = frame.sort_values(by, ascending=ascending)
@@ -70,8 +122,49 @@ def test_lambdarank_beats_item_order_on_training_rows(spark, sf0001):
     assert by_score > by_item
 
 
+def test_catalogue_ranks_equal_full_scoring(spark, monkeypatch):
+    monkeypatch.setattr(tt, "BLOCK_ITEMS", 7)
+    monkeypatch.setattr(tt, "CHUNK_WANTED", 11)
+    rng = np.random.default_rng(9)
+    ratings = [(u, int(rng.integers(0, 40)), float(rng.integers(1, 6)), t) for u in range(30) for t in range(int(rng.integers(1, 30)))]
+    split = ia.temporal_split(spark.createDataFrame(ratings, "user_id long, item_id long, rating double, ts long"), 5)
+    train, test = ia.train_rows(split).cache(), ia.test_rows(split).cache()
+    seen = {}  # the models that the job fits
+
+    def spy(module, name):
+        fit = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, **k: seen.setdefault((name, len(seen)), fit(*a, **k)))
+
+    spy(bo, "fit_regression"), spy(lr, "fit"), spy(models, "two_tower_training")
+    ranks = {policy: {(r["user_id"], r["item_id"]): r["rank"] for r in table.collect()} for policy, table in
+             models.catalogue_ranks(train, test, rounds=3, epochs=1).items()}
+    users = test.select("user_id").distinct().join(ia.user_features(train), "user_id", "left")
+    pairs = users.crossJoin(ia.item_features(train)).cache()
+    pointwise, future, lambdas, (weights, _, _, u_stats, i_stats) = seen.values()
+    vectors = models._standardised(models._standardised(pairs, ia.USER_FEATURES, u_stats, "u"), ia.ITEM_FEATURES, i_stats, "i")
+    full = {"pointwise": _scored(pointwise, pairs), "pltv": _scored(future, pairs), "lambdarank": _scored(lambdas, pairs),
+            "two_tower": tt.score(vectors.withColumn("known_item", F.lit(True)), weights)}
+    wanted = {(r["user_id"], r["item_id"]) for r in test.collect()}
+    for policy, scores in full.items():
+        table = scores.select("user_id", "item_id", "score").toPandas().round({"score": 9}).sort_values(["score", "item_id"], ascending=[False, True])
+        place = dict(zip(zip(table["user_id"], table["item_id"]), table.groupby("user_id").cumcount() + 1))
+        assert ranks[policy] == {pair: place.get(pair) for pair in wanted}, policy
+
+
+def test_recommendations_are_the_best_of_the_catalogue(spark, sf0001, inter):
+    got = models.user_recommendations(spark, sf0001, k=4).toPandas().sort_values(["user_id", "rank"])
+    assert got.groupby("user_id")["rank"].apply(list).map(lambda r: r == [1, 2, 3, 4]).all()
+    assert set(got["user_id"]) == {r["user_id"] for r in inter.select("user_id").distinct().collect()}
+    assert not got.duplicated(["user_id", "item_id"]).any()
+    scored = models.pointwise_ranker(spark, sf0001).toPandas().merge(got, on=["user_id", "item_id"], how="left", suffixes=("", "_listed"))
+    listed = scored.dropna(subset=["score_listed"])
+    assert np.allclose(listed["score"], listed["score_listed"])
+    last = got[got["rank"] == 4].set_index("user_id")["score"]
+    left_out = scored[scored["score_listed"].isna()]
+    assert (left_out["score"].to_numpy() <= last[left_out["user_id"]].to_numpy() + 1e-9).all()
+
+
 def test_two_tower_loss_falls_and_orders_pairs(spark, sf0001):
-    from choicelab.operators import two_tower as tt
     train = ia.train_rows(ia.temporal_split(read_table(spark, sf0001, "interactions"), 5))
     weights, losses, triples, _, _ = models.two_tower_training(spark, train, new_job_dir(spark, "tower_test"))
     assert losses[-1] < losses[0]
@@ -135,14 +228,14 @@ def test_epsilon_greedy_laws(spark, sf0001, inter):
         bd.rank(inter, state, epsilon=0.2)
 
 
-def test_tree_shap_local_accuracy(spark, sf0001, inter):
-    rows = ia.training_pairs(inter).filter(F.col("rating").isNotNull()).limit(300)
-    model = md.fit_gbt(rows, "rating", n_trees=10)
-    trees = at.load_trees(spark, model, new_job_dir(spark, "shap_test") + "/model")
-    pred = model.transform(md.assemble(rows)).select(vector_to_array("features").alias("x"), "prediction").collect()
-    x = np.array([r.x for r in pred])
-    phi = at.tree_shap(trees, x)
-    assert np.allclose(phi.sum(1) + at.expected_value(trees), [r.prediction for r in pred], atol=1e-9)
+def test_tree_shap_local_accuracy(spark, sf0001):
+    rows = _training_rows(spark, sf0001).limit(300).cache()
+    model = bo.fit_regression(rows, "rating", n_trees=10)
+    got = _scored(model, rows).fillna(0.0, ia.SIX_FEATURES).toPandas()
+    phi = at.tree_shap(model.trees, got[ia.SIX_FEATURES].to_numpy(float))
+    assert np.allclose(phi.sum(1) + at.expected_value(model.trees), got["score"], atol=1e-9)
+    means = {r["feature"]: r["mean_abs_shap"] for r in at.mean_abs_attribution(rows, model.trees, ia.SIX_FEATURES).collect()}
+    assert np.allclose([means[f] for f in ia.SIX_FEATURES], np.abs(phi).mean(0))
 
 
 def test_reward_model_laws(spark, sf0001):

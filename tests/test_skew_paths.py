@@ -2,35 +2,8 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from choicelab.functions import bootstrap
-from choicelab.operators import lambdarank as lr
-
-
-def test_lambdarank_multi_chunk_gradients_equal_single_chunk(spark):
-    # Made-up scored rows: two users, one of them large enough to span many chunks when chunks are tiny.
-    rng = np.random.default_rng(3)
-    rows = [(i, 1 if i < 120 else 2, int(rng.integers(0, 5)), float(rng.normal())) for i in range(150)]
-    df = spark.createDataFrame(rows, "row_id long, user_id long, grade int, s double")
-    single = {r.row_id: (r.grad, r.hess) for r in lr._single_chunk_gradients(df)
-              .groupBy("row_id").agg(F.sum("grad").alias("grad"), F.sum("hess").alias("hess")).collect()}
-    chunked = df.withColumn("chunk", F.pmod(F.xxhash64("row_id"), F.lit(7)).cast("int"))
-    chunks = chunked.select("user_id", "chunk").distinct()
-    multi = {r.row_id: (r.grad, r.hess) for r in lr._multi_chunk_gradients(chunked, lr.ideal_dcg(chunked), chunks)
-             .groupBy("row_id").agg(F.sum("grad").alias("grad"), F.sum("hess").alias("hess")).collect()}
-    assert set(single) == set(multi)
-    for key, (g, h) in single.items():
-        assert multi[key][0] == pytest.approx(g, abs=1e-12) and multi[key][1] == pytest.approx(h, abs=1e-12)
-
-
-def test_lambdarank_pairs_rows_far_down_the_list(spark):
-    # Made-up user: 40 rows of grade 0 lead, and the only pair of unequal grades lies below them.
-    rows = [(i, 1, 0, 100.0 - i) for i in range(40)] + [(40, 1, 0, 1.0), (41, 1, 3, 0.0)]
-    got = {r.row_id: r.grad for r in lr._single_chunk_gradients(spark.createDataFrame(rows, "row_id long, user_id long, grade int, s double"))
-           .groupBy("row_id").agg(F.sum("grad").alias("grad")).collect()}
-    discount = 1 / np.log2(42) - 1 / np.log2(43)
-    assert got[40] == pytest.approx(1 / (1 + np.exp(-1.0)) * 7 * discount / 7) and got[41] < 0
 
 
 def test_bootstrap_with_many_chunks_matches_brute_force(spark):
