@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from choicelab.operators import attribution as at
 from choicelab.operators import bandit as bd
 from choicelab.operators import boosting as bo
+from choicelab.operators import factors as fa
 from choicelab.operators import interactions as ia
 from choicelab.operators import lambdarank as lr_
 from choicelab.operators import models as md
@@ -90,7 +91,7 @@ def item_clusters(spark: SparkSession, data_dir: str, k: int = 5, starts: int =
 
 def svd_embeddings(spark: SparkSession, data_dir: str, n_components: int = 16) -> DataFrame:
     """Singular values of the user-by-item rating matrix; user and item vectors are written beside them."""
-    s, users, items = md.svd(_interactions(spark, data_dir), n_components)
+    s, users, items = fa.svd(_interactions(spark, data_dir), n_components)
     job = new_job_dir(spark, "svd_embeddings")
     append(users, job + "/user_embeddings")
     append(items, job + "/item_embeddings")
@@ -100,7 +101,7 @@ def svd_embeddings(spark: SparkSession, data_dir: str, n_components: int = 16) -
 def embedding_features(spark: SparkSession, data_dir: str, n_components: int = 16) -> DataFrame:
     """Training pairs with SVD user and item vectors appended; unknown ids get zero vectors."""
     inter = _interactions(spark, data_dir)
-    s, users, items = md.svd(inter, n_components)
+    s, users, items = fa.svd(inter, n_components)
     width = len(s)
     zeros = F.array_repeat(F.lit(0.0), width)
     pairs = ia.training_pairs(inter)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from choicelab.operators import attribution as at
 from choicelab.operators import bandit as bd
 from choicelab.operators import boosting as bo
+from choicelab.operators import factors as fa
 from choicelab.operators import interactions as ia
 from choicelab.operators import lambdarank as lr
 from choicelab.operators import models as md
@@ -186,7 +187,7 @@ def test_item_clusters_are_lloyd_fixed_points(spark, inter):
 
 def test_svd_singular_values_match_numpy(spark, sf0001, inter):
     got = [r.singular_value for r in models.svd_embeddings(spark, sf0001).orderBy("component").collect()]
-    pairs = md.rating_matrix(inter).collect()
+    pairs = fa.rating_matrix(inter).collect()
     users = sorted({r.user_id for r in inter.select("user_id").distinct().collect()})
     items = sorted({r.item_id for r in inter.select("item_id").distinct().collect()})
     a = np.zeros((len(users), len(items)))
@@ -198,6 +199,18 @@ def test_svd_singular_values_match_numpy(spark, sf0001, inter):
     assert np.allclose(got, want, rtol=0.01)
 
 
+@pytest.mark.parametrize("ratings", [np.full((6, 5), 3.0), np.outer(np.arange(1, 9), [1.0, 2, 3, 0]), np.eye(7) * [5, 4, 4, 3, 2, 1, 1], np.full((1, 4), 2.0)])
+def test_svd_returns_all_components_of_low_rank_matrices(spark, ratings):
+    cells = [(u, 100 + i, float(v), 0) for (u, i), v in np.ndenumerate(ratings)]
+    values, users, items = fa.svd(spark.createDataFrame([*cells, (0, 100, None, 1)], "user_id long, item_id long, rating double, ts long"))
+    rank = max(min(ratings.shape) - 1, 1)
+    assert len(values) == rank and np.allclose(values, np.linalg.svd(ratings, compute_uv=False)[:rank], atol=1e-6)
+    u, v = (np.array([r["embedding"] for r in t.orderBy(t.columns[0]).collect()]) for t in (users, items))
+    left, s, right = np.linalg.svd(ratings, full_matrices=False)
+    best = np.linalg.norm(ratings - (left[:, :rank] * s[:rank]) @ right[:rank])
+    assert np.linalg.norm(ratings - u @ v.T) <= 1.01 * best + 1e-6
+
+
 def test_bpr_triples_and_sample_laws(spark, sf0001, inter):
     triples = models.bpr_triples(spark, sf0001).cache()
     positives = inter.filter(F.col("rating") >= 4).count()
