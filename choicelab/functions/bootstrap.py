@@ -1,142 +1,77 @@
-"""Distributed percentile bootstrap of group means, exact multinomial resampling.
-
-A bootstrap replicate draws N rows with replacement from a group of N rows.
-Split the group into chunks of bounded size by a hash of the row key: the
-number of draws landing in each chunk is Multinomial(N, chunk sizes / N),
-and given that number the draws inside a chunk are uniform over its rows.
-So each replicate is sampled in two exact stages:
-
-1. per group, a small task draws every replicate's per-chunk totals;
-2. per chunk, a task draws that many rows for each replicate and sums them.
-
-A group that fits one chunk skips the first stage: one task draws its
-replicates directly. No task ever holds more than one chunk of a group, a
-hot group simply has more chunks, and the shuffle carries one sum per chunk
-and replicate. Every random draw is seeded by (seed, group, chunk), so
-results do not depend on partitioning, row order or retries. Replicate
-means divide by N exactly.
+"""Percentile bootstrap of group means, from a short histogram of each group.
+
+A resample of a group draws as many values as the group has, with replacement, so the
+number of draws that each part of the group gets is multinomial. The parts here are bins of
+the distance from the group's mean, each two percent wide: at most some 3,500 bins
+for any number of rows, and one value each in small groups. Draws within a bin
+differ by little; their spread is added as a normal term, which is below a
+ten-thousandth of the variance. So every group is resampled in the same way, the rows are read
+twice and never sent anywhere, and the work per resample is bounded.
+
+Random draws are seeded by the seed and the group, so results do not depend on
+partitioning, row order or retries.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from choicelab.functions.workers import ship_by_value
 
-#: Target number of rows per chunk; a chunk's rows are resampled in one task.
-CHUNK_ROWS = 50_000
-#: Upper bound on draws materialised at once inside a chunk task.
-_DRAW_BLOCK = 4_000_000
-
-
-def _rng(seed: int, group_hash: int, chunk: int, stage: int) -> np.random.Generator:
-    return np.random.default_rng([seed & 0xFFFFFFFF, group_hash & 0xFFFFFFFFFFFFFFFF, chunk, stage])
-
-
-def replicate_means(df: DataFrame, group_cols: list[str], key_col: str, value_col: str,
-                    n_resamples: int, seed: int = 42, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Per (group, replicate) mean of N rows drawn with replacement from the group's N rows."""
-    gh = F.xxhash64(*[F.col(c) for c in group_cols], F.lit(seed))
-    rows = df.select(*group_cols, gh.alias("_gh"), F.col(key_col).cast("long").alias("_key"),
-                     F.col(value_col).cast("double").alias("_x"))
-    sizes = rows.groupBy(*group_cols, "_gh").agg(F.count(F.lit(1)).alias("_n")).cache()
-    small = _single_chunk_means(rows.join(sizes.filter(F.col("_n") <= chunk_rows).select("_gh"), "_gh"),
-                                group_cols, n_resamples, seed)
-    rows = rows.join(sizes.filter(F.col("_n") > chunk_rows).select("_gh"), "_gh")
-    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int")
-    chunked = (rows.join(sizes.select("_gh", n_chunks.alias("_nc")), "_gh")
-               .withColumn("_chunk", F.pmod(F.xxhash64(F.col("_key"), F.lit(seed)), F.col("_nc")).cast("int")))
-    chunk_sizes = chunked.groupBy(*group_cols, "_gh", "_chunk").agg(F.count(F.lit(1)).alias("_cn"))
-
-    keys = [*group_cols, "_gh"]
-    key_fields = [chunked.schema[c] for c in keys]
-    totals_schema = T.StructType([*key_fields, T.StructField("_chunk", T.IntegerType()),
-                                  T.StructField("_draws", T.ArrayType(T.LongType()))])
-
-    def draw_totals(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        sizes_ = pdf["_cn"].to_numpy(dtype=np.int64)
-        n = int(sizes_.sum())
-        rng = _rng(seed, int(pdf["_gh"].iloc[0]), 0, 0)
-        draws = rng.multinomial(n, sizes_ / n, size=n_resamples)  # replicates x chunks
-        out = pdf[keys + ["_chunk"]].copy()
-        out["_draws"] = [draws[:, j].astype(np.int64) for j in range(len(pdf))]
-        return out
-
-    totals = chunk_sizes.groupBy(*keys).applyInPandas(draw_totals, totals_schema)
-
-    sums_schema = T.StructType([*key_fields, T.StructField("replicate", T.IntegerType()),
-                                T.StructField("_s", T.DoubleType())])
-
-    def resample_chunk(chunk_pdf: pd.DataFrame, totals_pdf: pd.DataFrame) -> pd.DataFrame:
-        if chunk_pdf.empty or totals_pdf.empty:
-            return pd.DataFrame({f.name: [] for f in sums_schema.fields})
-        ordered = chunk_pdf.sort_values("_key")
-        x = ordered["_x"].to_numpy()
-        draws = np.asarray(totals_pdf["_draws"].iloc[0], dtype=np.int64)
-        chunk = int(ordered["_chunk"].iloc[0])
-        rng = _rng(seed, int(ordered["_gh"].iloc[0]), chunk + 1, 1)
-        sums = np.zeros(n_resamples)
-        start = 0
-        while start < n_resamples:
-            stop, budget = start, 0
-            while stop < n_resamples and (budget == 0 or budget + draws[stop] <= _DRAW_BLOCK):
-                budget += draws[stop]
-                stop += 1
-            block = draws[start:stop]
-            picked = x[rng.integers(0, len(x), size=int(block.sum()))]
-            bounds = np.concatenate([[0], np.cumsum(block)])
-            csum = np.concatenate([[0.0], np.cumsum(picked)])
-            sums[start:stop] = csum[bounds[1:]] - csum[bounds[:-1]]
-            start = stop
-        out = pd.DataFrame({"replicate": np.arange(n_resamples, dtype=np.int32), "_s": sums})
-        for col in reversed(keys):
-            out.insert(0, col, ordered[col].iloc[0])
-        return out[[f.name for f in sums_schema.fields]]
-
-    sums = (chunked.groupBy(*keys, "_chunk")
-            .cogroup(totals.groupBy(*keys, "_chunk"))
-            .applyInPandas(resample_chunk, sums_schema))
-    per_rep = sums.groupBy(*keys, "replicate").agg(F.sum("_s").alias("_s"))
-    large = (per_rep.join(sizes.select("_gh", "_n"), "_gh")
-             .select(*group_cols, "replicate", (F.col("_s") / F.col("_n")).alias("m")))
-    return small.unionByName(large)
-
-
-def _single_chunk_means(rows: DataFrame, group_cols: list[str], n_resamples: int, seed: int) -> DataFrame:
-    """Replicate means of groups that fit one chunk, each resampled whole in one bounded task."""
-    fields = [rows.schema[c] for c in group_cols]
-    schema = T.StructType([*fields, T.StructField("replicate", T.IntegerType()), T.StructField("m", T.DoubleType())])
-
-    def resample_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        ordered = pdf.sort_values("_key")
-        x = ordered["_x"].to_numpy()
-        n = len(x)
-        rng = _rng(seed, int(ordered["_gh"].iloc[0]), 0, 2)
-        means = np.empty(n_resamples)
-        step = max(1, _DRAW_BLOCK // max(n, 1))
+#: Bins for each doubling of the distance from the mean.
+BINS_PER_OCTAVE = 32
+#: Distances below this share of the standard deviation fall into one bin.
+CLOSE = 1e-3
+#: Numbers of draws that a task holds at once.
+HELD = 2_000_000
+
+
+def histogram(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Bins of each group: rows ``n``, mean distance ``d`` from the group's ``mean``, and variance ``v`` within the bin."""
+    stats = df.groupBy(*group_cols).agg(F.avg(value_col).alias("mean"), F.stddev_pop(value_col).alias("_sd"))
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in group_cols]
+    far = df.select(*group_cols, F.col(value_col).cast("double").alias("_x")).alias("r").join(stats.alias("s"), same).select(
+        *[F.col(f"r.{c}") for c in group_cols], "mean", (F.col("_x") - F.col("mean")).alias("_d"), "_sd")
+    octaves = F.log2(F.abs("_d") / (F.col("_sd") * CLOSE))
+    bin_ = F.when(F.abs("_d") > F.col("_sd") * CLOSE, F.signum("_d") * (F.floor(octaves * BINS_PER_OCTAVE) + 1)).otherwise(0.0)
+    return far.groupBy(*group_cols, "mean", bin_.alias("_bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("_d").alias("d"), F.var_pop("_d").alias("v"))
+
+
+def replicate_means(df: DataFrame, group_cols: list[str], value_col: str, n_resamples: int, seed: int = 42) -> DataFrame:
+    """One row per group with ``means``, the mean of each of ``n_resamples`` resamples of its values."""
+    bins = histogram(df, group_cols, value_col).withColumn("_seed", F.xxhash64(*group_cols, F.lit(seed)))
+    schema = T.StructType([*[bins.schema[c] for c in group_cols], T.StructField("means", T.ArrayType(T.DoubleType()))])
+
+    def resample(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("_bin")
+        n, d, v = (group[c].to_numpy(float) for c in ("n", "d", "v"))
+        rng = np.random.default_rng(int(group["_seed"].iloc[0]) & (1 << 64) - 1)
+        size, sums = int(n.sum()), np.empty(n_resamples)
+        step = max(1, HELD // len(n))
         for start in range(0, n_resamples, step):
-            stop = min(n_resamples, start + step)
-            means[start:stop] = x[rng.integers(0, n, size=(stop - start, n))].mean(1)
-        out = pd.DataFrame({"replicate": np.arange(n_resamples, dtype=np.int32), "m": means})
-        for col in reversed(group_cols):
-            out.insert(0, col, ordered[col].iloc[0])
+            draws = rng.multinomial(size, n / size, size=min(step, n_resamples - start))
+            sums[start:start + step] = draws @ d + np.sqrt(draws @ v) * rng.standard_normal(len(draws))
+        out = group[group_cols].iloc[:1].copy()
+        out["means"] = [group["mean"].iloc[0] + sums / size]
         return out
 
-    return rows.groupBy(*group_cols, "_gh").applyInPandas(resample_group, schema)
+    return bins.groupBy(*group_cols).applyInPandas(resample, schema)
+
+
+def percentile_interval(values: Column, confidence: float = 0.95) -> Column:
+    """Struct of ``ci_low`` and ``ci_high``: percentiles of an array, interpolated between ranks."""
+    tails = [50 * (1 - confidence), 50 * (1 + confidence)]
 
+    @F.pandas_udf("ci_low double, ci_high double")
+    def interval(arrays: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([np.percentile(a, tails) for a in arrays], columns=["ci_low", "ci_high"], dtype=float)
 
-def percentile_interval(values: DataFrame, group_cols: list[str], value_col: str,
-                        confidence: float = 0.95) -> DataFrame:
-    """Percentile interval of ``value_col`` per group (linear interpolation between ranks)."""
-    lo, hi = (1 - confidence) / 2, 1 - (1 - confidence) / 2
-    q = F.percentile(F.col(value_col), F.array(F.lit(lo), F.lit(hi)))
-    return values.groupBy(*group_cols).agg(q.alias("_q")).select(
-        *group_cols, F.col("_q")[0].alias("ci_low"), F.col("_q")[1].alias("ci_high"))
+    return interval(values)
 
 
 ship_by_value(__name__)

@@ -1,8 +1,8 @@
 """A/B experiment analysis: cleaning, arm comparison with bootstrap intervals, detectable effects.
 
 Comparisons are grouped (experiment, metric, segment, ...) so one job
-analyses every experiment at once. Bootstrap intervals come from the
-distributed bootstrap; each arm is resampled separately and the lift of a
+analyses every experiment at once. Bootstrap intervals come from
+histograms of the groups; each arm is resampled separately and the lift of a
 replicate is the difference of its two arm means. Groups whose values are all
 0 or 1 get the exact percentiles instead, which need no resampling.
 """
@@ -49,12 +49,12 @@ def _all_binary(obs: DataFrame, group_cols: list[str], *counts: F.Column) -> Dat
             .filter("_binary").drop("_binary"))
 
 
-def compare_arms(obs: DataFrame, group_cols: list[str], key_col: str, n_resamples: int,
+def compare_arms(obs: DataFrame, group_cols: list[str], n_resamples: int,
                  seed: int = 42, confidence: float = 0.95) -> DataFrame:
     """Per group: sizes, means, lift, bootstrap interval of the lift, verdict and control deviation.
 
-    ``obs`` holds ``group_cols``, ``arm`` ('control' or 'treatment'), the row
-    key and ``value``. Groups must have both arms.
+    ``obs`` holds ``group_cols``, ``arm`` ('control' or 'treatment') and ``value``.
+    Groups must have both arms.
     """
     stats = arm_stats(obs, group_cols)
     ctl, trt, one = F.col("arm") == "control", F.col("arm") == "treatment", F.col("value") == 1
@@ -63,12 +63,11 @@ def compare_arms(obs: DataFrame, group_cols: list[str], key_col: str, n_resample
     exact = counts.select(*group_cols, binomial.lift_interval(
         F.col("kc"), F.col("nc"), F.col("kt"), F.col("nt"), confidence).alias("_ci")).select(*group_cols, "_ci.*")
     obs = obs.join(counts.select(*group_cols), group_cols, "left_anti")
-    reps = replicate_means(obs, [*group_cols, "arm"], key_col, "value", n_resamples, seed)
-    ctl = reps.filter(F.col("arm") == "control").select(*group_cols, "replicate", F.col("m").alias("_mc"))
-    trt = reps.filter(F.col("arm") == "treatment").select(*group_cols, "replicate", F.col("m").alias("_mt"))
-    lifts = ctl.join(trt, [*group_cols, "replicate"]).select(
-        *group_cols, (F.col("_mt") - F.col("_mc")).alias("lift_b"))
-    ci = percentile_interval(lifts, group_cols, "lift_b", confidence).unionByName(exact)
+    means = replicate_means(obs, [*group_cols, "arm"], "value", n_resamples, seed)
+    of = lambda arm: means.filter(F.col("arm") == arm).select(*group_cols, F.col("means").alias(arm))
+    lifts = of("control").join(of("treatment"), group_cols).select(*group_cols, percentile_interval(
+        F.zip_with("treatment", "control", lambda t, c: t - c), confidence).alias("_ci"))
+    ci = lifts.select(*group_cols, "_ci.*").unionByName(exact)
     verdict = (F.when(F.col("ci_low") > 0, F.lit("better")).when(F.col("ci_high") < 0, F.lit("worse"))
                .otherwise(F.lit("no_difference")))
     return (stats.join(ci, group_cols, "left")
@@ -84,7 +83,7 @@ def require_both_arms(stats: DataFrame, group_cols: list[str]) -> None:
         raise ValueError(f"groups with an empty arm: {[tuple(r) for r in missing]}")
 
 
-def mean_interval(obs: DataFrame, group_cols: list[str], key_col: str, n_resamples: int,
+def mean_interval(obs: DataFrame, group_cols: list[str], n_resamples: int,
                   seed: int = 42, confidence: float = 0.95) -> DataFrame:
     """Per group: n, mean and the percentile bootstrap interval of the mean."""
     stats = obs.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
@@ -92,5 +91,6 @@ def mean_interval(obs: DataFrame, group_cols: list[str], key_col: str, n_resampl
     exact = counts.select(*group_cols, binomial.mean_interval(
         F.col("k"), F.col("size"), confidence).alias("_ci")).select(*group_cols, "_ci.*")
     obs = obs.join(counts.select(*group_cols), group_cols, "left_anti")
-    reps = replicate_means(obs, group_cols, key_col, "value", n_resamples, seed)
-    return stats.join(percentile_interval(reps, group_cols, "m", confidence).unionByName(exact), group_cols, "left")
+    means = replicate_means(obs, group_cols, "value", n_resamples, seed)
+    drawn = means.select(*group_cols, percentile_interval(F.col("means"), confidence).alias("_ci")).select(*group_cols, "_ci.*")
+    return stats.join(drawn.unionByName(exact), group_cols, "left")

@@ -21,7 +21,7 @@ def ab_experiment_report(spark: SparkSession, data_dir: str, n_resamples: int =
     """Per experiment and metric: arm sizes and means, lift, bootstrap interval, verdict and MDE."""
     obs = _clean(spark, data_dir).cache()
     ex.require_both_arms(ex.arm_stats(obs, GROUP), GROUP)
-    out = ex.compare_arms(obs, GROUP, "obs_id", n_resamples, seed)
+    out = ex.compare_arms(obs, GROUP, n_resamples, seed)
     return out.select(*GROUP, "n_control", "n_treatment", "mean_control", "mean_treatment", "lift",
                       "ci_low", "ci_high", "verdict",
                       ex.mde(F.col("n_control"), F.col("std_control")).alias("mde"))
@@ -34,7 +34,7 @@ def ab_segments(spark: SparkSession, data_dir: str, n_resamples: int = 5_000, se
     both = (ex.arm_stats(obs, groups).filter((F.col("n_control") > 0) & (F.col("n_treatment") > 0))
             .select(*groups))
     kept = obs.join(both, groups, "left_semi")
-    out = ex.compare_arms(kept, groups, "obs_id", n_resamples, seed)
+    out = ex.compare_arms(kept, groups, n_resamples, seed)
     return out.select(*groups, "n_control", "n_treatment", "mean_control", "mean_treatment", "lift",
                       "ci_low", "ci_high", "verdict")
 
@@ -53,7 +53,7 @@ def min_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_ci(spark: SparkSession, data_dir: str, n_resamples: int = 10_000, seed: int = 42) -> DataFrame:
     """Mean and 95% percentile bootstrap interval per experiment, metric and arm."""
     obs = _clean(spark, data_dir)
-    out = ex.mean_interval(obs, [*GROUP, "arm"], "obs_id", n_resamples, seed)
+    out = ex.mean_interval(obs, [*GROUP, "arm"], n_resamples, seed)
     return out.select(*GROUP, "arm", "n", "mean", "ci_low", "ci_high")
 
 
@@ -74,9 +74,9 @@ def logged_policy_experiment(spark: SparkSession, data_dir: str, seed: int = 42)
         F.struct(F.lit("value").alias("kpi"), F.col("_value").alias("value")))).alias("k")
     ).select("decision_id", "arm", "segment", "k.kpi", "k.value").cache()
     groups = ["kpi", "segment"]
-    overall = ex.compare_arms(rows.withColumn("segment", F.lit("*")), groups, "decision_id", 10_000, seed)
+    overall = ex.compare_arms(rows.withColumn("segment", F.lit("*")), groups, 10_000, seed)
     overall = overall.withColumn("mde", ex.mde(F.col("n_control"), F.col("std_control")))
-    by_segment = ex.compare_arms(rows, groups, "decision_id", 5_000, seed).withColumn(
+    by_segment = ex.compare_arms(rows, groups, 5_000, seed).withColumn(
         "mde", F.lit(None).cast("double"))
     cols = [*groups, "n_control", "n_treatment", "mean_control", "mean_treatment", "lift",
             "ci_low", "ci_high", "verdict", "mde"]
