@@ -1,18 +1,25 @@
 """Off-policy evaluation of logged bandit decisions.
 
-The arm catalogue is small and bounded (checked at load), so it travels as
-literal values inside the expressions: every decision scores all arms as
-plain arithmetic, normalises a softmax and looks up its logged arm within a
-few projections, with no join and no shuffle.
+The arm catalogue is small and bounded (checked at load), so it travels with the
+expressions: the target policy's probability of a logged action is one more column of
+the log, with no join and no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import add
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from choicelab.functions.workers import ship_by_value
+
 #: Largest arm catalogue carried inside expressions.
 MAX_ARMS = 4096
 
@@ -28,6 +35,35 @@ class ArmCatalog:
         """The catalogue as a literal array of (arm_id, features, price) structs."""
         return _literal(self.rows)
 
+    def matrix(self) -> np.ndarray:
+        """Features of all arms (arms x width); missing ones count as 0."""
+        width = max((len(r["features"] or []) for r in self.rows), default=0)
+        return np.array([[*(r["features"] or []), *[0.0] * width][:width] for r in self.rows], float).reshape(len(self.rows), width)
+
+    def probabilities(self, context: Column, temperature: float) -> Column:
+        """Probability of each arm, in order of arm_id: the softmax of its dot products with ``context``."""
+        features = self.matrix()
+
+        @F.pandas_udf("array<double>")
+        def all_arms(contexts: pd.Series) -> pd.Series:
+            return pd.Series([p for part in _softmax(contexts, features, temperature) for p in part])
+
+        return all_arms(context)
+
+    def probability_of(self, arm_id: Column, context: Column, temperature: float) -> Column:
+        """Probability of the arm ``arm_id`` alone, which must be in the catalogue."""
+        features, ids = self.matrix(), np.array(self.ids)
+
+        @F.pandas_udf("double")
+        def one_arm(chosen: pd.Series, contexts: pd.Series) -> pd.Series:
+            at, start, out = np.searchsorted(ids, chosen.to_numpy()), 0, []
+            for part in _softmax(contexts, features, temperature):
+                out.append(part[np.arange(len(part)), at[start:start + len(part)]])
+                start += len(part)
+            return pd.Series(np.concatenate([*out, np.zeros(0)]))
+
+        return one_arm(arm_id, context)
+
     def features_of(self, arm_id: Column) -> Column:
         """The feature array of the arm ``arm_id`` (null for an unknown arm)."""
         pairs = []
@@ -44,6 +80,15 @@ class ArmCatalog:
         return F.element_at(F.create_map(*pairs), arm_id)
 
 
+def _softmax(contexts: pd.Series, features: np.ndarray, temperature: float) -> Iterator[np.ndarray]:
+    """Softmax over all arms for a few contexts at a time."""
+    step = max(1, 1_000_000 // max(1, len(features)))
+    for start in range(0, len(contexts), step):
+        scores = np.stack(contexts.iloc[start:start + step].to_numpy()).astype(float) @ features.T
+        e = np.exp((scores - scores.max(axis=1, keepdims=True)) / temperature)
+        yield e / e.sum(axis=1, keepdims=True)
+
+
 def arm_catalog(arms: DataFrame) -> ArmCatalog:
     """Collect the arm catalogue after checking it holds at most ``MAX_ARMS`` arms."""
     rows = arms.select("arm_id", "features", "price").limit(MAX_ARMS + 1).collect()
@@ -61,45 +106,27 @@ def _literal(rows) -> Column:
         for r in rows]).cast("array<struct<arm_id:int,features:array<double>,price:double>>")
 
 
-def with_softmax(df: DataFrame, arms, temperature: float, out: str = "_probs",
-                 key: str = "decision_id") -> DataFrame:
-    """Add an array of (arm_id, score, prob): a max-shifted softmax of context . features.
-
-    Each (row, arm) pair is a row with a plain arithmetic score, which
-    whole-stage code generation compiles; a window per row, bounded by the
-    catalogue size, gives the max shift and the normaliser.
-    """
-    if isinstance(arms, ArmCatalog):
-        # One row per (decision, arm): plain arithmetic scores, then a per-decision window
-        # (bounded by the catalogue size) for the max shift and the normaliser.
-        width = max((len(r["features"] or []) for r in arms.rows), default=0)
-        # ``key`` is unique per row (decisions are deduplicated first).
-        keyed = df.withColumn("_row", F.col(key))
-        pairs = keyed.select("_row", "context", F.explode(arms.literal()).alias("_a"))
-        terms = [F.col("context")[i] * F.col("_a.features")[i] for i in range(width)]
-        score = terms[0] if terms else F.lit(0.0)
-        for t in terms[1:]:
-            score = score + t
-        w = Window.partitionBy("_row")
-        scored = pairs.select("_row", F.col("_a.arm_id").alias("arm_id"), score.alias("score"))
-        shifted = scored.withColumn("_e", F.exp((F.col("score") - F.max("score").over(w)) / F.lit(temperature)))
-        probs = (shifted.withColumn("prob", F.col("_e") / F.sum("_e").over(w))
-                 .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("arm_id", "score", "prob"))).alias(out)))
-        return keyed.join(probs, "_row", "left").drop("_row")
-    raise TypeError("arms must be an ArmCatalog")
-
-
 def distinct_decisions(log: DataFrame) -> DataFrame:
     """Decisions with exact repeats collapsed (rows sharing a decision_id are copies)."""
     return log.dropDuplicates(["decision_id"])
 
 
-def per_arm(decisions: DataFrame, arms: ArmCatalog, temperature: float = 1.0) -> DataFrame:
-    """One row per decision with a context and per arm: score and softmax probability."""
-    with_ctx = distinct_decisions(decisions).filter(F.col("context").isNotNull()).select("decision_id", "context")
-    return (with_softmax(with_ctx, arms, temperature).select("decision_id", F.explode("_probs").alias("p"))
-            .select("decision_id", F.col("p.arm_id").alias("arm_id"), F.col("p.score").alias("score"),
-                    F.col("p.prob").alias("prob")))
+def _with_context(decisions: DataFrame) -> DataFrame:
+    return distinct_decisions(decisions).filter(F.col("context").isNotNull()).select("decision_id", "context")
+
+
+def arm_scores(decisions: DataFrame, arms: ArmCatalog) -> DataFrame:
+    """One row per decision with a context and per arm: the dot product of context and features."""
+    terms = [F.col("context")[i] * F.col("_a.features")[i] for i in range(arms.matrix().shape[1])]
+    return _with_context(decisions).select("decision_id", "context", F.explode(arms.literal()).alias("_a")).select(
+        "decision_id", F.col("_a.arm_id").alias("arm_id"), reduce(add, terms, F.lit(0.0)).alias("score"))
+
+
+def arm_probabilities(decisions: DataFrame, arms: ArmCatalog, temperature: float = 1.0) -> DataFrame:
+    """One row per decision with a context and per arm: the softmax probability of the arm."""
+    ids = F.array(*[F.lit(i) for i in arms.ids]).cast("array<int>")
+    return _with_context(decisions).select("decision_id", arms.probabilities(F.col("context"), temperature).alias("prob")).select(
+        "decision_id", F.inline(F.arrays_zip(ids.alias("arm_id"), "prob")))
 
 
 def validate(decisions: DataFrame, arms: ArmCatalog) -> tuple[DataFrame, DataFrame]:
@@ -116,8 +143,7 @@ def validate(decisions: DataFrame, arms: ArmCatalog) -> tuple[DataFrame, DataFra
 
 def with_target(valid: DataFrame, arms: ArmCatalog, temperature: float) -> DataFrame:
     """Add the target policy's probability of the logged action and the importance weight."""
-    target = F.filter("_probs", lambda p: p["arm_id"] == F.col("action"))[0]["prob"]
-    return (with_softmax(valid, arms, temperature).withColumn("target_prob", target).drop("_probs")
+    return (valid.withColumn("target_prob", arms.probability_of(F.col("action"), F.col("context"), temperature))
             .withColumn("weight", F.col("target_prob") / F.col("propensity")))
 
 
@@ -159,3 +185,6 @@ def dr_terms(valid_w: DataFrame, q: DataFrame) -> DataFrame:
     return (valid_w.join(q, "decision_id")
             .select("decision_id", "target_prob", "weight", "reward", "q",
                     (F.col("q") + F.col("weight") * (F.col("reward") - F.col("q"))).alias("dr_term")))
+
+
+ship_by_value(__name__)

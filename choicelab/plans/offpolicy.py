@@ -24,13 +24,13 @@ def _log_and_arms(spark: SparkSession, data_dir: str):
 def dot_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arm scored for every logged decision context by a dot product."""
     log, arms = _log_and_arms(spark, data_dir)
-    return op.per_arm(log, arms).select("decision_id", "arm_id", "score")
+    return op.arm_scores(log, arms)
 
 
 def softmax_propensity(spark: SparkSession, data_dir: str, temperature: float = 1.0) -> DataFrame:
     """Softmax target-policy probability of each arm for every logged decision."""
     log, arms = _log_and_arms(spark, data_dir)
-    return op.per_arm(log, arms, temperature).select("decision_id", "arm_id", "prob")
+    return op.arm_probabilities(log, arms, temperature)
 
 
 def _valid(spark: SparkSession, data_dir: str, temperature: float, job: str):
@@ -51,8 +51,8 @@ def offpolicy_value_report(spark: SparkSession, data_dir: str, temperature: floa
 
 def reward_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample reward probability of a logistic regression on context and chosen-arm features."""
-    valid_w, _, arms = _valid(spark, data_dir, 0.5, "reward_model")
-    return op.reward_model(valid_w, arms)
+    log, arms = _log_and_arms(spark, data_dir)
+    return op.reward_model(materialize(op.validate(log, arms)[0], new_job_dir(spark, "reward_model") + "/valid_decisions"), arms)
 
 
 def doubly_robust(spark: SparkSession, data_dir: str, temperature: float = 0.5) -> DataFrame:

@@ -217,6 +217,9 @@ def test_bpr_triples_and_sample_laws(spark, sf0001, inter):
     assert triples.count() == 4 * positives
     catalogue = {r.item_id for r in inter.select("item_id").distinct().collect()}
     assert {r.neg_item for r in triples.select("neg_item").distinct().collect()} <= catalogue
+    drawn = [r["count"] for r in triples.groupBy("neg_item").count().collect()]
+    expected = 4 * positives / len(catalogue)
+    assert len(drawn) == len(catalogue) and max(abs(n - expected) for n in drawn) < 6 * expected ** 0.5
     assert sorted(map(repr, triples.collect())) == sorted(map(repr, models.bpr_triples(spark, sf0001).collect()))
     sample = models.seeded_sample(spark, sf0001, n=1000).collect()
     assert len(sample) == min(1000, inter.count())
@@ -227,6 +230,13 @@ def test_bpr_triples_and_sample_laws(spark, sf0001, inter):
         == inter.count() - len(sample)
 
 
+def test_copies_are_numbered_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(md, "COPIES", 4)
+    rows = spark.createDataFrame([(1,)] * 11 + [(2,)] * 4 + [(None,)] * 5, "a int")
+    got = sorted((r["a"] or 0, r["_occ"]) for r in md.occurrence(rows, ["a"]).collect())
+    assert got == [(a, i) for a, n in ((0, 5), (1, 11), (2, 4)) for i in range(n)]
+
+
 def test_epsilon_greedy_laws(spark, sf0001, inter):
     ranked = models.epsilon_greedy_rank(spark, sf0001).cache()
     state = bd.warm_start(inter)
@@ -251,6 +261,24 @@ def test_tree_shap_local_accuracy(spark, sf0001):
     assert np.allclose([means[f] for f in ia.SIX_FEATURES], np.abs(phi).mean(0))
 
 
+def test_doubly_robust_terms_follow_from_the_reward_model(spark, sf0001):
+    rows = offpolicy.doubly_robust(spark, sf0001).toPandas()
+    log = read_table(spark, sf0001, "decision_log").dropDuplicates(["decision_id"]).toPandas().set_index("decision_id")
+    arms = {r["arm_id"]: np.array(r["features"]) for r in read_table(spark, sf0001, "arm_catalog").collect()}
+    for r in rows.iloc[::200].itertuples():
+        decision = log.loc[r.decision_id]
+        e = {a: np.exp(np.dot(decision.context, f) / 0.5) for a, f in arms.items()}
+        assert r.target_prob == pytest.approx(e[decision.action] / sum(e.values()))
+        assert r.weight == pytest.approx(r.target_prob / decision.propensity) and r.reward == decision.reward
+    assert np.allclose(rows["dr_term"], rows["q"] + rows["weight"] * (rows["reward"] - rows["q"])) and rows["q"].between(0, 1).all()
+    study = {r["estimator"]: r for r in offpolicy.estimator_variance_study(spark, sf0001, folds=20).collect()}
+    folds = rows.groupby(rows["decision_id"] % 20)
+    for name, terms in (("dr", rows["dr_term"]), ("ips", rows["weight"] * rows["reward"]), ("clipped_ips", rows["weight"].clip(upper=10) * rows["reward"])):
+        means = terms.groupby(rows["decision_id"] % 20).mean()
+        assert (study[name]["folds"], study[name]["mean"], study[name]["std"]) == (len(folds), pytest.approx(means.mean()), pytest.approx(means.std(ddof=0)))
+    assert study["dr"]["reduction"] == pytest.approx(1 - study["dr"]["std"] ** 2 / study["ips"]["std"] ** 2)
+
+
 def test_reward_model_laws(spark, sf0001):
     q = offpolicy.reward_model(spark, sf0001)
     log = read_table(spark, sf0001, "decision_log").dropDuplicates(["decision_id"])

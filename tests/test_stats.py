@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from choicelab.functions import bootstrap
 from choicelab.operators import experiments as ex
+from choicelab.operators.skyline import skyline
 from choicelab.plans import experiments, retrieval, streams
 
 
@@ -155,3 +156,19 @@ def test_pareto_frontier_is_the_sweep_skyline(spark, sf0001):
     got = sorted(r.min_categories for r in retrieval.pareto_frontier(spark, sf0001).collect())
     assert got == sorted(kept)
     assert [r.min_categories for r in sorted(sweep, key=lambda r: r.min_categories)] == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("n, values", [(1_000_000, 1000), (5000, 10**9), (40, 3)])
+def test_skyline_equals_brute_force(spark, n, values):
+    # With few values most points tie; the others lie along a falling line, so many survive.
+    x = F.abs(F.xxhash64("id", F.lit(1))) % values
+    points = spark.range(n).select("id", x.cast("double").alias("x"), (values - x + F.abs(F.xxhash64("id")) % 3).cast("double").alias("y"))
+    odd = spark.createDataFrame([(-1, None, 1.0), (-2, float("nan"), 9e9), (-3, 9e9, None)], points.schema)
+    got = sorted(r["id"] for r in skyline(points.unionAll(odd), "x", "y", "id").collect())
+    want, top = [], -np.inf
+    for r in points.toPandas().sort_values(["x", "y", "id"], ascending=[False, False, True]).itertuples():
+        if r.y > top:
+            want.append(r.id)
+            top = r.y
+    assert got == sorted(want)
+    assert skyline(points.limit(0), "x", "y", "id").count() == 0
