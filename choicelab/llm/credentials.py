@@ -19,6 +19,8 @@ WEAK = {
     "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{16,}+",
     "endpoint": r"(?i)\b(?:https?|ftp|jdbc:[a-z]++|postgres(?:ql)?|mysql|redis|mongodb|amqp|ssh)://[^\s\"'<>]++",
 }
+#: What tells texts apart: rows may share an id and still hold different texts.
+TEXT = ["doc_id", "copy"]
 #: What a plain finding counts as when parts are linked.
 ROLE = {"assign": "secret", "hex": "secret", "access": "identifier"}
 
@@ -47,21 +49,21 @@ def credential_spans(docs: DataFrame, scope: int = 200) -> DataFrame:
     partner is near.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = stage(docs.select("doc_id", plain_spans(F.col("text")).alias("plain"),
+    found = stage(docs.select("doc_id", F.xxhash64("text").alias("copy"), plain_spans(F.col("text")).alias("plain"),
                               joined([matches(text, kind, pattern, "://" if kind == "endpoint" else None)
                                       for kind, pattern in WEAK.items()]).alias("weak")), "credentials")
     role = F.coalesce(*[F.when(F.col("s.kind") == k, r) for k, r in ROLE.items()], F.col("s.kind"))
-    parts = found.where("doc_id is not null and size(weak) > 0").distinct().select("doc_id", F.explode(F.concat("plain", "weak")).alias("s")).select(
-        "doc_id", role.alias("role"), "s", F.floor(F.col("s.start") / scope).alias("stretch"))
-    ends = parts.groupBy("doc_id", "stretch", "role").agg(F.min("s.start").alias("first"), F.max("s.start").alias("last"))
-    beside = ends.select("doc_id", "role", "first", "last", F.explode(F.array(*[F.col("stretch") + d for d in (-1, 0, 1)])).alias("stretch"))
-    near = parts.where(F.col("s.kind").isin(*WEAK)).join(beside.withColumnRenamed("role", "partner"), ["doc_id", "stretch"]).where(
+    parts = found.where("doc_id is not null and size(weak) > 0").distinct().select(*TEXT, F.explode(F.concat("plain", "weak")).alias("s")).select(
+        *TEXT, role.alias("role"), "s", F.floor(F.col("s.start") / scope).alias("stretch"))
+    ends = parts.groupBy(*TEXT, "stretch", "role").agg(F.min("s.start").alias("first"), F.max("s.start").alias("last"))
+    beside = ends.select(*TEXT, "role", "first", "last", F.explode(F.array(*[F.col("stretch") + d for d in (-1, 0, 1)])).alias("stretch"))
+    near = parts.where(F.col("s.kind").isin(*WEAK)).join(beside.withColumnRenamed("role", "partner"), [*TEXT, "stretch"]).where(
         (F.col("partner") != F.col("role")) & (
             (F.abs(F.col("first") - F.col("s.start")) <= scope) | (F.abs(F.col("last") - F.col("s.start")) <= scope)))
-    partners = near.groupBy("doc_id", "role", "s").agg(
+    partners = near.groupBy(*TEXT, "role", "s").agg(
         F.max(F.col("partner") == "identifier").alias("who"), F.max(F.col("partner") == "secret").alias("what"))
-    linked = partners.where("(role = 'identifier' and what) or (role = 'secret' and who) or (who and what)").groupBy("doc_id").agg(
+    linked = partners.where("(role = 'identifier' and what) or (role = 'secret' and who) or (who and what)").groupBy(*TEXT).agg(
         F.array_sort(F.collect_list("s"), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"])
                      .otherwise(a["end"] - b["end"])).alias("linked"))
-    return found.join(linked, "doc_id", "left").select(
+    return found.join(linked, TEXT, "left").select(
         "doc_id", "plain", F.coalesce("linked", F.expr("filter(plain, s -> false)")).alias("linked"))

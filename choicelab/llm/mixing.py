@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ from choicelab.llm.profiles import spherical_kmeans, unit, word_counts
 
 BUCKETS = 1024
 PASSES_PER_JOB = 4
+#: Factors that are tried on the sampling weights, in units of the one that brings the largest weight to 1.
+FACTORS = [1.1 ** i for i in range(48)]
 MARGINS = ("source", "lang", "topic")
 
 
@@ -27,7 +30,11 @@ class TopicModel:
 
 
 def fit_topics(docs: DataFrame, topics: int = 8, sample: int = 2000) -> TopicModel:
-    """Cluster the word profiles of at most ``sample`` documents, those with the smallest hash of their id."""
+    """Cluster the word profiles of at most ``sample`` documents, those with the smallest hash of their id.
+
+    Words are weighed by the number of documents that hold them, counted over the whole corpus.
+    Clusters start from different profiles, so that copies don't take each other's place.
+    """
     @F.pandas_udf("array<float>")
     def profile(texts: pd.Series) -> pd.Series:
         return pd.Series([word_counts(t, BUCKETS) for t in texts])
@@ -37,11 +44,30 @@ def fit_topics(docs: DataFrame, topics: int = 8, sample: int = 2000) -> TopicMod
         "doc_id", profile("text").alias("v")).orderBy("doc_id").limit(sample).toPandas()
     counts = np.stack([*rows["v"], np.zeros(BUCKETS, np.float32)])
     counts = counts[counts.any(axis=1)]
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32)
+    first = np.sort(np.unique(counts, axis=0, return_index=True)[1])
+    counts = np.concatenate([counts[first], np.delete(counts, first, axis=0)])
+    n, held = _document_frequencies(docs)
+    idf = np.log((1 + n) / (1 + held)).astype(np.float32)
     vectors = unit(np.log1p(counts) * idf)
     return TopicModel(idf, spherical_kmeans(vectors, topics) if len(vectors) else np.zeros((1, BUCKETS), np.float32))
 
 
+def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
+    """Number of documents with words, and of those that hold each hashed word."""
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(BUCKETS + 1, np.int64)  # the last one counts documents
+        for batch in batches:
+            for text in batch["text"]:
+                counts = word_counts(text, BUCKETS) > 0
+                held += np.append(counts, counts.any())
+        yield pd.DataFrame({"at": np.arange(BUCKETS + 1), "n": held})
+
+    sums = docs.where("text is not null").select("text").mapInPandas(partial, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    held = np.zeros(BUCKETS + 1)
+    held[sums["at"].to_numpy(int)] = sums["n"]
+    return int(held[-1]), held[:-1]
+
+
 def topic_and_tokens(text: Column, model: TopicModel) -> Column:
     """Struct of the nearest ``topic`` ("t0", "t1", ...; "none" without words) and the number of words in ``tokens``."""
     @F.pandas_udf("topic string, tokens long")
@@ -63,38 +89,55 @@ def flattened(cells: DataFrame, margin: str, power: float) -> DataFrame:
         margin, F.when(F.col("all") > 0, F.col("w") / F.col("all")).otherwise(0.0).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 0.5, rounds: int = 12,
-         tolerance: float = 0.01) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 12, tolerance: float = 0.01) -> DataFrame:
     """Add to ``cells`` the sampling ``probability`` that brings token shares to their targets.
 
     ``cells`` has the ``tokens`` of each combination of margins; ``targets`` has a
-    ``share`` per value of each margin. Probabilities start at ``keep``, the share
-    of all tokens wanted. Each pass scales them margin by margin to the targets,
-    never above 1, and passes end when no cell changes by more than ``tolerance``.
-    A value without a target isn't sampled.
+    ``share`` per value of each margin. Weights start equal. Each pass scales them margin by
+    margin to the targets, and passes end when no weight changes by more than ``tolerance``.
+    Probabilities are the weights times one factor, and at most 1. The factor is the largest of
+    ``FACTORS`` at which every share is within ``tolerance`` of its target, or of the
+    nearest that any factor gets where targets contradict each other: a corpus
+    that meets its targets is kept whole. A value without a target isn't sampled.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     aimed = cells
     for margin, target in targets.items():
-        aimed = aimed.join(target.select(margin, (F.col("share") * total * keep).alias(f"_{margin}")), margin, "left")
-    current = stage(aimed.fillna(0.0, [f"_{m}" for m in targets]).withColumn("probability", F.lit(float(keep))), "mix_cells")
+        aimed = aimed.join(target.select(margin, (F.col("share") * total).alias(f"_{margin}")), margin, "left")
+    current = stage(aimed.fillna(0.0, [f"_{m}" for m in targets]).withColumn("weight", F.lit(1.0)), "mix_cells")
     for _ in range(0, rounds, PASSES_PER_JOB):
         step = current
         for _ in range(PASSES_PER_JOB):
-            step = step.withColumn("_old", F.col("probability"))
+            step = step.withColumn("_old", F.col("weight"))
             for margin in targets:
-                now = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(margin))
-                step = step.withColumn("_now", now).withColumn("probability", F.when(F.col("_now") > 0, F.least(
-                    F.lit(1.0), F.col("probability") * F.col(f"_{margin}") / F.col("_now"))).otherwise(F.col("probability")))
+                now = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(margin))
+                step = step.withColumn("_now", now).withColumn("weight", F.when(
+                    F.col("_now") > 0, F.col("weight") * F.col(f"_{margin}") / F.col("_now")).otherwise(F.col("weight")))
         step = stage(step.drop("_now"), "mix_cells")
-        change = step.agg(F.max(F.abs(F.col("probability") - F.col("_old")))).first()[0] or 0
+        change = step.agg(F.max(F.abs(F.col("weight") - F.col("_old")))).first()[0] or 0
         current = step.drop("_old")
         if change <= tolerance:
             break
-    return current.drop(*[f"_{m}" for m in targets])
-
-
-def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = 0.5, power: float = 0.7,
+    factor = _largest_factor(current, list(targets), total, tolerance)
+    return current.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * factor)).drop("weight", *[f"_{m}" for m in targets])
+
+
+def _largest_factor(cells: DataFrame, margins: list[str], total: int, tolerance: float) -> float:
+    """The largest factor on the weights that leaves the worst share about as near its target as possible."""
+    top = cells.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
+    scaled = cells.withColumn("factor", F.explode(F.array(*[F.lit(f / top) for f in FACTORS]))).withColumn(
+        "kept", F.col("tokens") * F.least(F.lit(1.0), F.col("weight") * F.col("factor")))
+    sums = scaled.groupBy("factor").agg(F.sum("kept").alias("all"))
+    missed = None
+    for margin in margins:
+        shares = scaled.groupBy("factor", margin).agg(F.sum("kept").alias("kept"), F.first(f"_{margin}").alias("aim")).join(F.broadcast(sums), "factor")
+        worst = shares.where("all > 0").groupBy("factor").agg(F.max(F.abs(F.col("kept") / F.col("all") - F.col("aim") / max(total, 1))).alias("miss"))
+        missed = worst if missed is None else missed.unionAll(worst)
+    misses = {r["factor"]: r["miss"] for r in missed.groupBy("factor").agg(F.max("miss").alias("miss")).collect()}
+    return max((f for f, miss in misses.items() if miss <= max(tolerance, min(misses.values()) + tolerance / 2)), default=1.0)
+
+
+def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = 0.7,
         seed: int = 7) -> DataFrame:
     """Sampling decision for every document: ``doc_id``, margins, ``tokens``, ``probability`` and ``sampled``.
 
@@ -110,7 +153,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: floa
                               topic_and_tokens(F.col("text"), topics).alias("_t"))
                   .select("doc_id", *MARGINS[:2], "_t.topic", "_t.tokens"), "mix_documents")
     cells = stage(known.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mix_cells")
-    rates = rake(cells, targets or {m: flattened(cells, m, power) for m in MARGINS}, keep).drop("tokens")
+    rates = rake(cells, targets or {m: flattened(cells, m, power) for m in MARGINS}).drop("tokens")
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     return known.join(rates, list(MARGINS)).select(
         "doc_id", *MARGINS, "tokens", "probability", (drawn < F.col("probability")).alias("sampled"))

@@ -11,14 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from choicelab.functions.workers import ship_by_value
+from choicelab.llm.profiles import unit
 
 OVERALL = "toxic"
-#: Words that place a toxic document in a category. Labels only say toxic or not.
-LEXICON = {
-    "insult": ["clown", "idiot", "loser", "moron", "stupid"],
-    "contempt": ["disgusting", "pathetic", "worthless"],
-    "dehumanising": ["scum", "trash", "vermin"],
-}
+#: Categories before the overall one, each a group of words that toxic documents use together.
+KINDS = ["kind_1", "kind_2", "kind_3"]
 #: Standard errors by which a word's share among toxic documents must exceed that among others.
 CLEAR = 1.5
 WORDS = re.compile(r"[^\W\d_]+")
@@ -86,25 +83,41 @@ def fit_chain(features: np.ndarray, targets: np.ndarray, folds: int = 3) -> list
     return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000, terms: int = 256,
-        lexicon: dict[str, list[str]] | None = None) -> ToxicityChain:
+def group_terms(features: np.ndarray, kinds: int) -> np.ndarray:
+    """Number of the group of each word, given which toxic documents hold which words.
+
+    Words group by the documents they share. The most frequent word starts the first group, and
+    each further one starts from the frequent word that shares least with the groups so far.
+    """
+    words, frequent = unit(features.T), np.sqrt(features.sum(axis=0))
+    first = [int(np.argmax(frequent))]
+    while len(first) < min(kinds, len(words)):
+        shared = (words @ words[first].T).max(axis=1)
+        first.append(int(np.argmax(np.where(np.isin(np.arange(len(words)), first), -1, frequent * (1 - shared)))))
+    centres = words[first]
+    for _ in range(15):
+        own = np.argmax(words @ centres.T, axis=1)
+        centres = np.stack([unit(words[own == k].sum(axis=0)) if (own == k).any() else centres[k] for k in range(len(centres))])
+    return own
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000, terms: int = 256) -> ToxicityChain:
     """Learn the chain from at most ``sample`` labelled documents, those with the smallest hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null teaches nothing; of
     repeated labels the highest counts). The features are the ``terms`` words whose
-    share among toxic documents exceeds that among others most clearly. A category's
-    examples are toxic documents with a word of its ``lexicon`` entry; the last
-    category, ``toxic``, has the labels themselves. Without labelled texts there are
-    no features, and all probabilities are 0.
+    share among toxic documents exceeds that among others most clearly. Those that toxic
+    documents use together form a category, whose examples are the toxic documents with one of
+    them; the last category, ``toxic``, has the labels themselves. Without labelled texts
+    there are no features, and all probabilities are 0.
     """
-    lexicon = LEXICON if lexicon is None else lexicon
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", F.array_distinct(
         F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")).dropDuplicates(["doc_id"])
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     n, toxic = counts["n"], counts["toxic"]
-    categories = [*lexicon, OVERALL]
+    categories = [*KINDS, OVERALL]
     if not 0 < toxic < n:
         return ToxicityChain([], categories)
     share = F.col("toxic") / toxic - F.col("clean") / (n - toxic)
@@ -112,12 +125,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000, terms: int = 2
     best = (rows.select("toxic", F.explode("words").alias("word")).where("word != ''").groupBy("word")
             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
             .withColumn("clear", share / spread).where(F.col("clear") >= CLEAR).orderBy(F.desc("clear"), "word").limit(terms))
-    features = sorted({r["word"] for r in best.collect()} | {w for words in lexicon.values() for w in words})
+    features = [r["word"] for r in best.collect()]
+    if not features:
+        return ToxicityChain([], categories)
     known = F.array(*[F.lit(w) for w in features])
     table = rows.select("doc_id", "toxic", F.array_intersect("words", known).alias("words")).orderBy("doc_id").toPandas()
     x = presence([" ".join(words) for words in table["words"]], features)
     y = table["toxic"].to_numpy(dtype=float)
-    held = [x[:, [features.index(w) for w in words]].any(axis=1) * y for words in lexicon.values()]
+    own = group_terms(x[y > 0], len(KINDS))
+    held = [x[:, own == k].any(axis=1) * y for k in range(len(KINDS))]
     return ToxicityChain(features, categories, fit_chain(x, np.stack([*held, y], axis=1)))
 
 

@@ -48,15 +48,17 @@ def test_language_of_odd_texts(spark):
 def test_toxicity_chain(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
-    # The rude words are the lexicon's; the sentences are random letters.
-    bad = ["idiot", "scum", "pathetic", "grolm"]
-    rows = [(i, " ".join([*[word() for _ in range(20)], *([bad[i // 5 % 4]] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(600)]
-    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    # Invented words stand for insults: two pairs of them go together, one stands alone.
+    bad = ["grolm vask", "snerp", "tuffle brock", "vask", "tuffle"]
+    rows = [(i, " ".join([*[word() for _ in range(20)], *([bad[i // 5 % 5]] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(600)]
+    docs = spark.createDataFrame([(*r[:2], 9) for r in rows], "doc_id long, text string, toxic int")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows[:400]] + [(0, 1), (None, 1), (599, None)], "doc_id long, toxic int")
     model = toxicity.fit(docs, labels)
-    got = docs.unionAll(spark.createDataFrame([(700, None), (701, ""), (702, "You IDIOT!")], docs.schema)).select("doc_id", toxicity.toxicity(F.col("text"), model).alias("p")).select("doc_id", "p.*").toPandas().set_index("doc_id")
+    got = docs.unionAll(spark.createDataFrame([(700, None, 1), (701, "", 1), (702, "You VASK!", 1), (703, "tuffle " * 50_000, 1)], docs.schema)).select("doc_id", toxicity.toxicity(F.col("text"), model).alias("p")).select("doc_id", "p.*").toPandas().set_index("doc_id")
     assert all((got.toxic[r[0]] >= 0.3) == r[2] for r in rows[400:])
-    assert got.toxic[[700, 701]].max() < 0.3 <= got.toxic[702] and got.insult[702] > 0.5 > got.contempt[702]
+    assert got.toxic[[700, 701]].max() < 0.3 <= got.toxic[[702, 703]].min()
+    kinds = got.loc[[702, 703], toxicity.KINDS].to_numpy()
+    assert (kinds.max(axis=1) > 0.5).all() and kinds[0].argmax() != kinds[1].argmax()
     none = toxicity.fit(docs, labels.limit(0))
     assert docs.select(toxicity.toxicity(F.col("text"), none).alias("p")).agg(F.max("p.toxic")).first()[0] == 0
 
@@ -65,14 +67,20 @@ def test_raking_meets_all_targets(spark):
     cells = spark.createDataFrame([(s, g, 100 * (1 + i) * (2 + j)) for i, s in enumerate("abc") for j, g in enumerate("xy")], "source string, lang string, tokens long")
     share = lambda name, values: spark.createDataFrame(list(values.items()), f"{name} string, share double")
     targets = {"source": {"a": 0.25, "b": 0.35, "c": 0.4}, "lang": {"x": 0.45, "y": 0.55}}
-    rows = mixing.rake(cells, {m: share(m, t) for m, t in targets.items()}, keep=0.4, rounds=40, tolerance=1e-6).collect()
+    rows = mixing.rake(cells, {m: share(m, t) for m, t in targets.items()}, rounds=40, tolerance=1e-6).collect()
     total = sum(r["tokens"] * r["probability"] for r in rows)
-    assert total == pytest.approx(0.4 * sum(r["tokens"] for r in rows), rel=1e-3)
+    assert max(r["probability"] for r in rows) == pytest.approx(1)
     for margin, wanted in targets.items():
         for value, aim in wanted.items():
             assert sum(r["tokens"] * r["probability"] for r in rows if r[margin] == value) / total == pytest.approx(aim, rel=1e-3)
 
 
+def test_a_corpus_that_meets_its_targets_is_kept_whole(spark):
+    cells = spark.createDataFrame([(s, n) for s, n in zip("abcd", (10, 20, 30, 40))], "source string, tokens long")
+    met = spark.createDataFrame([(s, n / 100) for s, n in zip("abcd", (10, 20, 30, 40))], "source string, share double")
+    assert {r["probability"] for r in mixing.rake(cells, {"source": met}).collect()} == {1.0}
+
+
 def test_mixture_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None, 1), (2, "", "en", "a", 1), (None, "some words", "en", "a", 1), (3, "more words here", None, "b", 1)] * 2, "doc_id long, text string, lang string, source string, tokens int")
     rows = mixing.mix(docs).collect()
