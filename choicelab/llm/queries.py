@@ -19,9 +19,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight shards of all documents: counts at most one apart, equal texts together as far as they fit."""
+    """Eight shards of all documents: counts at most one apart, equal texts together as far as they fit, related ones if they can."""
     nodes = stage(sharding.text_nodes(read(spark, data_dir, "documents")), "text_nodes")
-    return sharding.assign_shards(nodes, nodes.select("doc_id", "link")).select(
+    return sharding.assign_shards(nodes.drop("related"), sharding.text_links(nodes)).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

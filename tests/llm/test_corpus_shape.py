@@ -118,6 +118,25 @@ def test_documents_with_several_links_follow_their_neighbours(spark):
     assert sum(len(s) > 1 for s in where.values()) <= 16
 
 
+def test_rounds_cut_fewer_links_of_the_documents(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    nodes = stage(sharding.text_nodes(read(spark, data_dir, "documents")), "nodes")
+    links = stage(sharding.text_links(nodes), "links")
+
+    def cut(labels):
+        spread = links.join(labels.select("doc_id", "label"), "doc_id").groupBy("link", "label").count().groupBy("link").agg(
+            (F.sum("count") - F.max("count")).alias("away"))
+        return spread.agg(F.sum("away")).first()[0]
+
+    capacity = nodes.count() // 8
+    before, after = (cut(sharding.propagate(links, 8, capacity, rounds)) for rounds in (0, 5))
+    assert before >= 100 and after <= before / 2
+    where = {}
+    for r in queries.document_shards(spark, data_dir).join(nodes.select("doc_id", "link"), "doc_id").collect():
+        where.setdefault(r["link"], set()).add(r["shard"])
+    assert sum(len(s) > 1 for s in where.values()) <= 8
+
+
 def test_pipeline_steps_on_odd_rows(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     docs = read(spark, data_dir, "documents").withColumns({c: F.lit(1) for c in ("label", "link", "fp", "words", "shard", "topic")})
