@@ -59,7 +59,7 @@ def sample_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def add_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each document's shard; rows that repeat an id share one, rows without an id go by their text."""
     nodes = stage(sharding.text_nodes(docs.where("doc_id is not null")).dropDuplicates(["doc_id"]), "text_nodes")
-    shards = sharding.assign_shards(nodes, nodes.select("doc_id", "link"), SHARDS).select("doc_id", "shard")
+    shards = sharding.assign_shards(nodes.drop("related"), sharding.text_links(nodes), SHARDS).select("doc_id", "shard")
     others = [c for c in docs.columns if c != "shard"]
     return docs.select(others).join(stage(shards, "shards").hint("merge"), "doc_id", "left").select(
         *others, F.coalesce("shard", F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int")).alias("shard"))
