@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from choicelab.operators import automation as au
+from choicelab.operators.uploads import LEAD_FIELDS, lead_rows
 from choicelab.sources.store import append, materialize, read_if_exists
 
 RESULT_COLS = ["batch_id", "position", "run_id", "entity_id", "as_of", "status", "error_type",
@@ -153,6 +154,10 @@ class RunTables:
     def rejected(self) -> str:
         return f"{self.root}/rejected_batches"
 
+    @property
+    def rejected_uploads(self) -> str:
+        return f"{self.root}/rejected_uploads"
+
     def staging(self, token: str) -> str:
         return f"{self.root}/_staging/{token}"
 
@@ -212,6 +217,23 @@ def run_lead_automation(batches: DataFrame, tables: RunTables, token: str,
     return run_leads(leads, arrival_dates(batches), tables, token, config)
 
 
+def run_upload_automation(uploads: DataFrame, tables: RunTables, token: str,
+                          config: au.AutomationConfig | None = None) -> DataFrame:
+    """Run the leads of all faultless CSV uploads through the automation, each upload as one run.
+
+    Rejected uploads are stored with an error per faulty line. In the result and all
+    tables, ``batch_id`` is the upload and ``position`` its line. Leads ask for no e-mail.
+    """
+    rows = materialize(lead_rows(uploads), tables.staging(token) + "_lines")
+    _append_new(rows.filter("error is not null").select("upload_id", "line_no", "uploaded_at", "error"),
+                tables.rejected_uploads, ["upload_id", "line_no"])
+    leads = rows.filter("accepted").select(
+        F.col("upload_id").alias("batch_id"), F.col("line_no").alias("position"),
+        F.concat(F.lit("upload_"), F.col("upload_id")).alias("run_id"), F.col("uploaded_at").alias("received_at"),
+        F.to_date("uploaded_at").alias("as_of"), F.to_json(F.struct(*LEAD_FIELDS, F.lit(False).alias("request_email"))).alias("lead"))
+    return run_leads(leads, date_range(uploads, F.to_date("uploaded_at")), tables, token, config)
+
+
 def run_leads(leads: DataFrame, dates: tuple, tables: RunTables, token: str,
               config: au.AutomationConfig | None = None) -> DataFrame:
     """Process leads that arrived from the first to the last of ``dates`` and write every table of the automation."""

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from choicelab.functions.ranking import key_rank
 
 FIELDS = ["entity_id", "company", "role", "source", "signup_date", "request_email"]
+#: What the automation reads of an upload.
+LEAD_FIELDS = FIELDS[:5]
 # Commas followed by an even number of double quotes up to the end of the line lie outside quotes.
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 DATE_SHAPE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})?$"
@@ -57,6 +59,34 @@ def validate(uploads: DataFrame) -> DataFrame:
             .withColumn("upload_accepted", F.col("_bad") == 0).drop("_bad"))
 
 
+def lead_rows(uploads: DataFrame) -> DataFrame:
+    """One row per data line of each upload as the automation takes it: its fields, ``error`` (null when valid) and ``accepted``.
+
+    More lenient on width than ``validate``, and strict on names: the header is the upload's
+    lowest line, a byte-order mark stays part of the first name, and a line may end early if all
+    ``LEAD_FIELDS`` of the header are there. Fields that the header lacks are ''. Only
+    empty lines are skipped. An upload with a faulty line is rejected whole; one
+    without data lines has a single row, without ``line_no``, that says so.
+    """
+    lines = uploads.withColumn("_text", F.regexp_replace("line", r"\r$", ""))
+    headers = lines.groupBy("upload_id").agg(F.min(F.struct("line_no", "_text")).alias("_h"), F.min("uploaded_at").alias("_at")).select(
+        "upload_id", "_at", F.col("_h.line_no").alias("_first"), _fields(F.col("_h._text")).alias("_header"))
+    data = lines.filter("_text != ''").select("upload_id", "line_no", "uploaded_at", _fields(F.col("_text")).alias("_values"))
+    rows = headers.join(data.withColumnRenamed("upload_id", "_id"), (F.col("upload_id") == F.col("_id")) & (F.col("line_no") > F.col("_first")), "left")
+    at = {f: (F.size("_header") - F.array_position(F.reverse("_header"), f)).cast("int") for f in LEAD_FIELDS}
+    value = {f: F.when(F.array_contains("_header", f), F.get("_values", at[f])).otherwise("") for f in LEAD_FIELDS}
+    short = F.exists(F.array(*value.values()), lambda v: v.isNull())
+    error = (F.when(F.col("line_no").isNull(), "upload has no data lines")
+             .when(F.size("_values") > F.size("_header"), "more fields than the header")
+             .when(short, "line ends before a column of the lead")
+             .when(value["entity_id"] == "", "entity_id is empty or missing")
+             .when(~value["signup_date"].rlike(DATE_SHAPE), "signup_date is not yyyy-mm-dd"))
+    checked = rows.select("upload_id", "line_no", F.coalesce("uploaded_at", "_at").alias("uploaded_at"),
+                          *[v.alias(f) for f, v in value.items()], error.alias("error"))
+    rejected = checked.filter("error is not null").select("upload_id", F.lit(False).alias("_ok")).distinct()
+    return checked.join(rejected, "upload_id", "left").withColumn("accepted", F.coalesce("_ok", F.lit(True))).drop("_ok")
+
+
 def upload_verdicts(uploads: DataFrame, checked: DataFrame) -> DataFrame:
     """One row per upload: accepted, data rows and its error messages; uploads without data rows are rejected."""
     sizes = checked.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -86,6 +86,18 @@ def lead_automation_run(spark: SparkSession, data_dir: str, folder: str | None =
     return ld.run_lead_automation(_batches(spark, data_dir), tables, uuid.uuid4().hex).select(*ld.RESULT_COLS)
 
 
+def upload_automation_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Validate operators' CSV uploads, reject faulty ones whole, and run the others through the lead automation.
+
+    All automation tables, and the rejected uploads with their errors, are kept under ``folder``. A rerun
+    returns the same rows and stores nothing twice.
+    """
+    tables = ld.RunTables(folder or _own_folder(spark, "upload_automation_run", data_dir))
+    results = ld.run_upload_automation(read_table(spark, data_dir, "lead_uploads"), tables, uuid.uuid4().hex)
+    return results.select(F.col("batch_id").alias("upload_id"), F.col("position").alias("line_no"), "run_id", "entity_id",
+                          "as_of", "action", "rule_matched", "permission", "inserted")
+
+
 def automation_dry_run(spark: SparkSession, data_dir: str, shadow_rules: list[au.Rule] | None = None) -> DataFrame:
     """What each run would do under production and shadow rules; nothing is deduplicated or stored."""
     rules = shadow_rules if shadow_rules is not None else _without("low_value_old")
