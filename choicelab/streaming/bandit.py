@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from choicelab.operators import bandit as bd
 from choicelab.session import ensure_utc
 from choicelab.sources.tables import SCHEMAS
-from choicelab.streaming.sink import EpochTables, new_attempt, source_path
+from choicelab.streaming.sink import EpochTables, new_attempt, read_files
 
 
 def process_micro_batch(batch: DataFrame, epoch_id: int, tables: EpochTables, policy_id: str) -> None:
@@ -25,12 +25,11 @@ def process_micro_batch(batch: DataFrame, epoch_id: int, tables: EpochTables, po
 
 
 def run(spark: SparkSession, outcomes_path: str, root: str, checkpoint: str,
-        policy_id: str = "epsilon_greedy", files_per_trigger: int = 1) -> EpochTables:
+        policy_id: str = "epsilon_greedy", files_per_trigger: int | None = None) -> EpochTables:
     """Fold every not yet processed outcome file into the stored feedback sums, then stop."""
     tables = EpochTables(root)
     ensure_utc(spark)
-    stream = (spark.readStream.schema(SCHEMAS["outcome_log"])
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path(outcomes_path)))
+    stream = read_files(spark, outcomes_path, SCHEMAS["outcome_log"], files_per_trigger)
     query = (stream.writeStream
              .foreachBatch(lambda df, epoch_id: process_micro_batch(df, epoch_id, tables, policy_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -16,7 +16,7 @@ from choicelab.operators import automation as au
 from choicelab.operators import leads as ld
 from choicelab.session import ensure_utc
 from choicelab.sources.tables import SCHEMAS
-from choicelab.streaming.sink import EpochTables, new_attempt, source_path
+from choicelab.streaming.sink import EpochTables, new_attempt, read_files
 
 RESULTS = "lead_results"
 
@@ -55,13 +55,12 @@ def process_micro_batch(batch: DataFrame, epoch_id: int, tables: EpochTables,
 
 
 def run(spark: SparkSession, batches_path: str, root: str, checkpoint: str,
-        config: au.AutomationConfig | None = None, files_per_trigger: int = 1) -> EpochTables:
+        config: au.AutomationConfig | None = None, files_per_trigger: int | None = None) -> EpochTables:
     """Process every landed lead-batch file not yet processed, then stop."""
     config = config or au.AutomationConfig()
     tables = EpochTables(root)
     ensure_utc(spark)
-    stream = (spark.readStream.schema(SCHEMAS["lead_batches"])
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path(batches_path)))
+    stream = read_files(spark, batches_path, SCHEMAS["lead_batches"], files_per_trigger)
     query = (stream.writeStream
              .foreachBatch(lambda df, epoch_id: process_micro_batch(df, epoch_id, tables, config))
              .option("checkpointLocation", checkpoint)

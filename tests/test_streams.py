@@ -47,9 +47,9 @@ def test_lead_stream_survives_restart_and_matches_batch(spark, sf0001):
     for i, p in enumerate(parts[:2]):
         _publish((p[0], os.path.join(landing, os.path.basename(p[1]))), 1_000_000 + i)
     root, ckpt = os.path.join(work, "tables"), os.path.join(work, "checkpoint")
-    sld.run(spark, landing, root, ckpt)
+    sld.run(spark, landing, root, ckpt, files_per_trigger=1)
     _publish((parts[2][0], os.path.join(landing, os.path.basename(parts[2][1]))), 1_000_010)
-    tables = sld.run(spark, landing, root, ckpt)
+    tables = sld.run(spark, landing, root, ckpt, files_per_trigger=1)
     streamed = normalized(sld.results(spark, tables).collect())
     batch = normalized(automation.lead_automation_run(spark, sf0001).collect())
     assert streamed == batch
@@ -64,7 +64,7 @@ def test_bandit_stream_independent_of_micro_batches(spark, sf0001):
     outcomes = read_table(spark, sf0001, "outcome_log")
     for i, p in enumerate(_land(outcomes, work, "outcomes", 4, "outcome_id")):
         _publish((p[0], os.path.join(landing, os.path.basename(p[1]))), 2_000_000 + i)
-    tables = sbd.run(spark, landing, os.path.join(work, "tables"), os.path.join(work, "checkpoint"))
+    tables = sbd.run(spark, landing, os.path.join(work, "tables"), os.path.join(work, "checkpoint"), files_per_trigger=1)
     warm = bd.warm_start(read_table(spark, sf0001, "interactions"))
     streamed = normalized(sbd.current_state(spark, warm, tables).collect())
     feedback, _ = bd.feedback_rows(outcomes)
@@ -89,6 +89,15 @@ def test_event_rate_stream_matches_batch_after_restart(spark, sf0001):
     assert streamed == batch
 
 
+def test_small_files_share_a_micro_batch(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="small-files-")
+    events = read_table(spark, sf0001, "run_events")
+    events.repartition(12).write.parquet(os.path.join(work, "landing"))
+    rates = tel.event_rates(spark, os.path.join(work, "landing"), os.path.join(work, "tables"), os.path.join(work, "checkpoint"))
+    assert rates.agg(F.sum("events")).first()[0] == 5 * events.count()  # windows of five minutes, one a minute
+    assert spark.read.parquet(os.path.join(work, "tables", "_commits")).agg(F.max("epoch")).first()[0] < 3
+
+
 def test_run_progress_counts_late_events_in_any_order(spark):
     # Made-up telemetry: one event arrives five days late, one is delivered twice, one run is known from a late event only.
     at = lambda day: dt.datetime(2026, 1, day, 12)
