@@ -96,22 +96,22 @@ def unwrap_leads(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
         "batch_id", "run_id", "received_at", F.lit("body is not valid JSON").alias("error"))
     # The variant decides which array is used and which elements are objects;
     # the text of each element is taken as written, keeping its key order.
-    leads_arr = F.try_variant_get(F.col("_v"), "$.leads", "array<variant>")
-    ents_arr = F.try_variant_get(F.col("_v"), "$.entities", "array<variant>")
-    texts = F.from_json("body", "struct<leads:array<string>,entities:array<string>>")
-    use_leads = leads_arr.isNotNull()
-    chosen = F.when(use_leads, leads_arr).otherwise(ents_arr)
-    chosen_text = F.when(use_leads, texts["leads"]).otherwise(texts["entities"])
-    exploded = (parsed.filter(F.col("_v").isNotNull())
-                .select("batch_id", "run_id", "received_at", chosen_text.alias("_texts"),
-                        F.posexplode(chosen).alias("position", "_elem")))
+    arrays = parsed.filter(F.col("_v").isNotNull()).select(
+        "batch_id", "run_id", "received_at", F.try_variant_get("_v", "$.leads", "array<variant>").alias("_leads"),
+        F.try_variant_get("_v", "$.entities", "array<variant>").alias("_entities"),
+        F.from_json("body", "struct<leads:array<string>,entities:array<string>>").alias("_written"))
+    use_leads = F.col("_leads").isNotNull()
+    chosen = arrays.select("batch_id", "run_id", "received_at", F.when(use_leads, F.col("_leads")).otherwise(F.col("_entities")).alias("_elems"),
+                           F.when(use_leads, F.col("_written.leads")).otherwise(F.col("_written.entities")).alias("_texts"))
+    # Texts travel with their elements: a payload of many leads is not repeated for each.
+    pairs = F.when(F.size("_elems") > 0, F.transform("_elems", lambda e, i: F.struct(e.alias("elem"), F.get("_texts", i).alias("text"))))
+    exploded = chosen.select("batch_id", "run_id", "received_at", F.posexplode(pairs).alias("position", "_pair"))
     leads = (exploded
-             .filter(F.schema_of_variant("_elem").startswith("OBJECT"))
+             .filter(F.schema_of_variant("_pair.elem").startswith("OBJECT"))
              .select("batch_id", F.col("position").cast("int").alias("position"), "run_id",
                      "received_at", F.to_date("received_at").alias("as_of"),
-                     F.coalesce(F.element_at("_texts", F.col("position") + 1),
-                                F.to_json("_elem")).alias("lead"),
-                     F.col("_elem").alias("lead_variant")))
+                     F.coalesce(F.col("_pair.text"), F.to_json("_pair.elem")).alias("lead"),
+                     F.col("_pair.elem").alias("lead_variant")))
     return leads, rejected
 
 
@@ -137,61 +137,64 @@ def enrich(leads: DataFrame, lead_col: str = "lead", as_of_col: str = "as_of") -
     """
     if "lead_variant" not in leads.columns:
         leads = leads.withColumn("lead_variant", F.parse_json(F.col(lead_col)))
-    v = F.col("lead_variant")
+    # Each step reads columns of the one before, so that no value is looked up or parsed twice.
     keys = ["entity_id", "company", "role", "source", "signup_date", "request_email"]
-    present = {k: _key(v, k) for k in keys}
+    found = leads.select("*", *[_key(F.col("lead_variant"), k).alias(f"_{k}") for k in keys])
+    present = {k: F.col(f"_{k}") for k in keys}
     explicit_null = F.lit(False)
     for k in keys:
         explicit_null = explicit_null | F.coalesce(F.is_variant_null(present[k]), F.lit(False))
 
+    def text(k: str, default: str) -> Column:
+        return F.coalesce(_as_text(present[k]), F.lit(default))
+
     email_v = present["request_email"]
-    email_type = F.schema_of_variant(email_v)
-    email_text = F.lower(_as_text(email_v))
-    email_num = F.try_variant_get(email_v, "$", "double")
-    email = (F.when(email_v.isNull(), F.lit(False))
-             .when(email_type == "BOOLEAN", F.try_variant_get(email_v, "$", "boolean"))
+    read = found.select(
+        *[c for c in leads.columns if c != "lead_variant"], explicit_null.alias("_null"),
+        F.when(present["entity_id"].isNull(), F.lit("unknown")).otherwise(_as_text(present["entity_id"])).alias("raw_entity_id"),
+        text("entity_id", "unknown").alias("_id"), text("company", "").alias("_company"), text("role", "").alias("_role"),
+        text("source", "").alias("_source"), text("signup_date", "").alias("_signup"), email_v.alias("_email"),
+        F.schema_of_variant(email_v).alias("_email_type"), F.lower(_as_text(email_v)).alias("_email_text"),
+        F.try_variant_get(email_v, "$", "double").alias("_email_num"))
+
+    email_type, email_text, email_num = F.col("_email_type"), F.col("_email_text"), F.col("_email_num")
+    email = (F.when(F.col("_email").isNull(), F.lit(False))
+             .when(email_type == "BOOLEAN", F.try_variant_get("_email", "$", "boolean"))
              .when(email_type == "STRING",
                    F.when(email_text.isin(TRUE_WORDS), F.lit(True))
                    .when(email_text.isin(FALSE_WORDS), F.lit(False)))
              .when(email_num == 1, F.lit(True))
              .when(email_num == 0, F.lit(False)))
-
-    def text(k: str, default: str) -> Column:
-        return F.coalesce(_as_text(present[k]), F.lit(default))
-
-    company, role, source = text("company", ""), text("role", ""), text("source", "")
-    signup = text("signup_date", "")
-    as_of = F.col(as_of_col)
-
+    company, role, source, signup = (F.col(f"_{k}") for k in ("company", "role", "source", "signup"))
     size = _lookup(COMPANY_SIZES, F.replace(F.lower(company), F.lit(" "), F.lit("")), "unknown")
     shaped = signup.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
     signup_day = F.when(shaped, F.try_to_date(signup, "yyyy-M-d"))
-    days = F.coalesce(F.datediff(as_of, signup_day), F.lit(999))
-    tier = _lookup(SOURCE_TIERS, source, "low")
+    rated = read.select(
+        "*", email.alias("_asks"), size.alias("_size"), _lookup(SOURCE_TIERS, source, "low").alias("_tier"),
+        F.coalesce(F.datediff(F.col(as_of_col), signup_day), F.lit(999)).alias("_days"))
+
+    days, tier, size = F.col("_days"), F.col("_tier"), F.col("_size")
     day_points = (F.when(days <= 7, 30).when(days <= 30, 20).when(days <= 90, 10).otherwise(0))
     score = F.least(F.lit(100), _lookup(ROLE_POINTS, F.lower(role), 5)
                     + _lookup(TIER_POINTS, tier, 0) + day_points + _lookup(SIZE_POINTS, size, 0))
     missing = (company == "") | (role == "") | (signup == "")
-
-    failed = explicit_null | email.isNull()
-    ok = ~failed
+    failed = F.col("_null") | F.col("_asks").isNull()
 
     def keep(c: Column) -> Column:
-        return F.when(ok, c)
+        return F.when(~failed, c)
 
-    return leads.select(
+    return rated.select(
         *[c for c in leads.columns if c != "lead_variant"],
-        F.when(present["entity_id"].isNull(), F.lit("unknown"))
-        .otherwise(_as_text(present["entity_id"])).alias("raw_entity_id"),
-        keep(text("entity_id", "unknown")).alias("entity_id"),
-        keep(email).alias("request_email"),
+        "raw_entity_id",
+        keep(F.col("_id")).alias("entity_id"),
+        keep(F.col("_asks")).alias("request_email"),
         keep(missing).alias("has_missing_fields"),
         keep(size).alias("company_size_bucket"),
         keep(days).cast("int").alias("days_since_signup"),
         keep(tier).alias("source_quality_tier"),
         keep(score).cast("int").alias("lead_score"),
         F.when(failed, F.lit("enrichment_error")).alias("error_type"),
-        F.when(explicit_null, F.lit("a lead field is null"))
+        F.when(F.col("_null"), F.lit("a lead field is null"))
         .when(failed, F.lit("request_email is not a boolean")).alias("error_message"),
     )
 

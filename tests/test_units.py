@@ -157,3 +157,9 @@ def test_candidates_of_a_user_without_any_rating_have_no_mean(spark):
     test = spark.createDataFrame([(1, 5, 1.0, 2), (3, 5, 1.0, 2)], schema)
     got = {r.user_id: r.user_avg_rating for r in md.candidate_features(train, test).collect()}
     assert got == {1: None, 3: 0.0}
+
+
+def test_enriching_a_lead_looks_its_fields_up_once(spark):
+    leads = spark.sql("""select current_date() as as_of, '{"entity_id": "made-up"}' as lead""")
+    plan = au.enrich(leads)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.company") <= 2
