@@ -1,5 +1,7 @@
 """Laws of the learned and randomised jobs, which have no single exact answer."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +93,15 @@ def test_group_gradients_equal_those_of_all_pairs_of_rows():
         assert np.allclose(want, [gradient[u], hessian[u]])
 
 
+def test_gradients_of_a_user_with_many_groups_take_little_memory():
+    rng = np.random.default_rng(5)
+    grade = rng.integers(0, 6, size=(1, 3000)).astype(float)
+    tracemalloc.start()
+    lr.group_gradients(rng.normal(size=grade.shape), grade, np.ones(grade.shape))
+    assert tracemalloc.get_traced_memory()[1] < 8e6
+    tracemalloc.stop()
+
+
 def test_discounts_of_very_long_lists():
     ranks = np.arange(1, 2_000_001)
     assert np.interp(2_000_000, lr.RANKS, lr.SUMS) == pytest.approx((1 / np.log2(1.0 + ranks)).sum(), rel=1e-6)
