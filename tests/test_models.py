@@ -262,6 +262,16 @@ def test_epsilon_greedy_laws(spark, sf0001, inter):
         bd.rank(inter, state, epsilon=0.2)
 
 
+def test_attributions_are_computed_once_for_rows_between_the_same_thresholds(spark):
+    tree = {"weight": 1.0, "thresholds": {0: np.array([2.0])}, "leaves": [(1.0, [(0, 2.0, True, 0.25)]), (5.0, [(0, 2.0, False, 0.75)])]}
+    rows = spark.range(4000).selectExpr("cast(id % 4 as double) + 1 as a", "0.0 as b")
+    found = at.mean_abs_attribution(rows, [tree], ["a", "b"])
+    # The mean is 4: two quarters of the rows lie 3 below it, the others 1 above.
+    assert {r["feature"]: round(r["mean_abs_shap"], 9) for r in found.collect()} == {"a": 2.0, "b": 0.0}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("MapInPandas"):]
+
+
 def test_tree_shap_local_accuracy(spark, sf0001):
     rows = _training_rows(spark, sf0001).limit(300).cache()
     model = bo.fit_regression(rows, "rating", n_trees=10)
