@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,8 +38,9 @@ REVIEW_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()), T.Struct
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(line, text) for every line of the files at ``path``, numbered from 1 in file order."""
-    rdd = spark.sparkContext.textFile(path).zipWithIndex().map(lambda t: (t[1] + 1, t[0]))
+    """(line, text) for every line of the files at ``path``, numbered from 1 through the files in order of their names."""
+    names = sorted(unquote(name) for name in spark.read.text(path).inputFiles())
+    rdd = spark.sparkContext.textFile(",".join(names) or path).zipWithIndex().map(lambda t: (t[1] + 1, t[0]))
     return spark.createDataFrame(rdd, "line long, text string")
 
 
