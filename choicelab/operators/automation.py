@@ -139,8 +139,8 @@ def enrich(leads: DataFrame, lead_col: str = "lead", as_of_col: str = "as_of") -
         leads = leads.withColumn("lead_variant", F.parse_json(F.col(lead_col)))
     # Each step reads columns of the one before, so that no value is looked up or parsed twice.
     keys = ["entity_id", "company", "role", "source", "signup_date", "request_email"]
-    found = leads.select("*", *[_key(F.col("lead_variant"), k).alias(f"_{k}") for k in keys])
-    present = {k: F.col(f"_{k}") for k in keys}
+    found = leads.select("*", *[_key(F.col("lead_variant"), k).alias(f"_lead_{k}") for k in keys])
+    present = {k: F.col(f"_lead_{k}") for k in keys}
     explicit_null = F.lit(False)
     for k in keys:
         explicit_null = explicit_null | F.coalesce(F.is_variant_null(present[k]), F.lit(False))
@@ -150,35 +150,35 @@ def enrich(leads: DataFrame, lead_col: str = "lead", as_of_col: str = "as_of") -
 
     email_v = present["request_email"]
     read = found.select(
-        *[c for c in leads.columns if c != "lead_variant"], explicit_null.alias("_null"),
+        *[c for c in leads.columns if c != "lead_variant"], explicit_null.alias("_lead_null"),
         F.when(present["entity_id"].isNull(), F.lit("unknown")).otherwise(_as_text(present["entity_id"])).alias("raw_entity_id"),
-        text("entity_id", "unknown").alias("_id"), text("company", "").alias("_company"), text("role", "").alias("_role"),
-        text("source", "").alias("_source"), text("signup_date", "").alias("_signup"), email_v.alias("_email"),
-        F.schema_of_variant(email_v).alias("_email_type"), F.lower(_as_text(email_v)).alias("_email_text"),
-        F.try_variant_get(email_v, "$", "double").alias("_email_num"))
-
-    email_type, email_text, email_num = F.col("_email_type"), F.col("_email_text"), F.col("_email_num")
-    email = (F.when(F.col("_email").isNull(), F.lit(False))
-             .when(email_type == "BOOLEAN", F.try_variant_get("_email", "$", "boolean"))
+        text("entity_id", "unknown").alias("_lead_id"), text("company", "").alias("_lead_company"), text("role", "").alias("_lead_role"),
+        text("source", "").alias("_lead_source"), text("signup_date", "").alias("_lead_signup"), email_v.alias("_lead_email"),
+        F.schema_of_variant(email_v).alias("_lead_email_type"), F.lower(_as_text(email_v)).alias("_lead_email_text"),
+        F.try_variant_get(email_v, "$", "double").alias("_lead_email_num"))
+
+    email_type, email_text, email_num = F.col("_lead_email_type"), F.col("_lead_email_text"), F.col("_lead_email_num")
+    email = (F.when(F.col("_lead_email").isNull(), F.lit(False))
+             .when(email_type == "BOOLEAN", F.try_variant_get("_lead_email", "$", "boolean"))
              .when(email_type == "STRING",
                    F.when(email_text.isin(TRUE_WORDS), F.lit(True))
                    .when(email_text.isin(FALSE_WORDS), F.lit(False)))
              .when(email_num == 1, F.lit(True))
              .when(email_num == 0, F.lit(False)))
-    company, role, source, signup = (F.col(f"_{k}") for k in ("company", "role", "source", "signup"))
+    company, role, source, signup = (F.col(f"_lead_{k}") for k in ("company", "role", "source", "signup"))
     size = _lookup(COMPANY_SIZES, F.replace(F.lower(company), F.lit(" "), F.lit("")), "unknown")
     shaped = signup.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
     signup_day = F.when(shaped, F.try_to_date(signup, "yyyy-M-d"))
     rated = read.select(
-        "*", email.alias("_asks"), size.alias("_size"), _lookup(SOURCE_TIERS, source, "low").alias("_tier"),
-        F.coalesce(F.datediff(F.col(as_of_col), signup_day), F.lit(999)).alias("_days"))
+        "*", email.alias("_lead_asks"), size.alias("_lead_size"), _lookup(SOURCE_TIERS, source, "low").alias("_lead_tier"),
+        F.coalesce(F.datediff(F.col(as_of_col), signup_day), F.lit(999)).alias("_lead_days"))
 
-    days, tier, size = F.col("_days"), F.col("_tier"), F.col("_size")
+    days, tier, size = F.col("_lead_days"), F.col("_lead_tier"), F.col("_lead_size")
     day_points = (F.when(days <= 7, 30).when(days <= 30, 20).when(days <= 90, 10).otherwise(0))
     score = F.least(F.lit(100), _lookup(ROLE_POINTS, F.lower(role), 5)
                     + _lookup(TIER_POINTS, tier, 0) + day_points + _lookup(SIZE_POINTS, size, 0))
     missing = (company == "") | (role == "") | (signup == "")
-    failed = F.col("_null") | F.col("_asks").isNull()
+    failed = F.col("_lead_null") | F.col("_lead_asks").isNull()
 
     def keep(c: Column) -> Column:
         return F.when(~failed, c)
@@ -186,15 +186,15 @@ def enrich(leads: DataFrame, lead_col: str = "lead", as_of_col: str = "as_of") -
     return rated.select(
         *[c for c in leads.columns if c != "lead_variant"],
         "raw_entity_id",
-        keep(F.col("_id")).alias("entity_id"),
-        keep(F.col("_asks")).alias("request_email"),
+        keep(F.col("_lead_id")).alias("entity_id"),
+        keep(F.col("_lead_asks")).alias("request_email"),
         keep(missing).alias("has_missing_fields"),
         keep(size).alias("company_size_bucket"),
         keep(days).cast("int").alias("days_since_signup"),
         keep(tier).alias("source_quality_tier"),
         keep(score).cast("int").alias("lead_score"),
         F.when(failed, F.lit("enrichment_error")).alias("error_type"),
-        F.when(F.col("_null"), F.lit("a lead field is null"))
+        F.when(F.col("_lead_null"), F.lit("a lead field is null"))
         .when(failed, F.lit("request_email is not a boolean")).alias("error_message"),
     )
 
