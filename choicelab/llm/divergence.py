@@ -5,9 +5,11 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,12 @@ HELD = 500_000
 TERMS, SOURCES = 2048, 128
 
 
-def _is_marked(held: bytes, lang: str, prefix: bytes) -> int:
-    mark = zlib.crc32(prefix, zlib.crc32(lang.encode())) % FILTER_BITS
-    return held[mark >> 3] >> (mark & 7) & 1
+def _marked(terms: Counter, lang: str, used: tuple[int, bytes]) -> list[bytes]:
+    """Those of a language's ``terms`` whose prefixes are in use."""
+    length, held = used
+    start = zlib.crc32(lang.encode())
+    marks = np.fromiter((zlib.crc32(t[:length], start) for t in terms), np.int64, len(terms)) % FILTER_BITS
+    return list(compress(terms, (np.frombuffer(held, np.uint8)[marks >> 3] >> (marks & 7) & 1).tolist()))
 
 
 def _prefix_filter(prefixes: DataFrame) -> bytes:
@@ -47,20 +52,25 @@ def _count(docs: DataFrame, keys: list[str], length: int | None, used: tuple[int
     """
     shared = docs.sparkSession.sparkContext.broadcast(used)
 
-    def rows(found: dict[tuple, Counter]) -> pd.DataFrame:
-        past = shared.value
-        out = [(*key, term, n) for key, terms in found.items() for term, n in terms.items()
-               if past is None or _is_marked(past[1], key[0], term[:past[0]])]
-        return pd.DataFrame(out, columns=[*keys, "term", "n"])
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(found: dict[tuple, Counter]) -> pa.RecordBatch:
+        names, terms, counts = [[pa.array([], pa.string())] for _ in keys], [], []
+        for key, here in found.items():
+            sent = list(here) if shared.value is None else _marked(here, key[0], shared.value)
+            for column, value in zip(names, key):
+                column.append(pa.repeat(pa.scalar(value, pa.string()), len(sent)))
+            terms += sent
+            counts += map(here.__getitem__, sent)
+        return pa.RecordBatch.from_arrays([*map(pa.concat_arrays, names), pa.array(terms, pa.binary()), pa.array(counts, pa.int64())],
+                                          [*keys, "term", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = {}, 0
         for batch in batches:
-            for text, *key in batch[["text", *keys]].itertuples(index=False, name=None):
+            for text, *key in zip(*[batch.column(c).to_pylist() for c in ("text", *keys)]):
                 terms = text.translate(LETTERS).split()
                 here = found.setdefault(tuple(key), Counter())
                 held -= len(here)
-                here.update(terms if length is None else {t[:length] for t in terms})
+                here.update(terms if length is None else {t[:length] for t in set(terms)})
                 held += len(here)
                 if held > HELD:
                     yield rows(found)
@@ -68,7 +78,7 @@ def _count(docs: DataFrame, keys: list[str], length: int | None, used: tuple[int
         yield rows(found)
 
     schema = "".join(f"{k} string, " for k in keys) + "term binary, n long"
-    return docs.select("text", *keys).mapInPandas(count, schema).groupBy(*keys, "term").agg(F.sum("n").alias("n"))
+    return docs.select("text", *keys).mapInArrow(count, schema).groupBy(*keys, "term").agg(F.sum("n").alias("n"))
 
 
 def kept_terms(docs: DataFrame, min_docs: int, first: int = 4) -> tuple[DataFrame, tuple[int, bytes]]:

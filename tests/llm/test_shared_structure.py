@@ -124,3 +124,10 @@ def test_nearest_neighbours(spark, monkeypatch):
 def test_chi_square_quantile():
     assert neighbours.chi_square_quantile(0.95, 8) == pytest.approx(15.507, abs=1e-3)
     assert neighbours.chi_square_quantile(0.5, 2) == pytest.approx(1.386, abs=1e-3)
+
+
+def test_only_terms_with_prefixes_in_use_are_sent(spark):
+    used = divergence._prefix_filter(spark.createDataFrame([("en", bytearray(b"wort")), ("en", bytearray(b"an"))], "lang string, term binary"))
+    terms = Counter({b"worthy": 3, b"an": 2, b"and": 9, b"rare": 1, b"worth": 1})
+    assert divergence._marked(terms, "en", (4, used)) == [b"worthy", b"an", b"worth"]
+    assert divergence._marked(terms, "de", (4, used)) == []
