@@ -196,6 +196,15 @@ def test_item_clusters_are_lloyd_fixed_points(spark, inter):
     assert np.all(dist[np.arange(len(x)), c] <= dist.min(1) + 1e-6)
 
 
+def test_clustering_deals_few_items_to_few_tasks(spark, monkeypatch):
+    fit, parts = md.KMeans.fit, []
+    monkeypatch.setattr(md.KMeans, "fit", lambda self, points: parts.append(points.rdd.getNumPartitions()) or fit(self, points))
+    items = spark.range(60).selectExpr("id as item_id", "cast(id % 7 as double) as item_avg_rating", "id as item_popularity",
+                                       "0.5D as item_rating_std").repartition(40)
+    assert md.item_clusters(items, starts=2).count() == 60
+    assert parts == [1, 1]
+
+
 def test_svd_singular_values_match_numpy(spark, sf0001, inter):
     got = [r.singular_value for r in models.svd_embeddings(spark, sf0001).orderBy("component").collect()]
     pairs = fa.rating_matrix(inter).collect()
