@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from choicelab.operators import attribution as at
@@ -183,6 +184,14 @@ def test_two_tower_loss_falls_and_orders_pairs(spark, sf0001):
     assert tt.pair_order_accuracy(triples, weights) > 0.5
 
 
+def test_two_tower_epochs_read_one_stored_copy(spark, sf0001):
+    train = ia.train_rows(ia.temporal_split(read_table(spark, sf0001, "interactions"), 5))
+    triples = models.two_tower_training(spark, train, new_job_dir(spark, "tower_test"), epochs=1)[2]
+    assert triples.storageLevel == StorageLevel.NONE
+    assert "Exchange" not in triples._jdf.queryExecution().executedPlan().toString()
+    assert triples.count() == 4 * train.filter(F.col("rating") >= 4).count()
+
+
 def test_item_clusters_are_lloyd_fixed_points(spark, inter):
     labels = md.item_clusters(ia.item_features(inter)).collect()
     feats = {r.item_id: (r.item_avg_rating, float(r.item_popularity), r.item_rating_std)
