@@ -1,5 +1,6 @@
 """Laws of the learned and randomised jobs, which have no single exact answer."""
 
+import sys
 import tracemalloc
 
 import numpy as np
@@ -94,6 +95,21 @@ def test_group_gradients_equal_those_of_all_pairs_of_rows():
         assert np.allclose(want, [gradient[u], hessian[u]])
 
 
+def test_gradients_of_many_users_take_as_many_steps_as_those_of_few():
+    def steps(users):
+        rng, calls = np.random.default_rng(5), []
+        grade = rng.integers(0, 6, size=(users, 30)).astype(float)
+        score, n = rng.normal(size=grade.shape), np.ones(grade.shape)
+        sys.setprofile(lambda frame, event, arg: calls.append(event))
+        try:
+            lr.group_gradients(score, grade, n)
+        finally:
+            sys.setprofile(None)
+        return len(calls)
+
+    assert steps(200) < 1.1 * steps(2)
+
+
 def test_gradients_of_a_user_with_many_groups_take_little_memory():
     rng = np.random.default_rng(5)
     grade = rng.integers(0, 6, size=(1, 3000)).astype(float)
