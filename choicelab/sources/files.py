@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from choicelab.functions.ranking import global_rank
+from choicelab.sources.store import materialize, new_job_dir
 
 RATINGS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
                                T.StructField("rating", T.DoubleType()), T.StructField("ts", T.LongType())])
@@ -50,6 +51,20 @@ def dense_ids(df: DataFrame, key: str, order_col: str, name: str) -> DataFrame:
     return global_rank(firsts, [F.col("_first"), F.col(key)], name).select(key, name)
 
 
+def parsed_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Review JSON lines as (line, user, item, rating, timestamp).
+
+    A gzip file is one task's to read, however large it is. The rows are stored
+    in a form that splits, so that later tasks share them.
+    """
+    parsed = numbered_lines(spark, path).select("line", F.from_json("text", REVIEW_SCHEMA).alias("r")).select(
+        "line", F.col("r.user_id").alias("user"),
+        F.coalesce(F.col("r.parent_asin"), F.col("r.asin"), F.lit("")).alias("item"),
+        F.coalesce(F.col("r.rating"), F.lit(0.0)).alias("rating"),
+        F.coalesce(F.col("r.timestamp"), F.lit(0)).alias("timestamp"))
+    return materialize(parsed, new_job_dir(spark, "parsed_reviews"))
+
+
 def reviews_to_interactions(spark: SparkSession, path: str) -> DataFrame:
     """Review JSON lines to (line, user_id, item_id, rating, timestamp) with dense integer ids.
 
@@ -57,12 +72,7 @@ def reviews_to_interactions(spark: SparkSession, path: str) -> DataFrame:
     or timestamp is 0. User and item strings are numbered 1..n in order of
     first appearance in the file. Every line is kept.
     """
-    lines = numbered_lines(spark, path)
-    parsed = lines.select("line", F.from_json("text", REVIEW_SCHEMA).alias("r")).select(
-        "line", F.col("r.user_id").alias("user"),
-        F.coalesce(F.col("r.parent_asin"), F.col("r.asin"), F.lit("")).alias("item"),
-        F.coalesce(F.col("r.rating"), F.lit(0.0)).alias("rating"),
-        F.coalesce(F.col("r.timestamp"), F.lit(0)).alias("timestamp")).cache()
+    parsed = parsed_reviews(spark, path)
     users = dense_ids(parsed, "user", "line", "user_id")
     items = dense_ids(parsed, "item", "line", "item_id")
     return (parsed.join(users, "user", "left").join(items, "item", "left")

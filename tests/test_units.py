@@ -1,5 +1,6 @@
 """Small exact cases built in the tests, including odd rows (nulls, repeats, ties, hot keys)."""
 
+import gzip
 import math
 
 import pytest
@@ -14,6 +15,7 @@ from choicelab.operators import interactions as ia
 from choicelab.operators import models as md
 from choicelab.operators import offpolicy as op
 from choicelab.operators import rerank as rr
+from choicelab.sources import files
 
 
 def test_running_totals_hot_key_spread_over_partitions(spark):
@@ -163,3 +165,20 @@ def test_enriching_a_lead_looks_its_fields_up_once(spark):
     leads = spark.sql("""select current_date() as as_of, '{"entity_id": "made-up"}' as lead""")
     plan = au.enrich(leads)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("$.company") <= 2
+
+
+def test_rows_of_one_large_review_file_are_shared_by_tasks(spark, tmp_path):
+    # Reviews made up for this test.
+    lines = [f'{{"user_id": "u{i}", "asin": "a{i % 50}", "rating": {i % 5 + 1}.0, "timestamp": {i}}}' for i in range(20_000)]
+    with gzip.open(tmp_path / "reviews.gz", "wt") as out:
+        out.write("\n".join(lines))
+    small = {"parquet.block.size": "65536", "spark.sql.files.maxPartitionBytes": "65536", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        parts = files.parsed_reviews(spark, str(tmp_path / "reviews.gz")).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert sum(r["count"] for r in parts) == 20_000 and max(r["count"] for r in parts) < 10_000
