@@ -98,6 +98,17 @@ def test_small_files_share_a_micro_batch(spark, sf0001):
     assert spark.read.parquet(os.path.join(work, "tables", "_commits")).agg(F.max("epoch")).first()[0] < 3
 
 
+def test_state_partitions_do_not_follow_the_session(spark, sf0001):
+    work, usual = tempfile.mkdtemp(prefix="state-stream-"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        tel.latency_quantiles(spark, f"{sf0001}/run_events.parquet", os.path.join(work, "tables"), os.path.join(work, "checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([d for d in os.listdir(os.path.join(work, "checkpoint", "state", "0")) if d.isdigit()]) == tel.STATE_PARTITIONS
+
+
 def test_run_progress_counts_late_events_in_any_order(spark):
     # Made-up telemetry: one event arrives five days late, one is delivered twice, one run is known from a late event only.
     at = lambda day: dt.datetime(2026, 1, day, 12)
