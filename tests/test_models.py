@@ -256,6 +256,20 @@ def test_svd_returns_all_components_of_low_rank_matrices(spark, ratings):
     assert np.linalg.norm(ratings - u @ v.T) <= 1.01 * best + 1e-6
 
 
+def test_matrix_products_in_parts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(fa, "PART_ENTRIES", 100)
+    rng = np.random.default_rng(3)
+    a = rng.integers(1, 6, (90, 30)) * (rng.random((90, 30)) < 0.6).astype(float)
+    x = rng.normal(size=(30, 4))
+    cells = [(u, 500 - i, float(v)) for (u, i), v in np.ndenumerate(a) if v]
+    entries = spark.createDataFrame([*cells, (None, 500, 1.0), (0, None, 1.0)], "user_id long, item_id long, value double")
+    vectors = spark.createDataFrame([(500 - i, row.tolist()) for i, row in enumerate(x)], "item_id long, v array<double>")
+    parts = fa.Parts(entries, f"{tmp_path}/job")
+    assert parts.rows.select("part").distinct().count() > 8 and parts.rows.count() == 90
+    assert np.allclose([r.v for r in parts.times(vectors).orderBy("user_id").collect()], a @ x)
+    assert np.allclose([r.v for r in parts.there_and_back(vectors, 4).orderBy(F.desc("item_id")).collect()], a.T @ a @ x)
+
+
 def test_bpr_triples_and_sample_laws(spark, sf0001, inter):
     triples = models.bpr_triples(spark, sf0001).cache()
     positives = inter.filter(F.col("rating") >= 4).count()
