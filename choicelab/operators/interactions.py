@@ -93,8 +93,8 @@ SIX_FEATURES = USER_FEATURES + ITEM_FEATURES
 
 
 def training_pairs(interactions: DataFrame, users: DataFrame | None = None,
-                   items: DataFrame | None = None) -> DataFrame:
-    """Attach user and item statistics to every interaction row.
+                   items: DataFrame | None = None, more: tuple[str, ...] = ()) -> DataFrame:
+    """Attach user and item statistics, and ``more`` columns of these two tables, to every interaction row.
 
     Statistics default to those of ``interactions`` itself. The item table is
     bounded by the catalogue and is broadcast after a size check; the user
@@ -106,7 +106,7 @@ def training_pairs(interactions: DataFrame, users: DataFrame | None = None,
     return (interactions.select(*INTERACTION_COLS)
             .join(users, "user_id", "left")
             .join(items, "item_id", "left")
-            .select(*INTERACTION_COLS, *SIX_FEATURES))
+            .select(*INTERACTION_COLS, *SIX_FEATURES, *more))
 
 
 def pltv_labels(interactions: DataFrame, horizon: int = 30, cutoff: int | None = None) -> DataFrame:

@@ -102,14 +102,12 @@ def embedding_features(spark: SparkSession, data_dir: str, n_components: int = 1
     """Training pairs with SVD user and item vectors appended; unknown ids get zero vectors."""
     inter = _interactions(spark, data_dir)
     s, users, items = fa.svd(inter, n_components)
-    width = len(s)
-    zeros = F.array_repeat(F.lit(0.0), width)
-    pairs = ia.training_pairs(inter)
-    return (pairs.join(users.withColumnRenamed("embedding", "user_embedding"), "user_id", "left")
-            .join(items.withColumnRenamed("embedding", "item_embedding"), "item_id", "left")
-            .select(*ia.INTERACTION_COLS, *ia.SIX_FEATURES,
-                    F.coalesce("user_embedding", zeros).alias("user_embedding"),
-                    F.coalesce("item_embedding", zeros).alias("item_embedding")))
+    zeros = F.array_repeat(F.lit(0.0), len(s))
+    # Vectors join the statistics first: rows as wide as two vectors are then never shuffled.
+    users = ia.user_features(inter).join(users.withColumnRenamed("embedding", "user_embedding"), "user_id", "left")
+    items = ia.item_features(inter).join(items.withColumnRenamed("embedding", "item_embedding"), "item_id", "left")
+    return (ia.training_pairs(inter, users, items, ("user_embedding", "item_embedding"))
+            .withColumns({c: F.coalesce(c, zeros) for c in ("user_embedding", "item_embedding")}))
 
 
 def bpr_triples(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from choicelab.operators import interactions as ia
 from choicelab.operators import popularity
 from choicelab.operators import outcomes as oc
 from choicelab.operators import retrieval as rt
@@ -19,6 +20,15 @@ def test_embedding_features_width_and_rows(spark, data_root):
     assert len(widths) == 1 and widths[0].u == widths[0].i > 0
 
 
+def test_training_pairs_carry_more_columns_of_users_and_items(spark):
+    rows = spark.createDataFrame([(1, 10, 4.0, 5), (1, 10, 4.0, 5), (2, 11, None, 6)], "user_id long, item_id long, rating double, ts long")
+    users = ia.user_features(rows).withColumn("u", F.col("user_id") * 2)
+    items = ia.item_features(rows).filter("item_id = 10").withColumn("i", F.col("item_id") * 3)
+    got = ia.training_pairs(rows, users, items, ("u", "i"))
+    assert got.columns[-3:] == ["item_rating_std", "u", "i"]
+    assert sorted((r.user_id, r.u, r.i) for r in got.collect()) == [(1, 2, 30), (1, 2, 30), (2, 4, None)]
+
+
 def test_search_scores_only_documents_sharing_a_term(spark):
     # Made-up corpus: only one document shares a term with the query.
     docs = spark.createDataFrame([(1, "apples", "red fruit"), (2, "cars", "fast"), (3, "boats", "slow")],
