@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicelab.functions.ranking import bounded_broadcast, key_rank
-from choicelab.functions.scan import running_totals
 
 #: Largest item-statistics table that is broadcast to the interaction rows.
 ITEM_BROADCAST_ROWS = 2_000_000
+#: Length of a slice of a user's history, in horizons of the future-value label.
+SLICE_HORIZONS = 64
 
 INTERACTION_COLS = ["user_id", "item_id", "rating", "ts"]
 
@@ -112,27 +113,19 @@ def training_pairs(interactions: DataFrame, users: DataFrame | None = None,
 def pltv_labels(interactions: DataFrame, horizon: int = 30, cutoff: int | None = None) -> DataFrame:
     """Sum of the same user's ratings with ts in (t, t + horizon], for rows with t + horizon <= cutoff.
 
-    With S(x) the user's rating total up to and including time x, the label is
-    S(t + horizon) - S(t). S is evaluated by one skew-safe running sum over the
-    user's distinct times, with the query points t + horizon merged into that
-    order after the data points at the same time; no pair of rows is formed.
+    A user's history is cut into slices of many horizons, so a user with very many
+    rows is spread over tasks. Each slice also gets the rows of one horizon after its end,
+    and the label is the difference of two running sums within the slice.
     """
     rows = interactions.select(*INTERACTION_COLS)
     cutoff_value = cutoff if cutoff is not None else rows.agg(F.max("ts")).first()[0]
-    kept = rows.filter(F.col("ts") + F.lit(horizon) <= F.lit(cutoff_value))
-    points = (rows.groupBy("user_id", "ts")
-              .agg(F.sum("rating").alias("_r"))
-              .withColumn("_kind", F.lit(0)))
-    queries = (kept.select("user_id", (F.col("ts") + F.lit(horizon)).alias("ts")).distinct()
-               .withColumn("_r", F.lit(None).cast("double"))
-               .withColumn("_kind", F.lit(1)))
-    scanned = running_totals(points.unionByName(queries), ["user_id"],
-                             [F.col("ts"), F.col("_kind")], {"_S": F.col("_r")})
-    at_point = scanned.filter(F.col("_kind") == 0).select("user_id", "ts", F.col("_S").alias("_s_t"))
-    at_query = scanned.filter(F.col("_kind") == 1).select(
-        "user_id", (F.col("ts") - F.lit(horizon)).alias("ts"), F.col("_S").alias("_s_h"))
-    return (kept.join(at_point, ["user_id", "ts"], "left")
-            .join(at_query, ["user_id", "ts"], "left")
-            .select(*INTERACTION_COLS,
-                    (F.coalesce(F.col("_s_h"), F.lit(0.0)) - F.coalesce(F.col("_s_t"), F.lit(0.0)))
-                    .alias("pltv")))
+    width = SLICE_HORIZONS * max(horizon, 1)
+    into = F.pmod("ts", F.lit(width))
+    own = F.col("ts") - into
+    slices = F.when(into < horizon, F.array(own, own - width)).otherwise(F.array(own))
+    w = Window.partitionBy("user_id", "_slice").orderBy("ts")
+    until = [F.coalesce(F.sum("rating").over(w.rangeBetween(Window.unboundedPreceding, end)), F.lit(0.0)) for end in (horizon, 0)]
+    return (rows.filter(F.col("ts").isNotNull()).withColumn("_slice", F.explode(slices))
+            .withColumn("pltv", until[0] - until[1])
+            .filter((F.col("_slice") == own) & (F.col("ts") + F.lit(horizon) <= F.lit(cutoff_value)))
+            .select(*INTERACTION_COLS, "pltv"))

@@ -42,8 +42,10 @@ def epsilon_greedy_rank(spark: SparkSession, data_dir: str, epsilon: float = 0.1
     return bd.rank(inter.select("user_id"), state, epsilon, k, seed)
 
 
-def _split(spark: SparkSession, data_dir: str, n_test: int = 5):
+def _split(spark: SparkSession, data_dir: str, n_test: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows; the split is stored, since rankers read it many times."""
     split = ia.temporal_split(_interactions(spark, data_dir), n_test)
+    split = materialize(split.select(*ia.INTERACTION_COLS, "split"), new_job_dir(spark, "temporal_split") + "/rows")
     return ia.train_rows(split), ia.test_rows(split)
 
 

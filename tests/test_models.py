@@ -270,6 +270,20 @@ def test_matrix_products_in_parts(spark, monkeypatch, tmp_path):
     assert np.allclose([r.v for r in parts.there_and_back(vectors, 4).orderBy(F.desc("item_id")).collect()], a.T @ a @ x)
 
 
+def test_future_value_labels_store_nothing_and_cross_slices(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Made-up history: many equal times, a slice of 64 horizons ends at 0, 640 and 1280.
+    rows = [(int(u), 1, None if r == 0 else float(r), int(t)) for u, r, t in zip(
+        rng.integers(0, 2, 1500), rng.integers(0, 6, 1500), rng.integers(-40, 1400, 1500) // 3 * 3)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    last = max(r[3] for r in rows)
+    want = sorted((u, t, sum(r2 or 0 for u2, _, r2, t2 in rows if u2 == u and t < t2 <= t + 10)) for u, _, _, t in rows if t + 10 <= last)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(df), "checkpoint", None)
+        got = ia.pltv_labels(df, 10)
+    assert sorted((r.user_id, r.ts, r.pltv) for r in got.collect()) == want
+
+
 def test_bpr_triples_and_sample_laws(spark, sf0001, inter):
     triples = models.bpr_triples(spark, sf0001).cache()
     positives = inter.filter(F.col("rating") >= 4).count()
